@@ -2,13 +2,18 @@
 
 Each ``sql/<query>.sql`` file states independently what a packaged query
 returns, over the source tables registered as views under their own names.
-``{report_date}``, ``{today}`` and the other placeholders are filled with the
-packaged defaults, so the SQL and the Spark query answer the same question.
+Files starting with ``_`` are shared CTE fragments, pulled in through
+``{population_ctes}`` (the recoded roster), ``{population_ctes_previous}`` (the
+same for the earlier comparison date) and ``{report_ctes}`` (the enrichments
+and the report). ``{report_date}``, ``{today}`` and the other placeholders are
+filled with the packaged defaults, so the SQL and the Spark query answer the
+same question; a file may override a value with a ``-- param: name = value`` line.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pathlib import Path
 
 from rosterline.functions.dates import DEFAULT_REPORT_DATE, DEFAULT_TODAY
@@ -24,16 +29,33 @@ PARAMETERS = {
     "first_month_end": "DATE '2026-01-31'",
     "last_month_end": "DATE '2026-06-30'",
     "known_at": f"TIMESTAMPTZ '{(DEFAULT_REPORT_DATE + dt.timedelta(days=1)).isoformat()} 00:00:00+00'",
+    "stays": "ofndr_loc_hist",
 }
 
+_PARAM_LINE = re.compile(r"^--\s*param:\s*(\w+)\s*=\s*(.+?)\s*$", re.MULTILINE)
+
+
+def _fragment(name: str) -> str:
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+
 
 def reference_sql(name: str, **params: str) -> str:
+    """The SQL of one query with fragments included and parameters filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    values = {**PARAMETERS, **params}
-    for k, v in values.items():
-        text = text.replace("{" + k + "}", v)
+    values = {**PARAMETERS, **dict(_PARAM_LINE.findall(text)), **params}
+    text = _PARAM_LINE.sub("", text)
+    previous = _fragment("_population_ctes").replace("{report_date}", "{previous_date}").replace(
+        "{month_start}", "{previous_month_start}")
+    text = (text.replace("{population_ctes_previous}", previous)
+            .replace("{population_ctes}", _fragment("_population_ctes"))
+            .replace("{report_ctes}", _fragment("_report_ctes")))
+    for _ in range(2):
+        for k, v in values.items():
+            text = text.replace("{" + k + "}", v)
     return text
 
 
 def reference_queries() -> dict[str, str]:
+    """Query name to reference SQL, for every query that has one."""
     return {p.stem: reference_sql(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if not p.stem.startswith("_")}

@@ -1,0 +1,42 @@
+"""Bottom-k (k minimum values) distinct-count sketch from Spark operators.
+
+Each value is hashed to 64 bits; a group keeps only its k smallest distinct
+hashes. A ranking window limited to rank k is planned with a partial limit
+before the shuffle, so every map task ships at most k hashes per group, however
+large the group. A group with fewer than k distinct hashes is counted exactly;
+otherwise the estimate is ``(k - 1) / u_k`` with ``u_k`` the k-th smallest hash
+scaled to [0, 1), whose relative standard error is about ``1 / sqrt(k - 2)``
+(1.6% for the default k = 4096).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
+from pyspark.sql import functions as F
+
+DEFAULT_K = 4096
+# Largest rank limit Spark plans as a map-side partial limit.
+LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def _allow_partial_limit(df: DataFrame, k: int) -> None:
+    conf = df.sparkSession.conf
+    if int(conf.get(LIMIT_THRESHOLD, "1000")) < k:
+        conf.set(LIMIT_THRESHOLD, str(k))
+
+
+def approx_distinct(df: DataFrame, groups: Sequence[str], value: str, name: str = "distinct",
+                    k: int = DEFAULT_K) -> DataFrame:
+    """Per group, the estimated number of distinct non-NULL ``value``s (exact below k)."""
+    _allow_partial_limit(df, k)
+    hashed = df.where(F.col(value).isNotNull()).select(*groups, F.xxhash64(value).alias("_h"))
+    w = W.partitionBy(*groups).orderBy("_h")
+    smallest = hashed.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= k)
+    per_group = smallest.groupBy(*groups).agg(F.count_distinct("_h").alias("_n"), F.max("_h").alias("_kth"))
+    # signed 64-bit hash to [0, 1)
+    u = (F.col("_kth").cast("double") + F.lit(2.0 ** 63)) / F.lit(2.0 ** 64)
+    estimate = F.when(F.col("_n") < k, F.col("_n").cast("double")).otherwise(F.lit(float(k - 1)) / u)
+    return per_group.select(*groups, estimate.alias(name))

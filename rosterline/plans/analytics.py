@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from rosterline.functions import labels as L
 from rosterline.functions.dates import age_in_years, month_ends, month_start
 from rosterline.operators.intervals import merge_episodes
+from rosterline.operators.sketches import DEFAULT_K, approx_distinct
 from rosterline.operators.relational import (
     cohort_of, count_per_key, null_safe_join, preferred_record, restrict_to_cohort, small_dimension,
 )
@@ -296,18 +297,17 @@ def correctional_stays(tables: Tables) -> DataFrame:
     return tables["ofndr_loc_hist"].join(codes, "body_loc_cd", "inner")
 
 
-def approx_people_by_facility_month(tables: Tables, today: dt.date, rsd: float = 0.01) -> DataFrame:
+def approx_people_by_facility_month(tables: Tables, today: dt.date, k: int = DEFAULT_K) -> DataFrame:
     """Approximate distinct people per correctional location code and month overlapped by their stays.
 
-    ``approx_count_distinct`` (HyperLogLog++) merges fixed-size sketches, so the
-    count per group is map-side combined however many people a facility holds.
+    Uses the bottom-k sketch: exact for groups under k people, about 1.6% relative
+    error above, and each map task ships at most k hashes per group.
     """
     stays = correctional_stays(tables)
     end = close_open_intervals("end_dt", today)
     stays = stays.where(end > F.col("assgn_dt"))
     spread = stays.select(K, "body_loc_cd", F.explode(months_covered("assgn_dt", end)).alias("month_start"))
-    return spread.groupBy("month_start", "body_loc_cd").agg(
-        F.approx_count_distinct(K, rsd).cast("double").alias("people"))
+    return approx_distinct(spread, ["month_start", "body_loc_cd"], K, "people", k)
 
 
 def population_trend(tables: Tables, first_month: dt.date, last_month: dt.date, today: dt.date) -> DataFrame:

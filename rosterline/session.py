@@ -6,7 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast, skew-join
 # splitting, partition coalescing, rebalanced writes), UTC for timestamp
-# arithmetic, and RocksDB state for streaming deduplication.
+# arithmetic, RocksDB state for streaming deduplication, and map-side partial
+# limits for rank windows up to the distinct-count sketch's size.
 SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -15,6 +16,7 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "4096",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -19,6 +19,8 @@ from rosterline.functions.dates import day_label, folder_label, period_label
 from rosterline.schemas import REPORT_SCHEMA
 
 PART_COLUMN = "facility"
+# CSV parts write NULL as \N so that an empty text value reads back as empty, not NULL.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N"}
 FACILITY_COLUMN = "body_loc_desc"
 
 # English month names, January first, as used in export folder and file names.
@@ -50,7 +52,7 @@ def read_facility_parts(spark: SparkSession, path: str, fmt: str = "parquet",
     """Read a per-facility export back, with the facility folder value as column ``facility``."""
     reader = spark.read.schema(_part_schema(schema))
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return reader.options(**CSV_OPTIONS).csv(path)
     return reader.parquet(path)
 
 
@@ -68,7 +70,7 @@ def write_by_facility(report: DataFrame, root: str, report_date: dt.date, fmt: s
     parts = report.withColumn(PART_COLUMN, F.col(FACILITY_COLUMN)).hint("rebalance", PART_COLUMN)
     writer = parts.write.mode("overwrite").partitionBy(PART_COLUMN)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
     written = read_facility_parts(report.sparkSession, path, fmt, report.schema)

@@ -28,6 +28,7 @@ from rosterline.operators.temporal import (
 )
 from rosterline.plans import report as R
 from rosterline.schemas import PERSON_KEY
+from rosterline.sources.fs import materialize
 
 Tables = Mapping[str, DataFrame]
 K = PERSON_KEY
@@ -145,7 +146,7 @@ def demographic_breakdown(population: DataFrame) -> DataFrame:
 
 def custody_level_mix(tables: Tables, report_date: dt.date, today: dt.date) -> DataFrame:
     """People per facility and custody level on D; people with no level count under NULL."""
-    pop = R.population_as_of(tables, report_date, today)
+    pop = materialize(R.population_as_of(tables, report_date, today))
     pairs = pop.select(F.col("body_loc_desc").alias("facility"), K).distinct()
     levels = R.custody_level(tables, cohort_of(pop), report_date, today)
     return pairs.join(levels, K, "left").groupBy("facility", "custody_level").agg(
@@ -161,6 +162,7 @@ def segregation_census(report: DataFrame) -> DataFrame:
 def facility_report_summary(report: DataFrame) -> DataFrame:
     """Per facility: people, write-up totals, employed people, employment share and segregated people."""
     fac = F.col("body_loc_desc").alias("facility")
+    report = materialize(report)
     person = report.select(fac, K, "writeups", "writeups_month", "employed").distinct()
     per = person.groupBy("facility").agg(
         F.count_distinct(K).alias("people"), F.sum("writeups").cast("long").alias("writeups"),
@@ -186,7 +188,7 @@ def roster_changes(tables: Tables, first_date: dt.date, second_date: dt.date, to
 def upcoming(tables: Tables, report_date: dt.date, today: dt.date, days: int, kind: str) -> DataFrame:
     """Roster people whose projected release (``kind='release'``) or parole date (``kind='parole'``)
     falls within the next ``days`` days, with their smallest facility label."""
-    pop = R.population_as_of(tables, report_date, today)
+    pop = materialize(R.population_as_of(tables, report_date, today))
     cohort = cohort_of(pop)
     if kind == "release":
         dates, col = R.projected_release(tables, cohort), "release"
@@ -225,7 +227,7 @@ def custody_episodes(tables: Tables) -> DataFrame:
 def length_of_stay(tables: Tables, report_date: dt.date, today: dt.date) -> DataFrame:
     """Per roster person: days since the earliest current facility assignment, and days in the
     custody episode containing D."""
-    pop = R.population_as_of(tables, report_date, today)
+    pop = materialize(R.population_as_of(tables, report_date, today))
     at_facility = pop.groupBy(K).agg(F.min("assgn_dt").alias("since"))
     stays = restrict_to_cohort(tables["ofndr_loc_hist"], at_facility).distinct().where(
         F.col("end_dt").isNull() | (F.col("end_dt") > F.col("assgn_dt")))

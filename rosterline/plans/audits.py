@@ -21,6 +21,7 @@ from rosterline.operators.relational import cohort_of, duplicate_keys, restrict_
 from rosterline.operators.temporal import active_as_of
 from rosterline.plans import report as R
 from rosterline.schemas import HISTORY_PERIODS, PERSON_KEY, SCHEMAS
+from rosterline.sources.fs import materialize
 
 Tables = Mapping[str, DataFrame]
 K = PERSON_KEY
@@ -137,7 +138,7 @@ def report_grain_audit(report: DataFrame) -> DataFrame:
 
 def enrichment_coverage_audit(tables: Tables, report_date: dt.date, today: dt.date) -> DataFrame:
     """How many roster people have each kind of attached record, and how many lack it."""
-    pop = R.population_as_of(tables, report_date, today)
+    pop = materialize(R.population_as_of(tables, report_date, today))
     cohort = cohort_of(pop)
     status = restrict_to_cohort(
         active_as_of(tables["ofndr_lgl_stat"], "stat_beg_dt", "stat_end_dt", report_date, today), cohort)

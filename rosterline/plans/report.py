@@ -26,6 +26,7 @@ from rosterline.operators.relational import (
 )
 from rosterline.operators.temporal import active_as_of, month_to_date
 from rosterline.schemas import PERSON_KEY, REPORT_COLUMNS
+from rosterline.sources.fs import materialize
 
 Tables = Mapping[str, DataFrame]
 K = PERSON_KEY
@@ -242,7 +243,8 @@ def roster_report(tables: Tables, report_date: dt.date, today: dt.date, legacy_f
     ``legacy_fanout`` the counts are taken per enriched row and summed, and a
     person with n rows appears n x n times, as the original report did.
     """
-    pop = population if population is not None else population_as_of(tables, report_date, today, rules)
+    pop = population if population is not None else materialize(
+        population_as_of(tables, report_date, today, rules))
     rows = enriched_roster(tables, pop, report_date, today)
     employed = employment_flag(tables, pop, report_date, today)
     if not legacy_fanout:

@@ -48,3 +48,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the shared checkpoint folder.
+
+    Used for a frame that several later plans read (the roster of a report):
+    each reader then scans the checkpointed rows instead of recomputing the
+    joins behind them, and a lost executor re-reads them instead of redoing the
+    lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

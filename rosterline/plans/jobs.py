@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from rosterline.functions.dates import month_ends
 from rosterline.plans import report as R
-from rosterline.schemas import REPORT_COLUMNS, REPORT_SCHEMA, SCHEMAS, SOURCE_TABLES
+from rosterline.schemas import HISTORY_PERIODS, REPORT_COLUMNS, REPORT_SCHEMA, SCHEMAS, SOURCE_TABLES
 from rosterline.sources import export as X
-from rosterline.sources.fs import is_complete
+from rosterline.sources.fs import is_complete, materialize
 from rosterline.sources.io import load_tables, read_source
 
 
@@ -58,6 +58,25 @@ def monthly_roster_report(spark: SparkSession, location: str, root: str, report_
     return written.select(*REPORT_COLUMNS)
 
 
+# History tables the report reads only through the active-on-D test.
+AS_OF_ONLY = ("ofndr_loc_hist", "ofndr_lgl_stat", "ad_seg_typ", "dio_ofndr_bed", "wrk_prog_assign")
+
+
+def restrict_to_range(spark: SparkSession, tables: dict[str, DataFrame], first: dt.date, last: dt.date
+                      ) -> dict[str, DataFrame]:
+    """Cut the as-of-only history tables to rows that can be active on some day in [first, last].
+
+    The cut copies are checkpointed once, so each month of a backfill scans only
+    the rows that can matter to it instead of the whole history.
+    """
+    out = dict(tables)
+    for name in AS_OF_ONLY:
+        start, end = HISTORY_PERIODS[name]
+        cut = tables[name].where((F.col(start) <= F.lit(last)) & (F.col(end).isNull() | (F.col(end) > F.lit(first))))
+        out[name] = materialize(cut)
+    return out
+
+
 BACKFILL_SCHEMA = T.StructType([*REPORT_SCHEMA.fields, T.StructField("report_date", T.DateType(), True)])
 
 
@@ -67,13 +86,14 @@ def monthly_report_backfill(spark: SparkSession, tables: dict[str, DataFrame], r
 
     Months whose folder is already committed are skipped, so a rerun after a stop
     computes only the missing months. Each month is a separate Spark job with its
-    own short lineage.
+    own short lineage, reading history tables cut once to the months still to do.
     """
-    for d in month_ends(first_month, last_month):
-        path = f"{root.rstrip('/')}/report_date={d.isoformat()}"
-        if is_complete(spark, path):
-            continue
-        R.roster_report(tables, d, today).write.mode("overwrite").parquet(path)
+    todo = [d for d in month_ends(first_month, last_month)
+            if not is_complete(spark, f"{root.rstrip('/')}/report_date={d.isoformat()}")]
+    if len(todo) > 1:
+        tables = restrict_to_range(spark, tables, todo[0], todo[-1])
+    for d in todo:
+        R.roster_report(tables, d, today).write.mode("overwrite").parquet(f"{root.rstrip('/')}/report_date={d.isoformat()}")
     wanted = [d.isoformat() for d in month_ends(first_month, last_month)]
     out = spark.read.schema(BACKFILL_SCHEMA).parquet(root)
     return out.where(F.col("report_date").cast("string").isin(wanted)).select("report_date", *REPORT_COLUMNS)

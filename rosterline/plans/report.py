@@ -203,21 +203,23 @@ def current_job(tables: Tables, cohort: DataFrame, report_date: dt.date, today:
     return preferred_record(jobs, K, [F.col("wrk_prog_strt_dt").desc(), F.col("wrk_slot_id").asc(), *rest])
 
 
-def employment_flag(tables: Tables, population: DataFrame, report_date: dt.date, today: dt.date) -> DataFrame:
+def employment_flag(tables: Tables, population: DataFrame, report_date: dt.date, today: dt.date,
+                    cohort: DataFrame | None = None) -> DataFrame:
     """'Yes' for roster people holding a current job on D, else 'No'.
 
     A person has a current job exactly when they have an active job in a known
     slot, so the flag reads those rows without ranking them.
     """
-    cohort = cohort_of(population)
+    cohort = cohort if cohort is not None else cohort_of(population)
     employed = active_known_jobs(tables, cohort, report_date, today).select(K).distinct()
     flagged = cohort.join(employed.withColumn("_job", F.lit(True)), K, "left")
     return flagged.select(K, yes_no(F.coalesce(F.col("_job"), F.lit(False))).alias("employed"))
 
 
-def enriched_roster(tables: Tables, population: DataFrame, report_date: dt.date, today: dt.date) -> DataFrame:
+def enriched_roster(tables: Tables, population: DataFrame, report_date: dt.date, today: dt.date,
+                    cohort: DataFrame | None = None) -> DataFrame:
     """Roster rows left-joined in turn to release, segregation, bed, parole, furlough and custody."""
-    cohort = cohort_of(population)
+    cohort = cohort if cohort is not None else cohort_of(population)
     frames = [
         projected_release(tables, cohort),
         segregation_status(tables, cohort, report_date, today),
@@ -243,10 +245,13 @@ def roster_report(tables: Tables, report_date: dt.date, today: dt.date, legacy_f
     ``legacy_fanout`` the counts are taken per enriched row and summed, and a
     person with n rows appears n x n times, as the original report did.
     """
-    pop = population if population is not None else materialize(
-        population_as_of(tables, report_date, today, rules))
-    rows = enriched_roster(tables, pop, report_date, today)
-    employed = employment_flag(tables, pop, report_date, today)
+    if population is None:
+        # computed once, hash-partitioned by person, and read by every enrichment below
+        population = materialize(population_as_of(tables, report_date, today, rules).repartition(K))
+    pop = population
+    cohort = materialize(cohort_of(pop))
+    rows = enriched_roster(tables, pop, report_date, today, cohort)
+    employed = employment_flag(tables, pop, report_date, today, cohort)
     if not legacy_fanout:
         counts = disciplinary_counts(tables, pop, report_date)
         return _finish(rows.join(counts, K, "left").join(employed, K, "left"))

@@ -333,3 +333,22 @@ def population_trend(tables: Tables, first_month: dt.date, last_month: dt.date,
     known = restrict_to_cohort(restrict_to_cohort(spread, tables["ofndr"]), tables["ofndr_dob"])
     return known.groupBy("report_date", F.col("body_loc_desc").alias("facility")).agg(
         F.count_distinct(K).alias("people"))
+
+
+def admissions_by_month(tables: Tables) -> DataFrame:
+    """Custody episodes started (admissions) and ended (discharges) per calendar month."""
+    episodes = custody_episodes(tables)
+    starts = episodes.select(month_start("episode_start").alias("month_start"), F.lit(1).alias("a"), F.lit(0).alias("d"))
+    ends = episodes.where(F.col("episode_end").isNotNull()).select(
+        month_start("episode_end").alias("month_start"), F.lit(0).alias("a"), F.lit(1).alias("d"))
+    return starts.unionByName(ends).groupBy("month_start").agg(
+        F.sum("a").cast("long").alias("admissions"), F.sum("d").cast("long").alias("discharges"))
+
+
+def readmissions_within_days(tables: Tables, days: int = 365) -> DataFrame:
+    """Custody episodes that start within ``days`` days after the end of the person's previous episode."""
+    episodes = custody_episodes(tables)
+    w = W.partitionBy(K).orderBy("episode_start")
+    previous = episodes.withColumn("previous_end", F.lag("episode_end").over(w)).where(F.col("previous_end").isNotNull())
+    gap = F.datediff("episode_start", "previous_end")
+    return previous.where(gap <= days).select(K, "previous_end", "episode_start", gap.alias("gap_days"))

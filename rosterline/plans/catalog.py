@@ -295,6 +295,14 @@ def custody_episodes(spark: SparkSession, location: str) -> DataFrame:
     return A.custody_episodes(_t(spark, location, "ofndr_loc_hist"))
 
 
+def admissions_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return A.admissions_by_month(_t(spark, location, "ofndr_loc_hist"))
+
+
+def readmissions_within_days(spark: SparkSession, location: str, days: int = 365) -> DataFrame:
+    return A.readmissions_within_days(_t(spark, location, "ofndr_loc_hist"), days)
+
+
 def length_of_stay(spark: SparkSession, location: str, report_date: DateLike = DEFAULT_REPORT_DATE,
                    today: DateLike = DEFAULT_TODAY) -> DataFrame:
     d, t = _dates(report_date, today)

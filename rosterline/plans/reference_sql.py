@@ -40,9 +40,24 @@ def _fragment(name: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.startswith("--"))
 
 
+# Month ends of the packaged multi-month queries.
+BACKFILL_MONTHS = ("2026-01-31", "2026-02-28", "2026-03-31", "2026-04-30", "2026-05-31", "2026-06-30")
+
+
+def _monthly_reports() -> str:
+    """One report query per month end of ``BACKFILL_MONTHS``, each with its own D, joined by UNION ALL."""
+    parts = []
+    for day in BACKFILL_MONTHS:
+        one = reference_sql("roster_report", report_date=f"DATE '{day}'", month_start=f"DATE '{day[:8]}01'")
+        parts.append(f"SELECT DATE '{day}' AS report_date, * FROM (\n{one}\n)")
+    return "\nUNION ALL\n".join(parts)
+
+
 def reference_sql(name: str, **params: str) -> str:
     """The SQL of one query with fragments included and parameters filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
+    if "{monthly_reports}" in text:
+        text = text.replace("{monthly_reports}", _monthly_reports())
     values = {**PARAMETERS, **dict(_PARAM_LINE.findall(text)), **params}
     text = _PARAM_LINE.sub("", text)
     previous = _fragment("_population_ctes").replace("{report_date}", "{previous_date}").replace(

@@ -12,6 +12,8 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
@@ -35,3 +37,20 @@ def build_session(master: str | None = None, app_name: str = "rosterline", **con
     for k, v in settings.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 128 << 20, cores: int = 1) -> int:
+    """A starting ``spark.sql.shuffle.partitions`` for jobs over ``input_bytes`` of source data.
+
+    Aims at ``target_bytes`` per shuffle partition (before adaptive execution
+    coalesces small ones and splits skewed ones), and at least two waves of tasks
+    over ``cores``. For 100 TB of input this gives about 800,000 partitions.
+    """
+    return max(2 * cores, -(-input_bytes // target_bytes))
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> int:
+    """Set the session's shuffle partitions from the input size and the cluster's default parallelism."""
+    n = shuffle_partitions_for(input_bytes, cores=spark.sparkContext.defaultParallelism)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n

@@ -28,10 +28,11 @@ def overlap_pairs(df: DataFrame, start: str, end: str, key: str = PERSON_KEY) ->
     ``pairs = rows*(rows-1)/2 - #{(i, j): end_i <= start_j}``; the subtracted
     count is a running sum of ends over a date-ordered sweep.
     """
-    ends = df.where(F.col(end).isNotNull()).select(key, F.col(end).alias("d"),
-                                                      F.lit(1).alias("e"), F.lit(0).alias("s"))
-    starts = df.select(key, F.col(start).alias("d"), F.lit(0).alias("e"), F.lit(1).alias("s"))
-    per_day = ends.unionByName(starts).groupBy(key, "d").agg(F.sum("e").alias("e"), F.sum("s").alias("s"))
+    events = F.array(F.struct(F.col(start).alias("d"), F.lit(0).alias("e"), F.lit(1).alias("s")),
+                     F.struct(F.col(end).alias("d"), F.lit(1).alias("e"), F.lit(0).alias("s")))
+    # one pass emits a start event and an end event per row; an open row has no end event
+    per_day = (df.select(key, F.inline(events)).where(F.col("d").isNotNull())
+               .groupBy(key, "d").agg(F.sum("e").alias("e"), F.sum("s").alias("s")))
     w = W.partitionBy(key).orderBy("d").rowsBetween(W.unboundedPreceding, W.currentRow)
     swept = per_day.withColumn("ended", F.sum("e").over(w))
     return (swept.groupBy(key)
@@ -69,7 +70,16 @@ def next_start(df: DataFrame, start: str, key: str = PERSON_KEY) -> DataFrame:
 
 
 def stale_open_rows(df: DataFrame, start: str, end: str, key: str = PERSON_KEY) -> DataFrame:
-    """Open rows (NULL end) of a key that has a row with a strictly later start."""
-    nxt = next_start(df, start, key).where(F.col("next_start").isNotNull())
-    open_rows = df.where(F.col(end).isNull()).select(key, F.col(start).alias("start_dt"))
-    return open_rows.join(nxt, [key, "start_dt"], "inner")
+    """Open rows (NULL end) of a key that has a row with a strictly later start, with that next start.
+
+    One pass: rows are counted per (key, start) with their open ones, the next
+    start comes from a window over those distinct starts, and each open row is
+    emitted again from its count.
+    """
+    per_start = df.groupBy(key, F.col(start).alias("start_dt")).agg(
+        F.count_if(F.col(end).isNull()).alias("_open"))
+    w = W.partitionBy(key).orderBy("start_dt")
+    nxt = per_start.withColumn("next_start", F.lead("start_dt").over(w))
+    stale = nxt.where((F.col("_open") > 0) & F.col("next_start").isNotNull())
+    return (stale.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_open").cast("int"))))
+            .select(key, "start_dt", "next_start"))

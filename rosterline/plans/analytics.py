@@ -338,10 +338,11 @@ def population_trend(tables: Tables, first_month: dt.date, last_month: dt.date,
 def admissions_by_month(tables: Tables) -> DataFrame:
     """Custody episodes started (admissions) and ended (discharges) per calendar month."""
     episodes = custody_episodes(tables)
-    starts = episodes.select(month_start("episode_start").alias("month_start"), F.lit(1).alias("a"), F.lit(0).alias("d"))
-    ends = episodes.where(F.col("episode_end").isNotNull()).select(
-        month_start("episode_end").alias("month_start"), F.lit(0).alias("a"), F.lit(1).alias("d"))
-    return starts.unionByName(ends).groupBy("month_start").agg(
+    events = F.array(F.struct(month_start("episode_start").alias("month_start"), F.lit(1).alias("a"), F.lit(0).alias("d")),
+                     F.struct(month_start("episode_end").alias("month_start"), F.lit(0).alias("a"), F.lit(1).alias("d")))
+    # one pass emits the admission and (for closed episodes) the discharge of each episode
+    per_event = episodes.select(F.inline(events)).where(F.col("month_start").isNotNull())
+    return per_event.groupBy("month_start").agg(
         F.sum("a").cast("long").alias("admissions"), F.sum("d").cast("long").alias("discharges"))
 
 

@@ -77,7 +77,7 @@ def population_raw(tables: Tables, report_date: dt.date, today: dt.date,
     status = active_as_of(tables["ofndr_lgl_stat"], "stat_beg_dt", "stat_end_dt", report_date, today)
     rows = (held
             .join(tables["ofndr"].select(K, "race_cd", "sex"), K, "inner")
-            .join(best_birth_date(tables, held.select(K)), K, "inner")
+            .join(best_birth_date(tables), K, "inner")
             .join(status.select(K, "lgl_stat_cd"), K, "left"))
     # The label is a function of the raw name, so keeping it in the key changes nothing.
     return rows.select(K, "raw_desc", "body_loc_desc", "race_cd", "sex", "lgl_stat_cd", "dob", "assgn_dt").distinct()
@@ -191,9 +191,11 @@ def disciplinary_counts(tables: Tables, population: DataFrame, report_date: dt.d
     return _count_cases(since, cases_per_day(tables, report_date), report_date)
 
 
-def active_known_jobs(tables: Tables, cohort: DataFrame, report_date: dt.date, today: dt.date) -> DataFrame:
+def active_known_jobs(tables: Tables, cohort: DataFrame | None, report_date: dt.date, today: dt.date) -> DataFrame:
+    """Jobs active on D in a known slot, of cohort people (of everyone when ``cohort`` is None)."""
     jobs = active_as_of(tables["wrk_prog_assign"], "wrk_prog_strt_dt", "end_dt", report_date, today)
-    return restrict_to_cohort(jobs.where(F.col("job_title_cd").isNotNull()), cohort)
+    jobs = jobs.where(F.col("job_title_cd").isNotNull())
+    return jobs if cohort is None else restrict_to_cohort(jobs, cohort)
 
 
 def current_job(tables: Tables, cohort: DataFrame, report_date: dt.date, today: dt.date) -> DataFrame:
@@ -208,10 +210,11 @@ def employment_flag(tables: Tables, population: DataFrame, report_date: dt.date,
     """'Yes' for roster people holding a current job on D, else 'No'.
 
     A person has a current job exactly when they have an active job in a known
-    slot, so the flag reads those rows without ranking them.
+    slot, so the flag reads those rows without ranking them; the left join to the
+    cohort restricts them, so the cohort is read once.
     """
     cohort = cohort if cohort is not None else cohort_of(population)
-    employed = active_known_jobs(tables, cohort, report_date, today).select(K).distinct()
+    employed = active_known_jobs(tables, None, report_date, today).select(K).distinct()
     flagged = cohort.join(employed.withColumn("_job", F.lit(True)), K, "left")
     return flagged.select(K, yes_no(F.coalesce(F.col("_job"), F.lit(False))).alias("employed"))
 
@@ -255,6 +258,7 @@ def roster_report(tables: Tables, report_date: dt.date, today: dt.date, legacy_f
     if not legacy_fanout:
         counts = disciplinary_counts(tables, pop, report_date)
         return _finish(rows.join(counts, K, "left").join(employed, K, "left"))
+    rows = materialize(rows)  # read three times below
     since = rows.groupBy(K, F.col("assgn_dt").alias("since")).agg(F.count(F.lit(1)).alias("m"))
     counts = _count_cases(since, cases_per_day(tables, report_date), report_date, weight="m")
     per_person = rows.groupBy(K).agg(F.count(F.lit(1)).alias("_n"))

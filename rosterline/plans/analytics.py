@@ -23,7 +23,7 @@ from rosterline.operators.relational import (
     cohort_of, count_per_key, null_safe_join, preferred_record, restrict_to_cohort, small_dimension,
 )
 from rosterline.operators.temporal import (
-    active_as_of, close_open_intervals, events_since, is_active_at, month_ends_covered, month_to_date,
+    active_as_of, close_open_intervals, events_since, is_active, is_active_at, month_ends_covered, month_to_date,
     months_covered,
 )
 from rosterline.plans import report as R
@@ -177,12 +177,20 @@ def facility_report_summary(report: DataFrame) -> DataFrame:
 
 
 def roster_changes(tables: Tables, first_date: dt.date, second_date: dt.date, today: dt.date) -> DataFrame:
-    """People who entered or left the roster between two report dates."""
-    a = cohort_of(R.population_as_of(tables, first_date, today)).withColumn("_side", F.lit(1))
-    b = cohort_of(R.population_as_of(tables, second_date, today)).withColumn("_side", F.lit(2))
-    sides = a.unionByName(b).groupBy(K).agg(F.min("_side").alias("lo"), F.max("_side").alias("hi"))
-    once = sides.where(F.col("lo") == F.col("hi"))
-    return once.select(K, F.when(F.col("lo") == 2, "entered").otherwise("left").alias("change_type"))
+    """People who entered or left the roster between two report dates, from one pass over the stays.
+
+    Only the roster's person sets matter, and the legal-status join never removes
+    a person, so a person is on the roster for D when they have an active
+    correctional stay on D, a person record and a birth-date record.
+    """
+    stays = tables["ofndr_loc_hist"].join(R.facilities(tables).select("body_loc_cd"), "body_loc_cd", "inner")
+    on_first = is_active("assgn_dt", "end_dt", first_date, today)
+    on_second = is_active("assgn_dt", "end_dt", second_date, today)
+    sides = (stays.where(on_first | on_second)
+             .groupBy(K).agg(F.max(on_first).alias("first"), F.max(on_second).alias("second")))
+    known = restrict_to_cohort(restrict_to_cohort(sides, tables["ofndr"]), tables["ofndr_dob"])
+    moved = known.where(F.col("first") != F.col("second"))
+    return moved.select(K, F.when(F.col("second"), "entered").otherwise("left").alias("change_type"))
 
 
 def upcoming(tables: Tables, report_date: dt.date, today: dt.date, days: int, kind: str) -> DataFrame:

@@ -64,7 +64,7 @@ def previous_month_end(col: Column | str) -> Column:
 def parse_report_date(col: Column | str) -> Column:
     """Text to date, accepting ``y-m-d`` and ``y/m/d``; anything else is NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.try_to_date(c, F.lit("y-M-d")), F.try_to_date(c, F.lit("y/M/d")))
+    return F.coalesce(F.try_to_date(c, "y-M-d"), F.try_to_date(c, "y/M/d"))
 
 
 def month_start(col: Column | str) -> Column:
@@ -90,6 +90,18 @@ def day_label(col: Column | str) -> Column:
     return F.date_format(c, "MMMMd")
 
 
+def period_labels(col: Column | str) -> dict[str, Column]:
+    """Calendar parts and the report's labels of a date: year, month, day, month name, month start,
+    'March 2022', 'March 31, 2022' and '3/31/2022'."""
+    c = F.col(col) if isinstance(col, str) else col
+    return {
+        "year": F.year(c), "month": F.month(c), "day": F.dayofmonth(c),
+        "month_name": F.date_format(c, "MMMM"), "month_start": F.trunc(c, "month"),
+        "period": period_label(c), "long_date": F.date_format(c, "MMMM d, yyyy"),
+        "short_date": F.date_format(c, "M/d/yyyy"),
+    }
+
+
 def age_in_years(dob: Column | str, on: Column | dt.date) -> Column:
     """Completed years from ``dob`` to ``on``, truncated toward zero (negative before birth).
 

@@ -32,6 +32,38 @@ def cohort_of(df: DataFrame, key: str = PERSON_KEY) -> DataFrame:
     return df.select(key).distinct()
 
 
+def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str], max_broadcast_rows: int | None = None
+                ) -> DataFrame:
+    """Inner join to a code, master or parent table; rows without a match drop.
+
+    With ``max_broadcast_rows`` the table is broadcast when its row count is
+    checked to be at most that bound.
+    """
+    side = small_dimension(dim, max_broadcast_rows) if max_broadcast_rows else dim
+    return df.join(side, on, "inner")
+
+
+def chain_join(df: DataFrame, links: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
+    """Inner-join a chain of tables in turn, each on its own key (slot, then location, then title...)."""
+    out = df
+    for other, on in links:
+        out = out.join(other, on, "inner")
+    return out
+
+
+def filter_codes(df: DataFrame, col: str, allowed: Sequence[str] | None = None, allow_null: bool = False
+                 ) -> DataFrame:
+    """Keep rows whose code is one of ``allowed`` (exact match), or NULL when ``allow_null``.
+
+    ``allowed=None`` with ``allow_null`` keeps only NULL codes.
+    """
+    c = F.col(col)
+    cond = c.isin(list(allowed)) if allowed else F.lit(False)
+    if allow_null:
+        cond = cond | c.isNull()
+    return df.where(cond)
+
+
 def preferred_record(df: DataFrame, key: str | Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first row in ``order`` (ties broken by the order only)."""
     w = W.partitionBy(*_keys(key)).orderBy(*order)
@@ -44,6 +76,17 @@ def latest_with_ties(df: DataFrame, key: str | Sequence[str], order: Sequence[Co
     return df.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
 
 
+def latest_record(df: DataFrame, key: str | Sequence[str], order: str, tiebreak: Sequence[Column] = ()
+                  ) -> DataFrame:
+    """One row per key: the latest ``order`` value (NULL last), ties broken by ``tiebreak``."""
+    return preferred_record(df, key, [F.col(order).desc_nulls_last(), *tiebreak])
+
+
+def partition_max(df: DataFrame, key: str | Sequence[str], col: str, alias: str | None = None) -> DataFrame:
+    """Every row with the maximum of ``col`` over its key added; use ``max_per_key`` when only the key is kept."""
+    return df.withColumn(alias or f"max_{col}", F.max(col).over(W.partitionBy(*_keys(key))))
+
+
 def max_per_key(df: DataFrame, key: str | Sequence[str], col: str, alias: str | None = None) -> DataFrame:
     return df.groupBy(*_keys(key)).agg(F.max(col).alias(alias or col))
 
@@ -81,11 +124,12 @@ def duplicate_keys(df: DataFrame, key: str | Sequence[str], name: str = "row_cou
     return df.groupBy(*_keys(key)).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > 1)
 
 
-def small_dimension(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+def small_dimension(df: DataFrame, max_rows: int | None = 100_000) -> DataFrame:
     """Broadcast a code table only after checking it is small; otherwise leave the join to the planner.
 
     The check reads at most ``max_rows + 1`` rows of the table.
     """
+    max_rows = 100_000 if max_rows is None else max_rows
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

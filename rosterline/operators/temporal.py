@@ -68,7 +68,7 @@ def events_since(anchors: DataFrame, events: DataFrame, key: str, anchor_dt: str
     return anchors.join(ev, cond, how).drop("_event_key")
 
 
-def month_to_date(col: Column | str, report_date: dt.date) -> Column:
+def flag_month_to_date(col: Column | str, report_date: dt.date) -> Column:
     """True for dates from the first of the report date's month through the report date."""
     c = _c(col)
     return (c >= F.lit(report_date.replace(day=1))) & (c <= F.lit(report_date))

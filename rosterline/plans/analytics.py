@@ -20,10 +20,10 @@ from rosterline.functions.dates import age_in_years, month_ends, month_start
 from rosterline.operators.intervals import merge_episodes
 from rosterline.operators.sketches import DEFAULT_K, approx_distinct
 from rosterline.operators.relational import (
-    cohort_of, count_per_key, null_safe_join, preferred_record, restrict_to_cohort, small_dimension,
+    cohort_of, count_per_key, lookup_join, null_safe_join, preferred_record, restrict_to_cohort, small_dimension,
 )
 from rosterline.operators.temporal import (
-    active_as_of, close_open_intervals, events_since, is_active, is_active_at, month_ends_covered, month_to_date,
+    active_as_of, close_open_intervals, events_since, is_active, is_active_at, month_ends_covered, flag_month_to_date,
     months_covered,
 )
 from rosterline.plans import report as R
@@ -45,8 +45,8 @@ def active_stays_as_of(tables: Tables, report_date: dt.date, today: dt.date) ->
 
 def stays_with_location(tables: Tables) -> DataFrame:
     """Stays joined to their location code; NULL and unknown codes drop out."""
-    codes = small_dimension(tables["body_loc_cd"])
-    return tables["ofndr_loc_hist"].join(codes, "body_loc_cd", "inner").select(
+    codes = tables["body_loc_cd"]
+    return lookup_join(tables["ofndr_loc_hist"], codes, "body_loc_cd", max_broadcast_rows=100_000).select(
         K, "body_loc_cd", "assgn_dt", "end_dt", "body_loc_desc", "loc_typ_cd")
 
 
@@ -91,7 +91,7 @@ def person_record_counts(tables: Tables, report_date: dt.date) -> DataFrame:
     """Per person: stays, cases, and cases filed in D's month up to D (0 when none)."""
     stays = count_per_key(tables["ofndr_loc_hist"], K, "stays")
     cases = count_per_key(tables["dcpln_case"], K, "cases",
-                          {"cases_month": month_to_date("filing_dt", report_date)})
+                          {"cases_month": flag_month_to_date("filing_dt", report_date)})
     out = tables["ofndr"].select(K).join(stays, K, "left").join(cases, K, "left")
     return out.select(K, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                            for c in ("stays", "cases", "cases_month")])

@@ -22,9 +22,10 @@ from rosterline.functions.labels import (
     sex_label, trim_text, yes_no,
 )
 from rosterline.operators.relational import (
-    cohort_of, enrich, latest_with_ties, preferred_record, restrict_to_cohort, small_dimension,
+    cohort_of, enrich, filter_codes, flag_exists, latest_with_ties, lookup_join, preferred_record, restrict_to_cohort,
+    small_dimension,
 )
-from rosterline.operators.temporal import active_as_of, month_to_date
+from rosterline.operators.temporal import active_as_of, flag_month_to_date
 from rosterline.schemas import PERSON_KEY, REPORT_COLUMNS
 from rosterline.sources.fs import materialize
 
@@ -73,7 +74,7 @@ def population_raw(tables: Tables, report_date: dt.date, today: dt.date,
     """Distinct raw roster rows: (id, facility, race, sex, legal status, dob, assignment date)."""
     stays = tables["ofndr_loc_hist"] if stays is None else stays
     active = active_as_of(stays, "assgn_dt", "end_dt", report_date, today).select(K, "body_loc_cd", "assgn_dt")
-    held = active.join(facilities(tables, rules), "body_loc_cd", "inner")
+    held = lookup_join(active, facilities(tables, rules), "body_loc_cd")
     status = active_as_of(tables["ofndr_lgl_stat"], "stat_beg_dt", "stat_end_dt", report_date, today)
     rows = (held
             .join(tables["ofndr"].select(K, "race_cd", "sex"), K, "inner")
@@ -100,7 +101,7 @@ def population_as_of(tables: Tables, report_date: dt.date, today: dt.date,
 
 def projected_release(tables: Tables, cohort: DataFrame) -> DataFrame:
     """Latest projected release (a release record with no time) per cohort person; D does not limit it."""
-    projected = tables["prsn_rlse"].where(F.col("rlse_tm").isNull())
+    projected = filter_codes(tables["prsn_rlse"], "rlse_tm", allow_null=True)
     latest = projected.groupBy(K).agg(F.max("rlse_dt").alias("release"))
     return restrict_to_cohort(latest, cohort)
 
@@ -178,7 +179,7 @@ def _count_cases(anchored: DataFrame, per_day: DataFrame, report_date: dt.date,
     n = F.col("n") * F.col(weight) if weight else F.col("n")
     return j.groupBy(K).agg(
         F.sum(n).cast("long").alias("writeups"),
-        F.sum(F.when(month_to_date("filing_dt", report_date), n).otherwise(0)).cast("long").alias("writeups_month"))
+        F.sum(F.when(flag_month_to_date("filing_dt", report_date), n).otherwise(0)).cast("long").alias("writeups_month"))
 
 
 def disciplinary_counts(tables: Tables, population: DataFrame, report_date: dt.date) -> DataFrame:
@@ -214,9 +215,8 @@ def employment_flag(tables: Tables, population: DataFrame, report_date: dt.date,
     cohort restricts them, so the cohort is read once.
     """
     cohort = cohort if cohort is not None else cohort_of(population)
-    employed = active_known_jobs(tables, None, report_date, today).select(K).distinct()
-    flagged = cohort.join(employed.withColumn("_job", F.lit(True)), K, "left")
-    return flagged.select(K, yes_no(F.coalesce(F.col("_job"), F.lit(False))).alias("employed"))
+    flagged = flag_exists(cohort, active_known_jobs(tables, None, report_date, today), K, "_job")
+    return flagged.select(K, yes_no("_job").alias("employed"))
 
 
 def enriched_roster(tables: Tables, population: DataFrame, report_date: dt.date, today: dt.date,

@@ -129,3 +129,45 @@ def test_results_do_not_depend_on_input_order(spark, small):
 
 def test_month_writeups_never_exceed_total(roster):
     assert roster.where((F.col("writeups_month") < 0) | (F.col("writeups_month") > F.col("writeups"))).count() == 0
+
+
+def test_relational_building_blocks(spark):
+    from rosterline.operators import relational as O
+    # made-up codes and versions for the test
+    df = spark.createDataFrame([(1, "A", 3, dt.date(2020, 1, 1)), (1, None, 5, dt.date(2021, 1, 1)),
+                                (2, "B", 1, None), (2, "B", 2, dt.date(2019, 1, 1)), (3, "C", 7, dt.date(2018, 1, 1))],
+                               "k long, code string, v long, d date")
+    assert sorted(r.k for r in O.filter_codes(df, "code", ["A", "B"]).collect()) == [1, 2, 2]
+    assert [r.v for r in O.filter_codes(df, "code", allow_null=True).collect()] == [5]
+    assert sorted(r.v for r in O.filter_codes(df, "code", ["C"], allow_null=True).collect()) == [5, 7]
+    dim = spark.createDataFrame([("A", "alpha"), ("B", "beta")], "code string, label string")
+    assert sorted(r.label for r in O.lookup_join(df, dim, "code", max_broadcast_rows=10).collect()) == [
+        "alpha", "beta", "beta"]
+    parent = spark.createDataFrame([("alpha", 10)], "label string, rank long")
+    assert [r.rank for r in O.chain_join(df, [(dim, "code"), (parent, "label")]).collect()] == [10]
+    assert {r.k: r.v for r in O.latest_record(df, "k", "d").collect()} == {1: 5, 2: 2, 3: 7}
+    assert {(r.k, r.max_v) for r in O.partition_max(df, "k", "v").collect()} == {(1, 5), (2, 2), (3, 7)}
+    assert sorted((r.k, r.v) for r in O.latest_version(df, "k", "v", F.col("code").isNotNull()).collect()) == [
+        (1, 3), (2, 2), (3, 7)]
+    flags = {r.k: r.seen for r in O.flag_exists(spark.range(1, 5).withColumnRenamed("id", "k"),
+                                                 df.where("code = 'B'"), "k", "seen").collect()}
+    assert flags == {1: False, 2: True, 3: False, 4: False}
+    counts = {r.k: (r.n, r.dated) for r in O.count_per_key(df, "k", "n", {"dated": F.col("d").isNotNull()}).collect()}
+    assert counts == {1: (2, 2), 2: (2, 1), 3: (1, 1)}
+    assert {r.k: r.row_count for r in O.duplicate_keys(df, "k").collect()} == {1: 2, 2: 2}
+
+
+def test_date_functions(spark):
+    from rosterline.functions import dates as Dt
+    df = spark.createDataFrame([("2022-03-31",), ("2022/3/1",), ("31-03-2022",), (None,)], "s string")
+    parsed = [r.d for r in df.select(Dt.parse_report_date("s").alias("d")).collect()]
+    assert parsed == [dt.date(2022, 3, 31), dt.date(2022, 3, 1), None, None]
+    one = spark.createDataFrame([(dt.date(2022, 3, 31),)], "d date")
+    labels = one.select(*[c.alias(n) for n, c in Dt.period_labels("d").items()],
+                        Dt.previous_month_end("d").alias("prev")).first()
+    assert (labels.year, labels.month, labels.day, labels.month_name, labels.month_start) == (
+        2022, 3, 31, "March", dt.date(2022, 3, 1))
+    assert (labels.period, labels.long_date, labels.short_date, labels.prev) == (
+        "March 2022", "March 31, 2022", "3/31/2022", dt.date(2022, 2, 28))
+    assert Dt.resolve_dates(None, "2024-03-15") == (dt.date(2024, 2, 29), dt.date(2024, 3, 15))
+    assert Dt.as_date("2022/3/1") == dt.date(2022, 3, 1)

@@ -91,10 +91,25 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
     return df.select([df[lower[f.name]].cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+def split_column(table: str) -> str | None:
+    """The numeric key a JDBC read of ``table`` is split on: the person id, else the table's first column."""
+    fields = SCHEMAS[table].fields if table in SCHEMAS else []
+    if any(f.name == "ofndr_num" for f in fields):
+        return "ofndr_num"
+    if fields and isinstance(fields[0].dataType, T.LongType):
+        return fields[0].name
+    return None
+
+
 def read_source(spark: SparkSession, location: str, table: str, verify: bool = False,
                 **jdbc_options) -> DataFrame:
-    """Read a source table from a Parquet extract folder or a ``jdbc:`` URL."""
+    """Read a source table from a Parquet extract folder or a ``jdbc:`` URL.
+
+    A JDBC read is split into ranges of the table's key unless
+    ``partition_column`` is given.
+    """
     if location.startswith("jdbc:"):
+        jdbc_options.setdefault("partition_column", split_column(table))
         return read_jdbc_table(spark, location, table, **jdbc_options)
     return read_parquet_table(spark, location, table, verify=verify)
 

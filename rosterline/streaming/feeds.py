@@ -10,7 +10,8 @@ session names another provider, so state larger than memory spills to disk.
 * ``upsert_cases``: each micro-batch is reduced to the latest row per case id
   and written as one change partition; readers see the newest row per id across
   partitions. Replaying a batch overwrites its own partition, so restarts never
-  duplicate.
+  duplicate. ``compact_cases`` folds the changes into a base snapshot that later
+  reads start from.
 * ``count_active_stays``: running counts of distinct active stays and distinct
   people per location code, each a streaming aggregation after a streaming
   deduplication, emitted in complete mode (one row per location code).
@@ -86,12 +87,45 @@ def upsert_case_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     latest.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
 
 
+def _committed_bases(spark: SparkSession, root: str) -> list[int]:
+    """Batch ids covered by committed compactions (``base/upto=<id>`` folders with a commit marker)."""
+    fs, base = hadoop_path(spark, f"{root}/base")
+    if not fs.exists(base):
+        return []
+    out = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
 def case_table(spark: SparkSession, root: str) -> DataFrame:
-    """The case table: per case id, the row with the latest ``updt_ts`` (later batch on ties)."""
+    """The case table: per case id, the row with the latest ``updt_ts`` (later batch on ties).
+
+    Reads the newest committed compaction, if any, and only the change
+    partitions written after it.
+    """
+    bases = _committed_bases(spark, root)
     changes = spark.read.parquet(f"{root}/changes")
+    if bases:
+        upto = bases[-1]
+        base = spark.read.parquet(f"{root}/base/upto={upto}").withColumn("batch_id", F.lit(upto))
+        changes = base.unionByName(changes.where(F.col("batch_id") > upto), allowMissingColumns=True)
     return _latest_case(changes, [F.col("batch_id").desc()]).select(*CASE_COLUMNS)
 
 
+def compact_cases(spark: SparkSession, root: str) -> int:
+    """Write the current case table as a base snapshot covering every change batch so far.
+
+    Returns the last batch id it covers. Later reads skip the change partitions
+    up to that id; a compaction stopped part-way has no commit marker and is ignored.
+    """
+    last = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).first()[0]
+    case_table(spark, root).write.mode("overwrite").parquet(f"{root}/base/upto={last}")
+    return int(last)
+
+
 def upsert_cases(stream: DataFrame, root: str) -> DataFrame:
     """Merge a stream of case rows into the case table under ``root`` and return the table."""
     q = (stream.writeStream.foreachBatch(lambda df, i: upsert_case_batch(df, i, root))

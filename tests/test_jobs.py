@@ -116,9 +116,13 @@ def test_case_upsert_keeps_latest_row_per_id(spark, small, tmp_path):
     root = str(tmp_path / "cases")
     S.upsert_cases(S.read_table_stream(spark, feed, "dcpln_case", 1), root).count()
     late.write.mode("append").parquet(target)
+    covered = S.compact_cases(spark, root)
+    late.write.mode("append").parquet(target)
     table = S.upsert_cases(S.read_table_stream(spark, feed, "dcpln_case", 1), root)
     assert table.count() == src.select("dcpln_case_id").distinct().count()
     same_bag(table, src.distinct())
+    assert S.compact_cases(spark, root) > covered
+    same_bag(S.case_table(spark, root), src.distinct())
 
 
 def test_active_stay_counts_survive_restart(spark, small, tmp_path):

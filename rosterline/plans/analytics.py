@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rosterline.functions import labels as L
 from rosterline.functions.dates import age_in_years, month_ends, month_start
-from rosterline.operators.intervals import merge_episodes
+from rosterline.operators.intervals import merge_episodes, previous_value
 from rosterline.operators.sketches import DEFAULT_K, approx_distinct
 from rosterline.operators.relational import (
     cohort_of, count_per_key, lookup_join, null_safe_join, preferred_record, restrict_to_cohort, small_dimension,
@@ -274,13 +274,16 @@ def facility_transfers(tables: Tables) -> DataFrame:
     """Moves between locations per month, from each person's consecutive stays.
 
     Rows equal on (person, start, end, code) are one stay; a repeat can never be
-    a move, so collapsing them first does not change the count.
+    a move, so collapsing them first does not change the count. The previous stay
+    is found per (person, start month), so a person with a long history is spread
+    over many tasks.
     """
     stays = tables["ofndr_loc_hist"].where(F.col("body_loc_cd").isNotNull()).select(
         K, "assgn_dt", "end_dt", "body_loc_cd").distinct()
-    w = W.partitionBy(K).orderBy(F.col("assgn_dt"), F.col("end_dt").asc_nulls_last(), F.col("body_loc_cd"))
-    moves = stays.withColumn("from_loc", F.lag("body_loc_cd").over(w)).where(
-        F.col("from_loc").isNotNull() & (F.col("from_loc") != F.col("body_loc_cd")))
+    order = [F.col("assgn_dt"), F.col("end_dt").asc_nulls_last(), F.col("body_loc_cd")]
+    last = F.struct("assgn_dt", F.col("end_dt").isNull().alias("open"), "end_dt", "body_loc_cd")
+    with_prev = previous_value(stays, K, month_start("assgn_dt"), order, last, "body_loc_cd", "from_loc")
+    moves = with_prev.where(F.col("from_loc").isNotNull() & (F.col("from_loc") != F.col("body_loc_cd")))
     return moves.groupBy(month_start("assgn_dt").alias("month_start"), "from_loc",
                          F.col("body_loc_cd").alias("to_loc")).agg(F.count(F.lit(1)).alias("moves"))
 

@@ -171,3 +171,20 @@ def test_date_functions(spark):
         "March 2022", "March 31, 2022", "3/31/2022", dt.date(2022, 2, 28))
     assert Dt.resolve_dates(None, "2024-03-15") == (dt.date(2024, 2, 29), dt.date(2024, 3, 15))
     assert Dt.as_date("2022/3/1") == dt.date(2022, 3, 1)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_previous_value_matches_a_per_key_lag(spark, seed):
+    from rosterline.operators.intervals import previous_value
+    rng = random.Random(seed)
+    rows = sorted({(rng.randint(1, 3), BASE + dt.timedelta(days=rng.randint(0, 400)), rng.randint(1, 9))
+                   for _ in range(120)})
+    df = spark.createDataFrame(rows, "k long, d date, v long")
+    got = {(r.k, r.d, r.v): r.prev for r in previous_value(
+        df, "k", F.trunc("d", "month"), [F.col("d"), F.col("v")], F.struct("d", "v"), "v").collect()}
+    want = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted(r for r in rows if r[0] == k)
+        for before, row in zip([None, *mine], mine):
+            want[row] = before[2] if before else None
+    assert got == want

@@ -180,7 +180,7 @@ def test_previous_value_matches_a_per_key_lag(spark, seed):
     rows = sorted({(rng.randint(1, 3), BASE + dt.timedelta(days=rng.randint(0, 400)), rng.randint(1, 9))
                    for _ in range(120)})
     df = spark.createDataFrame(rows, "k long, d date, v long")
-    got = {(r.k, r.d, r.v): r.prev for r in previous_value(
+    got = {(r.k, r.d, r.v): r.previous for r in previous_value(
         df, "k", F.trunc("d", "month"), [F.col("d"), F.col("v")], F.struct("d", "v"), "v").collect()}
     want = {}
     for k in {r[0] for r in rows}:

@@ -85,21 +85,22 @@ def stale_open_rows(df: DataFrame, start: str, end: str, key: str = PERSON_KEY)
             .select(key, "start_dt", "next_start"))
 
 
-def previous_value(df: DataFrame, key: str, bucket: Column, order: list[Column], last: Column, value: str,
+def previous_value(df: DataFrame, key: str, bucket: Column, order: list[Column], value: str,
                    name: str = "previous") -> DataFrame:
     """Add ``name``: the ``value`` of the row before each row in ``order`` within its key.
 
     The ordered window runs per (key, bucket) instead of per key, so one key
     holding many rows is spread over as many tasks as it has buckets. The first
-    row of a bucket takes the last row of the key's previous non-empty bucket,
-    found from one aggregate row per (key, bucket). ``bucket`` must not decrease
-    along ``order``; ``last`` is a struct that is largest for a bucket's last row.
+    row of a bucket takes the last row of the key's previous non-empty bucket;
+    those hand-overs come from one row per (key, bucket). ``bucket`` must not
+    decrease along ``order``.
     """
-    b = df.withColumn("_bucket", bucket)
     w = W.partitionBy(key, "_bucket").orderBy(*order)
-    inside = b.withColumn("_prev", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
-    tails = b.groupBy(key, "_bucket").agg(F.max_by(F.col(value), last).alias("_tail"))
+    inside = (df.withColumn("_bucket", bucket)
+              .withColumn("_prev", F.lag(value).over(w)).withColumn("_rn", F.row_number().over(w))
+              .withColumn("_n", F.count(F.lit(1)).over(W.partitionBy(key, "_bucket"))))
+    tails = inside.where(F.col("_rn") == F.col("_n")).select(key, "_bucket", F.col(value).alias("_tail"))
     handover = tails.withColumn("_before", F.lag("_tail").over(W.partitionBy(key).orderBy("_bucket"))).drop("_tail")
     joined = inside.join(handover, [key, "_bucket"], "left")
     prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
-    return joined.withColumn(name, prev).drop("_bucket", "_prev", "_rn", "_before")
+    return joined.withColumn(name, prev).drop("_bucket", "_prev", "_rn", "_n", "_before")

@@ -281,8 +281,7 @@ def facility_transfers(tables: Tables) -> DataFrame:
     stays = tables["ofndr_loc_hist"].where(F.col("body_loc_cd").isNotNull()).select(
         K, "assgn_dt", "end_dt", "body_loc_cd").distinct()
     order = [F.col("assgn_dt"), F.col("end_dt").asc_nulls_last(), F.col("body_loc_cd")]
-    last = F.struct("assgn_dt", F.col("end_dt").isNull().alias("open"), "end_dt", "body_loc_cd")
-    with_prev = previous_value(stays, K, month_start("assgn_dt"), order, last, "body_loc_cd", "from_loc")
+    with_prev = previous_value(stays, K, month_start("assgn_dt"), order, "body_loc_cd", "from_loc")
     moves = with_prev.where(F.col("from_loc").isNotNull() & (F.col("from_loc") != F.col("body_loc_cd")))
     return moves.groupBy(month_start("assgn_dt").alias("month_start"), "from_loc",
                          F.col("body_loc_cd").alias("to_loc")).agg(F.count(F.lit(1)).alias("moves"))

@@ -181,7 +181,7 @@ def test_previous_value_matches_a_per_key_lag(spark, seed):
                    for _ in range(120)})
     df = spark.createDataFrame(rows, "k long, d date, v long")
     got = {(r.k, r.d, r.v): r.previous for r in previous_value(
-        df, "k", F.trunc("d", "month"), [F.col("d"), F.col("v")], F.struct("d", "v"), "v").collect()}
+        df, "k", F.trunc("d", "month"), [F.col("d"), F.col("v")], "v").collect()}
     want = {}
     for k in {r[0] for r in rows}:
         mine = sorted(r for r in rows if r[0] == k)

@@ -188,3 +188,19 @@ def test_previous_value_matches_a_per_key_lag(spark, seed):
         for before, row in zip([None, *mine], mine):
             want[row] = before[2] if before else None
     assert got == want
+
+
+WRITING = {"monthly_roster_report", "monthly_report_backfill", "write_by_facility", "land_source_tables",
+           "stay_feed_stream", "case_feed_upsert", "active_stay_count_stream"}
+READ_ONLY = sorted(n for n in dir(C) if not n.startswith("_") and callable(getattr(C, n))
+                   and getattr(getattr(C, n), "__module__", "") == C.__name__ and n not in WRITING)
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_plans_stay_in_the_jvm_and_partitioned(spark, small, name):
+    import re
+    plan = _plan(getattr(C, name)(spark, small))
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
+                "BroadcastNestedLoopJoin"):
+        assert bad not in plan, bad
+    assert not re.search(r"Window \[.*\], \[\], \[", plan), "window without a partition key"

@@ -246,7 +246,7 @@ def roster_report(tables: Tables, report_date: dt.date, today: dt.date, legacy_f
     Each enrichment match yields a row. Write-up counts are per person (each
     case counted once) and the employment flag is a per-person lookup. With
     ``legacy_fanout`` the counts are taken per enriched row and summed, and a
-    person with n rows appears n x n times, as the original report did.
+    person with n rows appears n x n times, as earlier versions of the report did.
     """
     if population is None:
         # computed once, hash-partitioned by person, and read by every enrichment below

@@ -24,8 +24,7 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     root = tempfile.mkdtemp(prefix="rosterline-")
     sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, *keys: object) -> str:

@@ -20,7 +20,7 @@ from rosterline.functions.dates import month_ends
 from rosterline.plans import report as R
 from rosterline.schemas import HISTORY_PERIODS, REPORT_COLUMNS, REPORT_SCHEMA, SCHEMAS, SOURCE_TABLES
 from rosterline.sources import export as X
-from rosterline.sources.fs import is_complete, materialize
+from rosterline.sources.fs import assert_replaceable, is_complete, materialize
 from rosterline.sources.io import load_tables, read_source
 
 
@@ -36,6 +36,7 @@ def land_source_tables(spark: SparkSession, location: str, landing: str,
     out = []
     for name, df in zip(names, frames):
         target = f"{landing.rstrip('/')}/{name}"
+        assert_replaceable(spark, target)
         df.write.mode("overwrite").parquet(target)
         landed = spark.read.schema(SCHEMAS[name]).parquet(target)
         out.append(landed.agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -93,7 +94,9 @@ def monthly_report_backfill(spark: SparkSession, tables: dict[str, DataFrame], r
     if len(todo) > 1:
         tables = restrict_to_range(spark, tables, todo[0], todo[-1])
     for d in todo:
-        R.roster_report(tables, d, today).write.mode("overwrite").parquet(f"{root.rstrip('/')}/report_date={d.isoformat()}")
+        path = f"{root.rstrip('/')}/report_date={d.isoformat()}"
+        assert_replaceable(spark, path)
+        R.roster_report(tables, d, today).write.mode("overwrite").parquet(path)
     wanted = [d.isoformat() for d in month_ends(first_month, last_month)]
     out = spark.read.schema(BACKFILL_SCHEMA).parquet(root)
     return out.where(F.col("report_date").cast("string").isin(wanted)).select("report_date", *REPORT_COLUMNS)

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rosterline.functions.dates import day_label, folder_label, period_label
 from rosterline.schemas import REPORT_SCHEMA
+from rosterline.sources.fs import assert_replaceable
 
 PART_COLUMN = "facility"
 # CSV parts write NULL as \N so that an empty text value reads back as empty, not NULL.
@@ -67,6 +68,7 @@ def write_by_facility(report: DataFrame, root: str, report_date: dt.date, fmt: s
         raise ValueError(f"unsupported export format {fmt!r}")
     folder = period_folder(report_date)
     path = f"{root.rstrip('/')}/{folder}"
+    assert_replaceable(report.sparkSession, path)
     parts = report.withColumn(PART_COLUMN, F.col(FACILITY_COLUMN)).hint("rebalance", PART_COLUMN)
     writer = parts.write.mode("overwrite").partitionBy(PART_COLUMN)
     if fmt == "csv":
@@ -81,5 +83,6 @@ def write_by_facility(report: DataFrame, root: str, report_date: dt.date, fmt: s
 def write_manifest(manifest: DataFrame, root: str, report_date: dt.date) -> str:
     """Write the manifest beside the period folders (``root/_manifests/<Month-Year>``)."""
     path = f"{root.rstrip('/')}/_manifests/{period_folder(report_date)}"
+    assert_replaceable(manifest.sparkSession, path)
     manifest.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
     return path

@@ -9,6 +9,7 @@ fresh temporary folder of its own.
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -59,3 +60,27 @@ def materialize(df):
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SPARK_OUTPUT = re.compile(r"^(part-.*|_SUCCESS|_temporary|_started_.*|_committed_.*|_spark_metadata|"
+                           r"\..*\.crc|[A-Za-z_][A-Za-z0-9_]*=.*)$")
+
+
+class NotSparkOutput(RuntimeError):
+    """A folder about to be replaced holds files that no Spark write made."""
+
+
+def assert_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to overwrite ``path`` unless it is absent or holds only Spark write output.
+
+    Overwriting replaces a folder's contents; this keeps a job from deleting
+    files it did not write when it is pointed at the wrong folder.
+    """
+    fs, p = hadoop_path(spark, path)
+    if not fs.exists(p):
+        return
+    if not fs.getFileStatus(p).isDirectory():
+        raise NotSparkOutput(f"{path} is a file, not an output folder")
+    foreign = [s.getPath().getName() for s in fs.listStatus(p) if not _SPARK_OUTPUT.match(s.getPath().getName())]
+    if foreign:
+        raise NotSparkOutput(f"{path} holds files no Spark write made: {sorted(foreign)[:5]}")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from rosterline.operators.relational import null_safe_join
 from rosterline.operators.temporal import is_active
 from rosterline.schemas import SCHEMAS
-from rosterline.sources.fs import hadoop_path
+from rosterline.sources.fs import assert_replaceable, hadoop_path
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -84,7 +84,9 @@ def _latest_case(df: DataFrame, extra_order: list | None = None) -> DataFrame:
 def upsert_case_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     """Merge one batch of case rows: keep the latest row per id and write it as change ``batch_id``."""
     latest = _latest_case(batch.select(*CASE_COLUMNS))
-    latest.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+    path = f"{root}/changes/batch_id={batch_id}"
+    assert_replaceable(batch.sparkSession, path)
+    latest.write.mode("overwrite").parquet(path)
 
 
 def _committed_bases(spark: SparkSession, root: str) -> list[int]:
@@ -122,7 +124,9 @@ def compact_cases(spark: SparkSession, root: str) -> int:
     up to that id; a compaction stopped part-way has no commit marker and is ignored.
     """
     last = spark.read.parquet(f"{root}/changes").agg(F.max("batch_id")).first()[0]
-    case_table(spark, root).write.mode("overwrite").parquet(f"{root}/base/upto={last}")
+    path = f"{root}/base/upto={last}"
+    assert_replaceable(spark, path)
+    case_table(spark, root).write.mode("overwrite").parquet(path)
     return int(last)
 
 
@@ -134,9 +138,14 @@ def upsert_cases(stream: DataFrame, root: str) -> DataFrame:
     return case_table(stream.sparkSession, root)
 
 
+def _replace(df: DataFrame, path: str) -> None:
+    assert_replaceable(df.sparkSession, path)
+    df.write.mode("overwrite").parquet(path)
+
+
 def _complete_to_table(agg: DataFrame, path: str, checkpoint: str) -> None:
     q = (agg.writeStream.outputMode("complete")
-         .foreachBatch(lambda df, i: df.write.mode("overwrite").parquet(path))
+         .foreachBatch(lambda df, i: _replace(df, path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 

@@ -167,3 +167,13 @@ def test_approx_age_quantiles_rank_within_one_percent(spark, small):
             target = -(-int(q * n * 1000) // 1000) or 1
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert any(abs(rk - target) <= tol for rk in ranks), (fac, q, value)
+
+
+def test_jobs_refuse_to_replace_foreign_folders(spark, report, tmp_path):
+    from rosterline.sources.fs import NotSparkOutput
+    root = tmp_path / "out"
+    (root / "June-2026").mkdir(parents=True)
+    (root / "June-2026" / "notes.txt").write_text("not written by a job")
+    with pytest.raises(NotSparkOutput):
+        X.write_by_facility(report, str(root), DEFAULT_REPORT_DATE, "parquet")
+    assert (root / "June-2026" / "notes.txt").exists()

@@ -363,3 +363,31 @@ def readmissions_within_days(tables: Tables, days: int = 365) -> DataFrame:
     previous = episodes.withColumn("previous_end", F.lag("episode_end").over(w)).where(F.col("previous_end").isNotNull())
     gap = F.datediff("episode_start", "previous_end")
     return previous.where(gap <= days).select(K, "previous_end", "episode_start", gap.alias("gap_days"))
+
+
+def status_mix_trend(tables: Tables, first_month: dt.date, last_month: dt.date, today: dt.date) -> DataFrame:
+    """Month-end roster per facility label and legal status label over a range of months, in one pass.
+
+    Correctional stays and legal status periods are each spread over the month
+    ends they cover and joined on (person, month end); a person with no status
+    in force counts under the default label. Rows of one month equal the
+    roster's people per (facility, legal status label) for that month end.
+    """
+    ends = month_ends(first_month, last_month)
+    lo, hi = (ends[0], ends[-1]) if ends else (first_month, first_month)
+
+    def in_range(s: str, e: str):
+        return (F.col(s) <= F.lit(hi)) & (F.col(e).isNull() | (F.col(e) > F.lit(lo)))
+
+    stays = tables["ofndr_loc_hist"].join(R.facilities(tables), "body_loc_cd", "inner").where(
+        in_range("assgn_dt", "end_dt"))
+    stays = stays.select(K, "body_loc_desc", F.explode(month_ends_covered(
+        "assgn_dt", close_open_intervals("end_dt", today), lo, hi)).alias("report_date"))
+    known = restrict_to_cohort(restrict_to_cohort(stays, tables["ofndr"]), tables["ofndr_dob"])
+    status = tables["ofndr_lgl_stat"].where(in_range("stat_beg_dt", "stat_end_dt")).select(
+        K, "lgl_stat_cd", F.explode(month_ends_covered(
+            "stat_beg_dt", close_open_intervals("stat_end_dt", today), lo, hi)).alias("report_date"))
+    joined = known.join(status, [K, "report_date"], "left")
+    return joined.groupBy("report_date", F.col("body_loc_desc").alias("facility"),
+                          L.legal_status_label("lgl_stat_cd").alias("lgl_stat_cd")).agg(
+        F.count_distinct(K).alias("people"))

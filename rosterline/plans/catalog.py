@@ -258,6 +258,11 @@ def population_trend(spark: SparkSession, location: str, first_month: DateLike =
     return A.population_trend(_roster(spark, location), as_date(first_month), as_date(last_month), as_date(today))
 
 
+def status_mix_trend(spark: SparkSession, location: str, first_month: DateLike = DEFAULT_FIRST_MONTH,
+                     last_month: DateLike = DEFAULT_LAST_MONTH, today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    return A.status_mix_trend(_roster(spark, location), as_date(first_month), as_date(last_month), as_date(today))
+
+
 def population_as_known_at(spark: SparkSession, location: str, report_date: DateLike = DEFAULT_REPORT_DATE,
                            today: DateLike = DEFAULT_TODAY, known_at: dt.datetime | None = None) -> DataFrame:
     """The roster for D using only stays entered by ``known_at`` (default: midnight UTC after D)."""

@@ -53,11 +53,22 @@ def _monthly_reports() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+def _monthly_status_mix() -> str:
+    """Per month end of ``BACKFILL_MONTHS``: the roster's people per facility and legal status label."""
+    parts = []
+    for day in BACKFILL_MONTHS:
+        one = reference_sql("_status_mix_one_month", report_date=f"DATE '{day}'")
+        parts.append(f"SELECT DATE '{day}' AS report_date, * FROM (\n{one}\n)")
+    return "\nUNION ALL\n".join(parts)
+
+
 def reference_sql(name: str, **params: str) -> str:
     """The SQL of one query with fragments included and parameters filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     if "{monthly_reports}" in text:
         text = text.replace("{monthly_reports}", _monthly_reports())
+    if "{monthly_status_mix}" in text:
+        text = text.replace("{monthly_status_mix}", _monthly_status_mix())
     values = {**PARAMETERS, **dict(_PARAM_LINE.findall(text)), **params}
     text = _PARAM_LINE.sub("", text)
     previous = _fragment("_population_ctes").replace("{report_date}", "{previous_date}").replace(

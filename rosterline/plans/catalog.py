@@ -245,7 +245,12 @@ def report_grain_audit(spark: SparkSession, location: str, report_date: DateLike
 
 def export_manifest(spark: SparkSession, location: str, report_date: DateLike = DEFAULT_REPORT_DATE,
                     today: DateLike = DEFAULT_TODAY) -> DataFrame:
-    return X.export_manifest(roster_report(spark, location, report_date, today), as_date(report_date))
+    """Folder, file stem and title per facility of the report for D.
+
+    The report's left joins never change its set of facilities, so the roster
+    alone gives them without computing the enrichments.
+    """
+    return X.export_manifest(population_as_of(spark, location, report_date, today), as_date(report_date))
 
 
 def roster_changes(spark: SparkSession, location: str, first_date: DateLike = DEFAULT_PREVIOUS_DATE,

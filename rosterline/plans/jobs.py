@@ -87,16 +87,19 @@ def monthly_report_backfill(spark: SparkSession, tables: dict[str, DataFrame], r
 
     Months whose folder is already committed are skipped, so a rerun after a stop
     computes only the missing months. Each month is a separate Spark job with its
-    own short lineage, reading history tables cut once to the months still to do.
+    own short lineage, reading history tables cut once to the months still to do
+    and the date-independent report inputs computed once for all of them.
     """
     todo = [d for d in month_ends(first_month, last_month)
             if not is_complete(spark, f"{root.rstrip('/')}/report_date={d.isoformat()}")]
+    shared = None
     if len(todo) > 1:
         tables = restrict_to_range(spark, tables, todo[0], todo[-1])
+        shared = {name: materialize(df) for name, df in R.shared_parts(tables).items()}
     for d in todo:
         path = f"{root.rstrip('/')}/report_date={d.isoformat()}"
         assert_replaceable(spark, path)
-        R.roster_report(tables, d, today).write.mode("overwrite").parquet(path)
+        R.roster_report(tables, d, today, shared=shared).write.mode("overwrite").parquet(path)
     wanted = [d.isoformat() for d in month_ends(first_month, last_month)]
     out = spark.read.schema(BACKFILL_SCHEMA).parquet(root)
     return out.where(F.col("report_date").cast("string").isin(wanted)).select("report_date", *REPORT_COLUMNS)

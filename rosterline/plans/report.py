@@ -70,7 +70,8 @@ def best_birth_date(tables: Tables, persons: DataFrame | None = None) -> DataFra
 
 
 def population_raw(tables: Tables, report_date: dt.date, today: dt.date,
-                   rules: Sequence[Rule] = FACILITY_RULES, stays: DataFrame | None = None) -> DataFrame:
+                   rules: Sequence[Rule] = FACILITY_RULES, stays: DataFrame | None = None,
+                   best_dob: DataFrame | None = None) -> DataFrame:
     """Distinct raw roster rows: (id, facility, race, sex, legal status, dob, assignment date)."""
     stays = tables["ofndr_loc_hist"] if stays is None else stays
     active = active_as_of(stays, "assgn_dt", "end_dt", report_date, today).select(K, "body_loc_cd", "assgn_dt")
@@ -78,20 +79,21 @@ def population_raw(tables: Tables, report_date: dt.date, today: dt.date,
     status = active_as_of(tables["ofndr_lgl_stat"], "stat_beg_dt", "stat_end_dt", report_date, today)
     rows = (held
             .join(tables["ofndr"].select(K, "race_cd", "sex"), K, "inner")
-            .join(best_birth_date(tables), K, "inner")
+            .join(best_birth_date(tables) if best_dob is None else best_dob, K, "inner")
             .join(status.select(K, "lgl_stat_cd"), K, "left"))
     # The label is a function of the raw name, so keeping it in the key changes nothing.
     return rows.select(K, "raw_desc", "body_loc_desc", "race_cd", "sex", "lgl_stat_cd", "dob", "assgn_dt").distinct()
 
 
 def population_as_of(tables: Tables, report_date: dt.date, today: dt.date,
-                     rules: Sequence[Rule] = FACILITY_RULES, stays: DataFrame | None = None) -> DataFrame:
+                     rules: Sequence[Rule] = FACILITY_RULES, stays: DataFrame | None = None,
+                     best_dob: DataFrame | None = None) -> DataFrame:
     """People held in a correctional facility on D, with recoded labels, age and age band.
 
     Repeats are removed over the raw columns before recoding, so rows that only
     become equal after recoding are all kept.
     """
-    raw = population_raw(tables, report_date, today, rules, stays)
+    raw = population_raw(tables, report_date, today, rules, stays, best_dob)
     age = age_in_years("dob", report_date)
     return raw.select(
         K, "body_loc_desc", race_group("race_cd").alias("race_type"), sex_label("sex").alias("sex"),
@@ -99,11 +101,15 @@ def population_as_of(tables: Tables, report_date: dt.date, today: dt.date,
         age_band(age).alias("age_group"), period_label(F.lit(report_date)).alias("date"))
 
 
-def projected_release(tables: Tables, cohort: DataFrame) -> DataFrame:
-    """Latest projected release (a release record with no time) per cohort person; D does not limit it."""
+def latest_projected_release(tables: Tables) -> DataFrame:
+    """Latest projected release (a release record with no time) per person."""
     projected = filter_codes(tables["prsn_rlse"], "rlse_tm", allow_null=True)
-    latest = projected.groupBy(K).agg(F.max("rlse_dt").alias("release"))
-    return restrict_to_cohort(latest, cohort)
+    return projected.groupBy(K).agg(F.max("rlse_dt").alias("release"))
+
+
+def projected_release(tables: Tables, cohort: DataFrame, latest: DataFrame | None = None) -> DataFrame:
+    """Latest projected release per cohort person; D does not limit it."""
+    return restrict_to_cohort(latest_projected_release(tables) if latest is None else latest, cohort)
 
 
 def segregation_status(tables: Tables, cohort: DataFrame, report_date: dt.date, today: dt.date) -> DataFrame:
@@ -135,8 +141,11 @@ def newest_parole_versions(tables: Tables, cohort: DataFrame | None = None) -> D
         F.max("parole_elig_tracking_id").alias("parole_elig_tracking_id"))
 
 
-def parole_eligibility(tables: Tables, cohort: DataFrame) -> DataFrame:
-    """Latest parole date over all rows of each cohort person's newest qualifying version."""
+def parole_eligibility(tables: Tables, cohort: DataFrame | None, per_person: DataFrame | None = None) -> DataFrame:
+    """Latest parole date over all rows of each cohort person's newest qualifying version
+    (of everyone when ``cohort`` is None); D does not limit it."""
+    if per_person is not None:
+        return per_person if cohort is None else restrict_to_cohort(per_person, cohort)
     newest = newest_parole_versions(tables, cohort)
     per_version = tables["parole_elig_dt"].groupBy("parole_elig_tracking_id").agg(
         F.max("parole_elig_date").alias("parole_date"))
@@ -164,14 +173,20 @@ def custody_level(tables: Tables, cohort: DataFrame, report_date: dt.date, today
     return clfn.select(K, trim_text("clfn_cstdy_title").alias("custody_level")).distinct()
 
 
-def cases_per_day(tables: Tables, report_date: dt.date) -> DataFrame:
+def cases_per_day(tables: Tables, report_date: dt.date | None, per_day: DataFrame | None = None) -> DataFrame:
     """Disciplinary cases filed up to D, counted per person and filing date.
 
     Collapsing cases onto (person, date) before any join bounds each person's
     rows by the number of distinct filing dates, however many cases they have.
     """
-    cases = tables["dcpln_case"].where(F.col("filing_dt") <= F.lit(report_date))
-    return cases.groupBy(K, "filing_dt").agg(F.count(F.lit(1)).alias("n"))
+    if per_day is None:
+        cases = tables["dcpln_case"]
+        if report_date is not None:
+            cases = cases.where(F.col("filing_dt") <= F.lit(report_date))
+        per_day = cases.groupBy(K, "filing_dt").agg(F.count(F.lit(1)).alias("n"))
+    elif report_date is not None:
+        per_day = per_day.where(F.col("filing_dt") <= F.lit(report_date))
+    return per_day
 
 
 def _count_cases(anchored: DataFrame, per_day: DataFrame, report_date: dt.date, weight: str | None = None):
@@ -182,14 +197,15 @@ def _count_cases(anchored: DataFrame, per_day: DataFrame, report_date: dt.date,
         F.sum(F.when(flag_month_to_date("filing_dt", report_date), n).otherwise(0)).cast("long").alias("writeups_month"))
 
 
-def disciplinary_counts(tables: Tables, population: DataFrame, report_date: dt.date) -> DataFrame:
+def disciplinary_counts(tables: Tables, population: DataFrame, report_date: dt.date,
+                        per_day: DataFrame | None = None) -> DataFrame:
     """Cases filed from each roster person's earliest active assignment through D, and those in D's month.
 
     Every case row counts once, repeats and same-day cases included; people with
     no case are absent.
     """
     since = population.groupBy(K).agg(F.min("assgn_dt").alias("since"))
-    return _count_cases(since, cases_per_day(tables, report_date), report_date)
+    return _count_cases(since, cases_per_day(tables, report_date, per_day), report_date)
 
 
 def active_known_jobs(tables: Tables, cohort: DataFrame | None, report_date: dt.date, today: dt.date) -> DataFrame:
@@ -220,14 +236,15 @@ def employment_flag(tables: Tables, population: DataFrame, report_date: dt.date,
 
 
 def enriched_roster(tables: Tables, population: DataFrame, report_date: dt.date, today: dt.date,
-                    cohort: DataFrame | None = None) -> DataFrame:
+                    cohort: DataFrame | None = None, shared: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Roster rows left-joined in turn to release, segregation, bed, parole, furlough and custody."""
     cohort = cohort if cohort is not None else cohort_of(population)
+    shared = shared or {}
     frames = [
-        projected_release(tables, cohort),
+        projected_release(tables, cohort, shared.get("release")),
         segregation_status(tables, cohort, report_date, today),
         bed_assignment(tables, cohort, report_date, today),
-        parole_eligibility(tables, cohort),
+        parole_eligibility(tables, cohort, shared.get("parole")),
         furlough_eligibility(tables, cohort, report_date),
         custody_level(tables, cohort, report_date, today),
     ]
@@ -239,28 +256,48 @@ def _finish(df: DataFrame) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
+def shared_parts(tables: Tables) -> dict[str, DataFrame]:
+    """Report inputs that do not depend on the report date, for reports on many dates.
+
+    Best birth date, latest projected release and parole date per person, and
+    cases per person and filing day; each report date then only filters or
+    semi-joins them.
+    """
+    return {
+        "best_dob": best_birth_date(tables),
+        "release": latest_projected_release(tables),
+        "parole": parole_eligibility(tables, None),
+        "cases_per_day": cases_per_day(tables, None),
+    }
+
+
 def roster_report(tables: Tables, report_date: dt.date, today: dt.date, legacy_fanout: bool = False,
-                  rules: Sequence[Rule] = FACILITY_RULES, population: DataFrame | None = None) -> DataFrame:
+                  rules: Sequence[Rule] = FACILITY_RULES, population: DataFrame | None = None,
+                  shared: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The 17-column point-in-time roster for D.
 
     Each enrichment match yields a row. Write-up counts are per person (each
     case counted once) and the employment flag is a per-person lookup. With
     ``legacy_fanout`` the counts are taken per enriched row and summed, and a
     person with n rows appears n x n times, as earlier versions of the report did.
+    ``shared`` holds precomputed ``shared_parts`` when reporting on many dates.
     """
+    shared = shared or {}
     if population is None:
         # computed once, hash-partitioned by person, and read by every enrichment below
-        population = materialize(population_as_of(tables, report_date, today, rules).repartition(K))
+        population = materialize(population_as_of(tables, report_date, today, rules,
+                                                  best_dob=shared.get("best_dob")).repartition(K))
     pop = population
     cohort = materialize(cohort_of(pop))
-    rows = enriched_roster(tables, pop, report_date, today, cohort)
+    rows = enriched_roster(tables, pop, report_date, today, cohort, shared)
     employed = employment_flag(tables, pop, report_date, today, cohort)
     if not legacy_fanout:
-        counts = disciplinary_counts(tables, pop, report_date)
+        counts = disciplinary_counts(tables, pop, report_date, shared.get("cases_per_day"))
         return _finish(rows.join(counts, K, "left").join(employed, K, "left"))
     rows = materialize(rows)  # read three times below
     since = rows.groupBy(K, F.col("assgn_dt").alias("since")).agg(F.count(F.lit(1)).alias("m"))
-    counts = _count_cases(since, cases_per_day(tables, report_date), report_date, weight="m")
+    counts = _count_cases(since, cases_per_day(tables, report_date, shared.get("cases_per_day")), report_date,
+                          weight="m")
     per_person = rows.groupBy(K).agg(F.count(F.lit(1)).alias("_n"))
     squared = (rows.join(per_person, K, "inner")
                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n"))))

@@ -177,3 +177,13 @@ def test_jobs_refuse_to_replace_foreign_folders(spark, report, tmp_path):
     with pytest.raises(NotSparkOutput):
         X.write_by_facility(report, str(root), DEFAULT_REPORT_DATE, "parquet")
     assert (root / "June-2026" / "notes.txt").exists()
+
+
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_null_facility_gets_its_own_part(spark, report, tmp_path, fmt):
+    with_null = report.unionByName(report.limit(2).withColumn("body_loc_desc", F.lit(None).cast("string")))
+    root = str(tmp_path / "nulls")
+    written = {r.facility: r.rows_written for r in X.write_by_facility(with_null, root, DEFAULT_REPORT_DATE, fmt).collect()}
+    assert written[None] == 2 and sum(written.values()) == with_null.count()
+    back = X.read_facility_parts(spark, f"{root}/June-2026", fmt).select(*REPORT_COLUMNS)
+    same_bag(back, with_null)

@@ -62,11 +62,27 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def land_stays(stream: DataFrame, root: str) -> DataFrame:
+def distinct_rows(stream: DataFrame, cols: list[str], salts: int = 0) -> DataFrame:
+    """Streaming deduplication over ``cols``; with ``salts`` > 1, split hot groups of copies first.
+
+    The salted form deduplicates on (row, salt) before deduplicating on the row,
+    so the copies of one row arriving in a micro-batch are spread over ``salts``
+    tasks and the final deduplication sees at most ``salts`` of them. The result
+    never depends on the salt (the second step alone decides), but the first
+    step keeps a second state store about as large as the first, so use it for
+    feeds known to carry heavy repeats.
+    """
+    if salts <= 1:
+        return stream.dropDuplicates(cols)
+    salted = stream.withColumn("_salt", (F.rand(17) * salts).cast("int"))
+    return salted.dropDuplicates([*cols, "_salt"]).dropDuplicates(cols).drop("_salt")
+
+
+def land_stays(stream: DataFrame, root: str, salts: int = 0) -> DataFrame:
     """Land distinct stay rows from a stream into ``root/rows`` and return the landed table."""
     _use_rocksdb(stream.sparkSession)
     cols = SCHEMAS["ofndr_loc_hist"].fieldNames()
-    q = (stream.dropDuplicates(cols).writeStream.format("parquet").outputMode("append")
+    q = (distinct_rows(stream, cols, salts).writeStream.format("parquet").outputMode("append")
          .option("path", f"{root}/rows").option("checkpointLocation", f"{root}/checkpoint")
          .trigger(availableNow=True).start())
     _run(q)
@@ -150,14 +166,15 @@ def _complete_to_table(agg: DataFrame, path: str, checkpoint: str) -> None:
     _run(q)
 
 
-def count_active_stays(stream: DataFrame, root: str, report_date: dt.date, today: dt.date) -> DataFrame:
+def count_active_stays(stream: DataFrame, root: str, report_date: dt.date, today: dt.date, salts: int = 0
+                       ) -> DataFrame:
     """Running per-location counts of distinct stays active on D and of distinct people among them."""
     spark = stream.sparkSession
     _use_rocksdb(spark)
     cols = SCHEMAS["ofndr_loc_hist"].fieldNames()
     active = stream.where(is_active("assgn_dt", "end_dt", report_date, today))
-    stays = active.dropDuplicates(cols).groupBy("body_loc_cd").agg(F.count(F.lit(1)).alias("stays"))
-    people = active.dropDuplicates(["body_loc_cd", "ofndr_num"]).groupBy("body_loc_cd").agg(
+    stays = distinct_rows(active, cols, salts).groupBy("body_loc_cd").agg(F.count(F.lit(1)).alias("stays"))
+    people = distinct_rows(active, ["body_loc_cd", "ofndr_num"], salts).groupBy("body_loc_cd").agg(
         F.count(F.lit(1)).alias("people"))
     _complete_to_table(stays, f"{root}/stays", f"{root}/checkpoint/stays")
     _complete_to_table(people, f"{root}/people", f"{root}/checkpoint/people")

@@ -99,14 +99,17 @@ def _split_feed(spark, small, tmp_path, table, column, cut):
     return src, feed, target, late
 
 
-def test_stay_feed_restart_lands_each_distinct_row_once(spark, small, tmp_path):
+@pytest.mark.parametrize("salts", [0, 4])
+def test_stay_feed_restart_lands_each_distinct_row_once(spark, small, tmp_path, salts):
     cut = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
     src, feed, target, late = _split_feed(spark, small, tmp_path, "ofndr_loc_hist", "updt_ts", cut)
     root = str(tmp_path / "landed")
-    first = S.land_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root).count()
+    first = S.land_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root, salts).count()
     assert 0 < first < src.distinct().count()
-    late.repartition(2).write.mode("append").parquet(target)
-    landed = S.land_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root)
+    # many copies of one row arrive together
+    late.unionByName(src.limit(1).crossJoin(spark.range(200)).drop("id")).repartition(2).write.mode(
+        "append").parquet(target)
+    landed = S.land_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root, salts)
     assert same_bag(landed, src.distinct()) == src.distinct().count()
 
 
@@ -125,14 +128,15 @@ def test_case_upsert_keeps_latest_row_per_id(spark, small, tmp_path):
     same_bag(S.case_table(spark, root), src.distinct())
 
 
-def test_active_stay_counts_survive_restart(spark, small, tmp_path):
+@pytest.mark.parametrize("salts", [0, 4])
+def test_active_stay_counts_survive_restart(spark, small, tmp_path, salts):
     cut = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
     src, feed, target, late = _split_feed(spark, small, tmp_path, "ofndr_loc_hist", "updt_ts", cut)
     root = str(tmp_path / "counts")
     d, t = DEFAULT_REPORT_DATE, DEFAULT_TODAY
-    S.count_active_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root, d, t).count()
+    S.count_active_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root, d, t, salts).count()
     late.write.mode("append").parquet(target)
-    got = S.count_active_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root, d, t)
+    got = S.count_active_stays(S.read_table_stream(spark, feed, "ofndr_loc_hist", 1), root, d, t, salts)
     active = src.distinct().where((F.col("assgn_dt") <= F.lit(d)) & (F.col("end_dt").isNull() | (F.col("end_dt") > F.lit(d))))
     want = active.groupBy("body_loc_cd").agg(F.count(F.lit(1)).alias("stays"), F.count_distinct("ofndr_num").alias("people"))
     same_bag(got, want)

@@ -391,3 +391,26 @@ def status_mix_trend(tables: Tables, first_month: dt.date, last_month: dt.date,
     return joined.groupBy("report_date", F.col("body_loc_desc").alias("facility"),
                           L.legal_status_label("lgl_stat_cd").alias("lgl_stat_cd")).agg(
         F.count_distinct(K).alias("people"))
+
+
+def case_rate_by_facility(tables: Tables, today: dt.date) -> DataFrame:
+    """Disciplinary cases per 100 people held, per month and facility label.
+
+    people: distinct persons with a correctional stay at the facility overlapping
+    the month. cases: distinct case ids filed that month by a person during a
+    correctional stay at the facility in force on the filing date. Stays are
+    spread over the months they cover, so both counts run on (person, month) buckets.
+    """
+    end = close_open_intervals("end_dt", today)
+    stays = tables["ofndr_loc_hist"].join(R.facilities(tables), "body_loc_cd", "inner").where(end > F.col("assgn_dt"))
+    spread = stays.select(K, "body_loc_desc", "assgn_dt", "end_dt",
+                          F.explode(months_covered("assgn_dt", end)).alias("month_start"))
+    people = spread.groupBy("month_start", "body_loc_desc").agg(F.count_distinct(K).alias("people"))
+    cases = tables["dcpln_case"].select(K, "dcpln_case_id", "filing_dt", month_start("filing_dt").alias("month_start"))
+    matched = (spread.join(cases, [K, "month_start"], "inner")
+               .where(is_active_at("assgn_dt", "end_dt", "filing_dt", today))
+               .groupBy("month_start", "body_loc_desc").agg(F.count_distinct("dcpln_case_id").alias("cases")))
+    out = null_safe_join(people, matched, ["month_start", "body_loc_desc"], "left")
+    cases_n = F.coalesce(F.col("cases"), F.lit(0)).cast("long")
+    return out.select("month_start", F.col("body_loc_desc").alias("facility"), "people", cases_n.alias("cases"),
+                      (cases_n * 100.0 / F.col("people")).alias("cases_per_100"))

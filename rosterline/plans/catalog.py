@@ -301,6 +301,10 @@ def approx_people_by_facility_month(spark: SparkSession, location: str, today: D
     return A.approx_people_by_facility_month(_t(spark, location, "ofndr_loc_hist", "body_loc_cd"), as_date(today))
 
 
+def case_rate_by_facility(spark: SparkSession, location: str, today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    return A.case_rate_by_facility(_t(spark, location, "ofndr_loc_hist", "body_loc_cd", "dcpln_case"), as_date(today))
+
+
 def custody_episodes(spark: SparkSession, location: str) -> DataFrame:
     return A.custody_episodes(_t(spark, location, "ofndr_loc_hist"))
 

@@ -414,3 +414,15 @@ def case_rate_by_facility(tables: Tables, today: dt.date) -> DataFrame:
     cases_n = F.coalesce(F.col("cases"), F.lit(0)).cast("long")
     return out.select("month_start", F.col("body_loc_desc").alias("facility"), "people", cases_n.alias("cases"),
                       (cases_n * 100.0 / F.col("people")).alias("cases_per_100"))
+
+
+def segregation_days(tables: Tables, report_date: dt.date, today: dt.date) -> DataFrame:
+    """Per roster person and segregation period in force on D: days since the period began, and days since
+    its latest type change on or before D (NULL when every type change is dated after D)."""
+    cohort = cohort_of(R.population_as_of(tables, report_date, today))
+    seg = restrict_to_cohort(active_as_of(tables["ad_seg_typ"], "begin_dt", "end_dt", report_date, today), cohort)
+    d = F.lit(report_date)
+    per_period = seg.groupBy(K, "ad_seg_id", "begin_dt").agg(
+        F.max(F.when(F.col("typ_begin_dt") <= d, F.col("typ_begin_dt"))).alias("type_since"))
+    return per_period.select(K, "ad_seg_id", "begin_dt", F.datediff(d, "begin_dt").alias("days_in_period"),
+                             F.datediff(d, "type_since").alias("days_in_type"))

@@ -301,6 +301,12 @@ def approx_people_by_facility_month(spark: SparkSession, location: str, today: D
     return A.approx_people_by_facility_month(_t(spark, location, "ofndr_loc_hist", "body_loc_cd"), as_date(today))
 
 
+def segregation_days(spark: SparkSession, location: str, report_date: DateLike = DEFAULT_REPORT_DATE,
+                     today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    d, t = _dates(report_date, today)
+    return A.segregation_days(_roster(spark, location, "ad_seg_typ"), d, t)
+
+
 def case_rate_by_facility(spark: SparkSession, location: str, today: DateLike = DEFAULT_TODAY) -> DataFrame:
     return A.case_rate_by_facility(_t(spark, location, "ofndr_loc_hist", "body_loc_cd", "dcpln_case"), as_date(today))
 

@@ -204,3 +204,19 @@ def test_plans_stay_in_the_jvm_and_partitioned(spark, small, name):
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
     assert not re.search(r"Window \[.*\], \[\], \[", plan), "window without a partition key"
+
+
+def test_trend_months_equal_single_date_headcounts(spark, small):
+    trend = C.population_trend(spark, small, "2026-03-01", "2026-04-01")
+    for day in (dt.date(2026, 3, 31), dt.date(2026, 4, 30)):
+        month = {(r.facility, r.people) for r in trend.where(F.col("report_date") == F.lit(day)).collect()}
+        single = {(r.facility, r.people) for r in C.facility_headcount(spark, small, report_date=day).collect()}
+        assert month == single
+
+
+def test_status_mix_month_equals_roster_groups(spark, small):
+    mix = C.status_mix_trend(spark, small, "2026-06-01", "2026-06-01")
+    pop = C.population_as_of(spark, small, report_date=dt.date(2026, 6, 30))
+    want = {(r.body_loc_desc, r.lgl_stat_cd, r["count(DISTINCT ofndr_num)"])
+            for r in pop.groupBy("body_loc_desc", "lgl_stat_cd").agg(F.count_distinct("ofndr_num")).collect()}
+    assert {(r.facility, r.lgl_stat_cd, r.people) for r in mix.collect()} == want

@@ -220,3 +220,22 @@ def test_status_mix_month_equals_roster_groups(spark, small):
     want = {(r.body_loc_desc, r.lgl_stat_cd, r["count(DISTINCT ofndr_num)"])
             for r in pop.groupBy("body_loc_desc", "lgl_stat_cd").agg(F.count_distinct("ofndr_num")).collect()}
     assert {(r.facility, r.lgl_stat_cd, r.people) for r in mix.collect()} == want
+
+
+def test_headcount_rows_add_up_to_the_roster(spark, small):
+    total = C.facility_headcount(spark, small).agg(F.sum("row_count")).first()[0]
+    assert total == C.population_as_of(spark, small).count()
+
+
+def test_days_in_custody_cover_days_at_facility(spark, small):
+    los = C.length_of_stay(spark, small)
+    assert los.where(~((F.col("days_in_custody") >= F.col("days_at_facility")) &
+                       (F.col("days_at_facility") >= 0))).count() == 0
+    assert los.count() == C.population_as_of(spark, small).select("ofndr_num").distinct().count()
+
+
+def test_roster_known_after_every_load_equals_the_roster(spark, small):
+    late = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
+    a = C.population_as_known_at(spark, small, known_at=late)
+    b = C.population_as_of(spark, small)
+    assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)

@@ -239,3 +239,14 @@ def test_roster_known_after_every_load_equals_the_roster(spark, small):
     a = C.population_as_known_at(spark, small, known_at=late)
     b = C.population_as_of(spark, small)
     assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr)
+
+
+@pytest.mark.parametrize("dataset", ["small", "odd"])
+def test_legacy_and_plain_reports_agree_for_single_row_people(spark, request, dataset):
+    location = request.getfixturevalue(dataset)
+    plain = C.roster_report(spark, location)
+    legacy = C.roster_report_legacy_fanout(spark, location)
+    single = plain.groupBy("ofndr_num").count().where("count = 1").select("ofndr_num")
+    a = plain.join(single, "ofndr_num", "left_semi").collect()
+    b = legacy.join(single, "ofndr_num", "left_semi").collect()
+    assert a and sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)

@@ -8,8 +8,9 @@ any DataFrame with those columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rosterline.llm import exact_dedup, mixing, quality_rules, sharding
+from rosterline.llm import exact_dedup, mixing, quality_rules, sharding, simhash, substring_dedup
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -34,3 +35,14 @@ def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, location: str) -> DataFrame:
     """Counts, base test and verdict of the quality rules for every document."""
     return quality_rules.judge(_table(spark, location, "documents"))
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document: three-word shingles, at most three bits apart."""
+    return simhash.near_duplicates(_table(spark, location, "documents"), shingle=3, bits=3)
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Words left of every document once passages of 13 words or more from earlier documents are cut, as a digest."""
+    cut = substring_dedup.remove_repeats(_table(spark, location, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,10 +7,21 @@ any DataFrame with those columns.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterline.llm import exact_dedup, mixing, quality_rules, sharding, simhash, substring_dedup
+from rosterline.llm import (
+    exact_dedup,
+    html_text,
+    mixing,
+    pieces,
+    quality_rules,
+    sharding,
+    simhash,
+    substring_dedup,
+)
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -46,3 +57,23 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     """Words left of every document once passages of 13 words or more from earlier documents are cut, as a digest."""
     cut = substring_dedup.remove_repeats(_table(spark, location, "documents"), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_segmentation(spark: SparkSession, location: str, model_file: str | None = None) -> DataFrame:
+    """Best SentencePiece segmentation of every document, the scores of the four best, and a decoding check.
+
+    Returns doc_id, n_pieces, pieces, scores (best first) and ``exact``: whether
+    decoding gives the text back. ``model_file`` defaults to piece_bpe_32k.model
+    in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    vocab = pieces.load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode(_table(spark, location, "documents"), vocab, n=4).select(
+        "doc_id", "text", F.col("segmentations")[0]["pieces"].alias("pieces"), F.col("segmentations.score").alias("scores"))
+    return pieces.decode(encoded, vocab).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "scores",
+        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
+
+
+def page_text(spark: SparkSession, location: str) -> DataFrame:
+    """Main text of every web page and its length in characters."""
+    return html_text.extract(_table(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("long"))

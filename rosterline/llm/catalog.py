@@ -21,7 +21,9 @@ from rosterline.llm import (
     sharding,
     simhash,
     substring_dedup,
+    warc,
 )
+from rosterline.llm.storage import new_folder
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -77,3 +79,20 @@ def piece_segmentation(spark: SparkSession, location: str, model_file: str | Non
 def page_text(spark: SparkSession, location: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     return html_text.extract(_table(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archives(spark: SparkSession, location: str) -> DataFrame:
+    """Archive every web page in a new folder of WARC files and list what the archives hold, read back and verified.
+
+    Returns page_id, payload_bytes, payload_digest, record_type, refers_to,
+    target_uri and verified.
+    """
+    folder = new_folder(spark, "page-archives")
+    warc.write_archives(_table(spark, location, "pages"), folder)
+
+    def page(urn: str):
+        return F.regexp_extract(urn, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+
+    return warc.read_archives(spark, folder).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "target_uri", "verified")

@@ -14,11 +14,12 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from array import array
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,23 +27,25 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Stands for a text's own "▁", which is spelled in bytes so that decoding can tell it from a space. No UTF-8 text has it.
 OWN_MARK = "\udfff"
-UNIT = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
-# Distinct words that a worker remembers.
-REMEMBERED = 1 << 18
+LETTER = r"[^\W\d_]"
+# A line break, or spaces with the letters or the other characters that follow.
+UNIT = re.compile(f"\n|{SPACE}*{LETTER}+|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])+|{SPACE}+")
+# Distinct words that a worker remembers, about 300 bytes each.
+REMEMBERED = 600_000
 
 
 @dataclass(frozen=True, eq=False)
 class Vocabulary:
-    """Pieces with their ids and log-probabilities, and the 256 ids that stand for single bytes."""
+    """Pieces as (log-probability, ids), with None for what only begins a piece; and the ids that stand for bytes."""
 
-    pieces: dict[str, tuple[int, float]]
+    pieces: dict[str, tuple[float, tuple[int, ...]] | None]
     byte_ids: tuple[int, ...]
-    longest: int = field(default=0)
+    name: str
 
-    @property
-    def unknown(self) -> float:
-        """Score of a character spelled in bytes, per byte: below every piece."""
-        return -2 * math.log(len(self.pieces) + 256)
+    def spelled(self, character: str) -> tuple[float, tuple[int, ...]]:
+        """A character outside the vocabulary in single bytes, each scored below every piece."""
+        raw = character.replace(OWN_MARK, SPACE).encode()
+        return -2 * math.log(len(self.pieces)) * len(raw), tuple(self.byte_ids[b] for b in raw)
 
 
 @lru_cache(maxsize=4)
@@ -64,26 +67,38 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             pieces[name] = (i, sp.get_score(i))
     if len(byte_ids) < 256:
         raise ValueError(f"{model_file} has no byte fallback, so texts could not be decoded exactly")
-    if any("\n" in p or SPACE in p.lstrip(SPACE) for p in pieces):
-        raise ValueError(f"{model_file} has pieces that go over a word's start or a line break")
+    # The few pieces that go over a word's end are left out, so that words can be searched on their own.
+    pieces = {p: x for p, x in pieces.items() if len(UNIT.findall(p)) == 1}
     scores = [s for _, s in pieces.values()]
     if all(s == int(s) for s in scores):
         pieces = {p: (i, -math.log(10 - s)) for p, (i, s) in pieces.items()}
-    return Vocabulary(pieces, tuple(byte_ids[b] for b in range(256)), max(map(len, pieces)))
+    known: dict[str, tuple[float, tuple[int, ...]] | None] = {p[:k]: None for p in pieces for k in range(1, len(p))}
+    known.update({p: (s, (i,)) for p, (i, s) in pieces.items()})
+    return Vocabulary(known, tuple(byte_ids[b] for b in range(256)), model_file)
+
+
+_NOTHING = object()
 
 
 def n_best(unit: str, vocab: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
     """The ``n`` best segmentations of a word as (score, ids), best first; ties in a fixed order."""
-    pieces, longest, end = vocab.pieces, vocab.longest, len(unit)
-    reach: list[float] = [0.0]
-    into: list[list[tuple[int, float, tuple[int, ...]]]] = [[]]
-    for e in range(1, end + 1):
-        edges = [(s, found[1], (found[0],)) for s in range(max(0, e - longest), e) if (found := pieces.get(unit[s:e]))]
-        if not edges or edges[-1][0] != e - 1:
-            raw = tuple(vocab.byte_ids[b] for b in unit[e - 1].replace(OWN_MARK, SPACE).encode())
-            edges.append((e - 1, vocab.unknown * len(raw), raw))
-        into.append(edges)
-        reach.append(max(reach[s] + score for s, score, _ in edges))
+    find, end = vocab.pieces.get, len(unit)
+    reach = [0.0] + [-math.inf] * end
+    into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(end + 1)]
+    for s in range(end):
+        so_far, single = reach[s], False
+        for e in range(s + 1, end + 1):
+            piece = find(unit[s:e], _NOTHING)
+            if piece is _NOTHING:
+                break
+            if piece:
+                into[e].append((s, *piece))
+                reach[e] = max(reach[e], so_far + piece[0])
+                single = single or e == s + 1
+        if not single:
+            score, ids = vocab.spelled(unit[s])
+            into[s + 1].append((s, score, ids))
+            reach[s + 1] = max(reach[s + 1], so_far + score)
     # From the end: (-(score so far + exact best score of the rest), order, position, score so far, ids as linked pairs).
     queue, order, out = [(-reach[end], 0, end, 0.0, None)], 1, []
     while queue and len(out) < n:
@@ -101,41 +116,75 @@ def n_best(unit: str, vocab: Vocabulary, n: int) -> list[tuple[float, tuple[int,
     return out
 
 
-_remembered = lru_cache(maxsize=REMEMBERED)(n_best)
+class _Words(dict):
+    """What a worker knows of words: (ids as int32 bytes, best score, loss of the second-best segmentation)."""
+
+    def __init__(self, vocab: Vocabulary):
+        super().__init__()
+        self.vocab = vocab
+
+    def __missing__(self, unit: str) -> tuple[bytes, float, float]:
+        best, *second = n_best(unit, self.vocab, 2)
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[unit] = known = (_packed(best[1]), best[0], best[0] - second[0][0] if second else math.inf)
+        return known
+
+
+_words: dict[str, _Words] = {}
+
 
+def remembered_words(vocab: Vocabulary) -> _Words:
+    """The words that this process knows, kept from task to task for one vocabulary at a time."""
+    if vocab.name not in _words:
+        _words.clear()
+        _words[vocab.name] = _Words(vocab)
+    return _words[vocab.name]
 
-def encode_text(text: str, vocab: Vocabulary, n: int, spelled: int) -> list[tuple[float, list[int] | None]]:
-    """The ``n`` best segmentations of a whole text as (score, ids), best first; ids for the first ``spelled`` only.
+
+def _packed(ids: Iterable[int]) -> bytes:
+    return array("i", ids).tobytes()
+
+
+def encode_text(text: str, words: _Words, n: int, spelled: int) -> list[tuple[float, bytes | None]]:
+    """The ``n`` best segmentations of a whole text as (score, int32 ids), best first; ids for the first ``spelled``.
 
     A segmentation among the n best changes only words whose second-best
     segmentation is among the n - 1 that cost least, so only those are combined.
     """
     if not text:
-        return [(0.0, [])]
+        return [(0.0, b"")]
     units = UNIT.findall(SPACE + text.replace(SPACE, OWN_MARK).replace(" ", SPACE))
-    found = [_remembered(u, vocab, n) for u in units]
-    total = math.fsum([f[0][0] for f in found])
-    open_words = heapq.nsmallest(n - 1, [(f[0][0] - f[1][0], i) for i, f in enumerate(found) if len(f) > 1])
-    mixes: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-    for _, i in open_words:
-        mixes = heapq.nsmallest(n, [(loss + found[i][0][0] - score, (*picks, (i, k)) if k else picks)
-                                    for loss, picks in mixes for k, (score, _) in enumerate(found[i])])
-    out: list[tuple[float, list[int] | None]] = []
+    ids, scores, losses = zip(*map(words.__getitem__, units), strict=True)
+    total = math.fsum(scores)
+    mixes: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]
+    for i in heapq.nsmallest(n - 1, range(len(units)), key=losses.__getitem__):
+        ways = n_best(units[i], words.vocab, n)
+        mixes = heapq.nsmallest(n, [(loss + ways[0][0] - score, (*picks, (i, _packed(way))) if k else picks)
+                                    for loss, picks in mixes for k, (score, way) in enumerate(ways)])
+    out: list[tuple[float, bytes | None]] = []
     for loss, picks in mixes:
-        ids = None
         if len(out) < spelled:
-            chosen = [f[0][1] for f in found]
-            for i, k in picks:
-                chosen[i] = found[i][k][1]
-            ids = list(chain.from_iterable(chosen))
-        out.append((total - loss, ids))
+            chosen = list(ids)
+            for i, way in picks:
+                chosen[i] = way
+            out.append((total - loss, b"".join(chosen)))
+        else:
+            out.append((total - loss, None))
     return out
 
 
-def piece_bytes(vocab: Vocabulary) -> dict[int, bytes]:
-    """What every id writes."""
-    return {i: p.replace(SPACE, " ").encode() for p, (i, _) in vocab.pieces.items()} | \
-        {i: bytes([b]) for b, i in enumerate(vocab.byte_ids)}
+def piece_bytes(vocab: Vocabulary) -> list[bytes]:
+    """What every id writes; nothing for control ids."""
+    written = {p[1][0]: name.replace(SPACE, " ").encode() for name, p in vocab.pieces.items() if p}
+    written |= {i: bytes([b]) for b, i in enumerate(vocab.byte_ids)}
+    return [written.get(i, b"") for i in range(max(written) + 1)]
+
+
+def _lists(values: pa.Array, lengths: list[int | None]) -> pa.ListArray:
+    """Cut ``values`` into lists of these lengths; None makes a NULL."""
+    ends = np.cumsum([0, *(n or 0 for n in lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([n is None for n in lengths], pa.bool_()))
 
 
 def encode(docs: DataFrame, vocab: Vocabulary, n: int = 4, spelled: int = 1) -> DataFrame:
@@ -145,15 +194,19 @@ def encode(docs: DataFrame, vocab: Vocabulary, n: int = 4, spelled: int = 1) ->
     the first ``spelled``. NULL and empty texts have one segmentation without
     pieces. Rows are independent, so repeated rows give repeated results.
     """
-    kind = pa.list_(pa.struct([("score", pa.float64()), ("pieces", pa.list_(pa.int32()))]))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = remembered_words(vocab)
         for b in batches:
             for at in range(0, b.num_rows, 500):
                 part = b.slice(at, 500)
-                found = [[{"score": score, "pieces": ids} for score, ids in encode_text(t or "", vocab, n, spelled)]
-                         for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found, kind)], names=["doc_id", "text", "s"])
+                found = [encode_text(t or "", words, n, spelled) for t in part.column("text").to_pylist()]
+                ways = [way for f in found for way in f]
+                ids = pa.array(np.frombuffer(b"".join(i or b"" for _, i in ways), np.int32))
+                each = pa.StructArray.from_arrays(
+                    [pa.array([score for score, _ in ways]), _lists(ids, [None if i is None else len(i) // 4 for _, i in ways])],
+                    names=["score", "pieces"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _lists(each, [len(f) for f in found])],
+                                                 names=["doc_id", "text", "s"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, text string, s array<struct<score: double, pieces: array<int>>>").withColumnRenamed(
@@ -171,8 +224,10 @@ def decode(encoded: DataFrame, vocab: Vocabulary, column: str = "pieces") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            texts = [None if ids is None else b"".join(map(written.__getitem__, ids))[1:].decode("utf-8", "replace")
-                     for ids in b.column(column).to_pylist()]
+            lists = b.column(column)
+            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
+            texts = [b"".join(map(written.__getitem__, ids[s:e].tolist()))[1:].decode("utf-8", "replace") if known else None
+                     for s, e, known in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=[*b.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, f"{schema},decoded:string")

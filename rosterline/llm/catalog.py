@@ -7,8 +7,6 @@ any DataFrame with those columns.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from rosterline.llm import (
     substring_dedup,
     warc,
 )
+from rosterline.llm import personal_data as personal_data_finder
 from rosterline.llm.storage import new_folder
 
 
@@ -62,18 +61,8 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def piece_segmentation(spark: SparkSession, location: str, model_file: str | None = None) -> DataFrame:
-    """Best SentencePiece segmentation of every document, the scores of the four best, and a decoding check.
-
-    Returns doc_id, n_pieces, pieces, scores (best first) and ``exact``: whether
-    decoding gives the text back. ``model_file`` defaults to piece_bpe_32k.model
-    in the folder that the environment variable TOKENIZER_DIR names.
-    """
-    vocab = pieces.load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = pieces.encode(_table(spark, location, "documents"), vocab, n=4).select(
-        "doc_id", "text", F.col("segmentations")[0]["pieces"].alias("pieces"), F.col("segmentations.score").alias("scores"))
-    return pieces.decode(encoded, vocab).select(
-        "doc_id", F.size("pieces").alias("n_pieces"), "pieces", "scores",
-        (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
+    """Best SentencePiece segmentation of every document, the scores of the four best, and a decoding check."""
+    return pieces.segment(_table(spark, location, "documents"), model_file)
 
 
 def page_text(spark: SparkSession, location: str) -> DataFrame:
@@ -96,3 +85,20 @@ def page_archives(spark: SparkSession, location: str) -> DataFrame:
     return warc.read_archives(spark, folder).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), "target_uri", "verified")
+
+
+def personal_data(spark: SparkSession, location: str) -> DataFrame:
+    """Personal data of every document: counts by kind, a digest of the identifiers' places, and all spans.
+
+    A span reads kind:start:end; spans are joined by commas, by kind and place.
+    """
+    kinds = personal_data_finder.KINDS
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = personal_data_finder.find_personal_data(_table(spark, location, "documents"))
+    names = F.col("spans.kind")
+    counts = [(F.size(names) - F.size(F.array_remove(names, k))).cast("long").alias(f"n_{k}") for k in kinds]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias(
+        "base_sha256"), listed("spans").alias("spans"))

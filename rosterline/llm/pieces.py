@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
@@ -231,3 +232,18 @@ def decode(encoded: DataFrame, vocab: Vocabulary, column: str = "pieces") -> Dat
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=[*b.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, f"{schema},decoded:string")
+
+
+def segment(docs: DataFrame, model_file: str | None = None) -> DataFrame:
+    """Encode every text and decode it again: doc_id, n_pieces, pieces (best segmentation), scores, exact.
+
+    ``scores`` are those of the four best segmentations, best first; ``exact``
+    says whether decoding gives the text back. ``model_file`` defaults to
+    piece_bpe_32k.model in the folder that the environment variable
+    TOKENIZER_DIR names. It is read on the driver only.
+    """
+    vocab = load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode(docs, vocab, n=4).select(
+        "doc_id", "text", F.col("segmentations")[0]["pieces"].alias("pieces"), F.col("segmentations.score").alias("scores"))
+    return decode(encoded, vocab).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "scores",
+                                         (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))

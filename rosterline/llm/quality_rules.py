@@ -97,6 +97,27 @@ def _passes(rule: Rule, ratios: dict[str, Column], n_words: Column) -> Column:
     return (n_words < rule.from_words) | reduce(and_, bounds, F.lit(True))
 
 
+def verdict(text: Column, rules: Sequence[Rule] = RULES) -> Column:
+    """The rule table as one expression over a text: its counts, ``base_failed`` and ``kept`` as a struct."""
+
+    def decide(m: Column) -> Column:
+        n, lines = m["w"]["n_words"], F.greatest(m["l"]["n_lines"], F.lit(1))
+        some = F.greatest(n, F.lit(1))
+        ratios = {
+            "mean_word_length": m["w"]["word_chars"] / some,
+            "symbols_per_word": m["n_symbols"] / some,
+            "stop_word_share": m["w"]["n_stop_words"] / some,
+            "repeated_line_share": m["l"]["n_dup_lines"] / lines,
+        }
+        failed = (n < 10) | (100 * m["w"]["n_repeat_words"] > 20 * n)
+        return F.struct(
+            n.alias("n_words"), m["w"]["word_chars"], m["n_symbols"], m["l"]["n_dup_lines"], m["w"]["n_repeat_words"],
+            failed.alias("base_failed"),
+            (~failed & reduce(and_, (_passes(r, ratios, n) for r in rules), F.lit(True))).alias("kept"))
+
+    return let(_measures(whole(text)), decide)
+
+
 def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """One row per input row: its counts, whether it fails the base test, and whether it is kept.
 
@@ -105,17 +126,4 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     empty text, which fails. Repeated rows are judged alike; columns other than
     ``doc_id`` and ``text`` are ignored.
     """
-    m = docs.select("doc_id", _measures(whole(F.col("text"))).alias("m"))
-    n, lines = F.col("m.w.n_words"), F.greatest(F.col("m.l.n_lines"), F.lit(1))
-    some = F.greatest(n, F.lit(1))
-    ratios = {
-        "mean_word_length": F.col("m.w.word_chars") / some,
-        "symbols_per_word": F.col("m.n_symbols") / some,
-        "stop_word_share": F.col("m.w.n_stop_words") / some,
-        "repeated_line_share": F.col("m.l.n_dup_lines") / lines,
-    }
-    failed = (n < 10) | (100 * F.col("m.w.n_repeat_words") > 20 * n)
-    return m.select(
-        "doc_id", n.alias("n_words"), F.col("m.w.word_chars"), F.col("m.n_symbols"), F.col("m.l.n_dup_lines"),
-        F.col("m.w.n_repeat_words"), failed.alias("base_failed"),
-        (~failed & reduce(and_, (_passes(r, ratios, n) for r in rules), F.lit(True))).alias("kept"))
+    return docs.select("doc_id", verdict(F.col("text"), rules).alias("v")).select("doc_id", "v.*")

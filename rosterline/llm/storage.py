@@ -25,6 +25,16 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(spark, name)
     schema = df.schema
     df.write.option("compression", "zstd").parquet(path)
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    release_shuffles(spark)
     return spark.read.schema(schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished jobs now, not when the driver's heap happens to fill up.
+
+    It drops them when the driver has collected the plans that made them, which
+    takes two collections: the first only ends the plans' last users.
+    """
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()

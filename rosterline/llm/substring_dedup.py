@@ -141,8 +141,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     packs = keep(texts.where("shared IS NOT NULL").mapInArrow(_pack(window), "doc_id long, start int, m long, pack binary")
                  .withColumn("digest", F.xxhash64("pack")), "packed-windows")
-    firsts = (packs.groupBy("m", "digest", "pack").agg(F.min("doc_id").alias("doc_id"))
-              .repartition("m").sortWithinPartitions("m", "doc_id")
+    distinct = keep(packs.groupBy("m", "pack").agg(F.min("doc_id").alias("doc_id")), "distinct-windows")
+    firsts = (distinct.withColumn("digest", F.xxhash64("pack")).repartition("m").sortWithinPartitions("m", "doc_id")
               .mapInArrow(_first_holders(window), "m long, digest long, firsts array<long>"))
     earlier = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)),
                        lambda p: p.isNotNull())

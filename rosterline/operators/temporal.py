@@ -31,8 +31,9 @@ def close_open_intervals(end: Column | str, today: dt.date) -> Column:
 def is_active(start: Column | str, end: Column | str, report_date: dt.date, today: dt.date) -> Column:
     """True for rows in force on ``report_date``: start inclusive, end exclusive, open rows end at ``today``."""
     s, e, d = _c(start), _c(end), F.lit(report_date)
-    still_open = e.isNull() if today > report_date else F.lit(False)
-    return (s <= d) & ((e > d) | still_open)
+    # Never NULL for a known start, so that the condition can also be compared or counted.
+    ends_later = ((e > d) | e.isNull()) if today > report_date else (e.isNotNull() & (e > d))
+    return (s <= d) & ends_later
 
 
 def active_as_of(df: DataFrame, start: str, end: str, report_date: dt.date, today: dt.date) -> DataFrame:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from rosterline.functions import labels as L
 from rosterline.functions.dates import age_in_years, month_ends, month_start
 from rosterline.operators.intervals import merge_episodes, previous_value
-from rosterline.operators.sketches import DEFAULT_K, approx_distinct
 from rosterline.operators.relational import (
     cohort_of, count_per_key, lookup_join, null_safe_join, preferred_record, restrict_to_cohort, small_dimension,
 )
@@ -293,7 +292,7 @@ def writeups_trend(tables: Tables, today: dt.date) -> DataFrame:
     Stays are spread over the months they cover and cases collapsed onto
     (person, filing date); the range test then runs inside (person, month) buckets.
     """
-    cases = tables["dcpln_case"].distinct().groupBy(K, "filing_dt").agg(F.count(F.lit(1)).alias("n"))
+    cases = tables["dcpln_case"].select("dcpln_case_id", K, "filing_dt").distinct().groupBy(K, "filing_dt").agg(F.count(F.lit(1)).alias("n"))
     cases = cases.withColumn("month_start", month_start("filing_dt"))
     stays = tables["ofndr_loc_hist"].distinct().groupBy(K, "body_loc_cd", "assgn_dt", "end_dt").agg(
         F.count(F.lit(1)).alias("m"))
@@ -309,17 +308,21 @@ def correctional_stays(tables: Tables) -> DataFrame:
     return tables["ofndr_loc_hist"].join(codes, "body_loc_cd", "inner")
 
 
-def approx_people_by_facility_month(tables: Tables, today: dt.date, k: int = DEFAULT_K) -> DataFrame:
+def approx_people_by_facility_month(tables: Tables, today: dt.date, slices: int = 8) -> DataFrame:
     """Approximate distinct people per correctional location code and month overlapped by their stays.
 
-    Uses the bottom-k sketch: exact for groups under k people, about 1.6% relative
-    error above, and each map task ships at most k hashes per group.
+    Theta sketches of 2^14 entries count up to that many people exactly and more
+    of them with a standard error under 1%. People are dealt to ``slices``
+    sketches per group by a hash; no one is in two, so the estimates add up and
+    their errors even out.
     """
     stays = correctional_stays(tables)
     end = close_open_intervals("end_dt", today)
     stays = stays.where(end > F.col("assgn_dt"))
     spread = stays.select(K, "body_loc_cd", F.explode(months_covered("assgn_dt", end)).alias("month_start"))
-    return approx_distinct(spread, ["month_start", "body_loc_cd"], K, "people", k)
+    sketches = spread.groupBy("month_start", "body_loc_cd", F.pmod(F.xxhash64(K), F.lit(slices)).alias("slice")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(K, 14)).alias("people"))
+    return sketches.groupBy("month_start", "body_loc_cd").agg(F.sum("people").cast("double").alias("people"))
 
 
 def population_trend(tables: Tables, first_month: dt.date, last_month: dt.date, today: dt.date) -> DataFrame:
@@ -387,7 +390,7 @@ def status_mix_trend(tables: Tables, first_month: dt.date, last_month: dt.date,
     status = tables["ofndr_lgl_stat"].where(in_range("stat_beg_dt", "stat_end_dt")).select(
         K, "lgl_stat_cd", F.explode(month_ends_covered(
             "stat_beg_dt", close_open_intervals("stat_end_dt", today), lo, hi)).alias("report_date"))
-    joined = known.join(status, [K, "report_date"], "left")
+    joined = known.join(status, [K, "report_date"], "left").where(F.lit(bool(ends)))
     return joined.groupBy("report_date", F.col("body_loc_desc").alias("facility"),
                           L.legal_status_label("lgl_stat_cd").alias("lgl_stat_cd")).agg(
         F.count_distinct(K).alias("people"))

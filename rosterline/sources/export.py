@@ -21,7 +21,11 @@ from rosterline.sources.fs import assert_replaceable
 
 PART_COLUMN = "facility"
 # CSV parts write NULL as \N so that an empty text value reads back as empty, not NULL.
-CSV_OPTIONS = {"header": "true", "nullValue": "\\N"}
+# White space at the edges and line breaks inside values are kept.
+CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+# Folder value of the empty facility label, which Spark would otherwise write into the NULL part.
+EMPTY_PART = "(empty)"
 FACILITY_COLUMN = "body_loc_desc"
 
 # English month names, January first, as used in export folder and file names.
@@ -61,23 +65,25 @@ def write_by_facility(report: DataFrame, root: str, report_date: dt.date, fmt: s
     """Write the report under ``root/<Month-Year>/facility=<value>/`` and return what was written.
 
     The period folder is replaced as a whole and other periods are left alone.
-    A NULL facility goes to Spark's default NULL partition. The returned frame
-    (facility, folder, rows_written) is counted from the written files.
+    A NULL facility goes to Spark's default NULL partition, an empty one to
+    ``EMPTY_PART``. The returned frame (facility, folder, rows_written) is counted
+    from the written files by the report's own facility column.
     """
     if fmt not in ("csv", "parquet"):
         raise ValueError(f"unsupported export format {fmt!r}")
     folder = period_folder(report_date)
     path = f"{root.rstrip('/')}/{folder}"
     assert_replaceable(report.sparkSession, path)
-    parts = report.withColumn(PART_COLUMN, F.col(FACILITY_COLUMN)).hint("rebalance", PART_COLUMN)
-    writer = parts.write.mode("overwrite").partitionBy(PART_COLUMN)
+    parts = report.withColumn(PART_COLUMN, F.when(F.col(FACILITY_COLUMN) == "", EMPTY_PART).otherwise(
+        F.col(FACILITY_COLUMN))).hint("rebalance", PART_COLUMN)
+    writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PART_COLUMN)
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
     written = read_facility_parts(report.sparkSession, path, fmt, report.schema)
-    return written.groupBy(PART_COLUMN).agg(F.count(F.lit(1)).alias("rows_written")).select(
-        PART_COLUMN, F.lit(folder).alias("folder"), "rows_written")
+    return written.groupBy(F.col(FACILITY_COLUMN).alias("facility")).agg(F.count(F.lit(1)).alias("rows_written")).select(
+        "facility", F.lit(folder).alias("folder"), "rows_written")
 
 
 def write_manifest(manifest: DataFrame, root: str, report_date: dt.date) -> str:

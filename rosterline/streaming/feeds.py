@@ -13,22 +13,25 @@ session names another provider, so state larger than memory spills to disk.
   duplicate. ``compact_cases`` folds the changes into a base snapshot that later
   reads start from.
 * ``count_active_stays``: running counts of distinct active stays and distinct
-  people per location code, each a streaming aggregation after a streaming
-  deduplication, emitted in complete mode (one row per location code).
+  people per location code, from one streaming aggregation per (location,
+  person) after a streaming deduplication.
+
+Before any row has arrived, every feed returns an empty table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from rosterline.operators.relational import null_safe_join
 from rosterline.operators.temporal import is_active
 from rosterline.schemas import SCHEMAS
-from rosterline.sources.fs import assert_replaceable, hadoop_path
+from rosterline.sources.fs import assert_replaceable, hadoop_path, path_exists
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -118,6 +121,11 @@ def _committed_bases(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, or an empty one while no batch has been written."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def case_table(spark: SparkSession, root: str) -> DataFrame:
     """The case table: per case id, the row with the latest ``updt_ts`` (later batch on ties).
 
@@ -125,7 +133,7 @@ def case_table(spark: SparkSession, root: str) -> DataFrame:
     partitions written after it.
     """
     bases = _committed_bases(spark, root)
-    changes = spark.read.parquet(f"{root}/changes")
+    changes = _read_or_empty(spark, f"{root}/changes", T.StructType([*SCHEMAS["dcpln_case"], T.StructField("batch_id", T.LongType())]))
     if bases:
         upto = bases[-1]
         base = spark.read.parquet(f"{root}/base/upto={upto}").withColumn("batch_id", F.lit(upto))
@@ -159,9 +167,9 @@ def _replace(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def _complete_to_table(agg: DataFrame, path: str, checkpoint: str) -> None:
+def _complete_to_table(agg: DataFrame, finish: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
     q = (agg.writeStream.outputMode("complete")
-         .foreachBatch(lambda df, i: _replace(df, path))
+         .foreachBatch(lambda df, i: _replace(finish(df), path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
 
@@ -173,11 +181,12 @@ def count_active_stays(stream: DataFrame, root: str, report_date: dt.date, today
     _use_rocksdb(spark)
     cols = SCHEMAS["ofndr_loc_hist"].fieldNames()
     active = stream.where(is_active("assgn_dt", "end_dt", report_date, today))
-    stays = distinct_rows(active, cols, salts).groupBy("body_loc_cd").agg(F.count(F.lit(1)).alias("stays"))
-    people = distinct_rows(active, ["body_loc_cd", "ofndr_num"], salts).groupBy("body_loc_cd").agg(
-        F.count(F.lit(1)).alias("people"))
-    _complete_to_table(stays, f"{root}/stays", f"{root}/checkpoint/stays")
-    _complete_to_table(people, f"{root}/people", f"{root}/checkpoint/people")
-    s = spark.read.parquet(f"{root}/stays")
-    p = spark.read.parquet(f"{root}/people")
-    return null_safe_join(s, p, ["body_loc_cd"], "inner").select("body_loc_cd", "stays", "people")
+    # One stream feeds both counts, so they always cover the same rows.
+    per_person = distinct_rows(active, cols, salts).groupBy("body_loc_cd", "ofndr_num").agg(F.count(F.lit(1)).alias("stays"))
+
+    def counted(df: DataFrame) -> DataFrame:
+        return df.groupBy("body_loc_cd").agg(F.sum("stays").alias("stays"), F.count(F.lit(1)).alias("people"))
+
+    _complete_to_table(per_person, counted, f"{root}/counts", f"{root}/checkpoint/counts")
+    return _read_or_empty(spark, f"{root}/counts", T.StructType([
+        SCHEMAS["ofndr_loc_hist"]["body_loc_cd"], T.StructField("stays", T.LongType()), T.StructField("people", T.LongType())]))

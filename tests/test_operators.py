@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rosterline.functions.dates import DEFAULT_REPORT_DATE, DEFAULT_TODAY, month_ends
 from rosterline.operators.intervals import merge_episodes, overlap_pairs, stale_open_rows
-from rosterline.operators.sketches import approx_distinct
 from rosterline.operators.temporal import month_ends_covered, months_covered
 from rosterline.plans import catalog as C
 from rosterline.plans import report as R
@@ -85,14 +84,6 @@ def test_month_spreads(spark):
     assert month_ends("2026-01-15", "2026-03-01") == [dt.date(2026, 1, 31), dt.date(2026, 2, 28), dt.date(2026, 3, 31)]
 
 
-def test_bottom_k_sketch_exact_when_small_and_close_when_large(spark):
-    small = spark.createDataFrame([(1, i % 50) for i in range(500)] + [(2, None)], "g long, v long")
-    assert {r.g: r.n for r in approx_distinct(small, ["g"], "v", "n", 64).collect()} == {1: 50.0}
-    big = spark.range(200_000).select(F.lit(1).alias("g"), (F.col("id") % 100_000).alias("v"))
-    [row] = approx_distinct(big, ["g"], "v", "n", 4096).collect()
-    assert abs(row.n - 100_000) <= 0.05 * 100_000
-
-
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

@@ -31,8 +31,9 @@ OWN_MARK = "\udfff"
 LETTER = r"[^\W\d_]"
 # A line break, or spaces with the letters or the other characters that follow.
 UNIT = re.compile(f"\n|{SPACE}*{LETTER}+|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])+|{SPACE}+")
-# Distinct words that a worker remembers, about 300 bytes each.
-REMEMBERED = 600_000
+# Distinct words that a worker remembers, about 350 bytes each, and texts that it turns into one batch.
+REMEMBERED = 250_000
+BATCH = 200
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,9 +94,12 @@ def n_best(unit: str, vocab: Vocabulary, n: int) -> list[tuple[float, tuple[int,
             if piece is _NOTHING:
                 break
             if piece:
-                into[e].append((s, *piece))
-                reach[e] = max(reach[e], so_far + piece[0])
-                single = single or e == s + 1
+                score, ids = piece
+                into[e].append((s, score, ids))
+                if so_far + score > reach[e]:
+                    reach[e] = so_far + score
+                if e == s + 1:
+                    single = True
         if not single:
             score, ids = vocab.spelled(unit[s])
             into[s + 1].append((s, score, ids))
@@ -118,17 +122,25 @@ def n_best(unit: str, vocab: Vocabulary, n: int) -> list[tuple[float, tuple[int,
 
 
 class _Words(dict):
-    """What a worker knows of words: (ids as int32 bytes, best score, loss of the second-best segmentation)."""
+    """What a worker knows of words: (ids as int32 bytes, best score, loss of the second-best segmentation).
+
+    When it is half full, words not used since the last time are forgotten.
+    """
 
     def __init__(self, vocab: Vocabulary):
         super().__init__()
         self.vocab = vocab
+        self.older: dict[str, tuple[bytes, float, float]] = {}
 
     def __missing__(self, unit: str) -> tuple[bytes, float, float]:
-        best, *second = n_best(unit, self.vocab, 2)
-        if len(self) >= REMEMBERED:
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        self[unit] = known = (_packed(best[1]), best[0], best[0] - second[0][0] if second else math.inf)
+        known = self.older.pop(unit, None)
+        if known is None:
+            best, *second = n_best(unit, self.vocab, 2)
+            known = (_packed(best[1]), best[0], best[0] - second[0][0] if second else math.inf)
+        self[unit] = known
         return known
 
 
@@ -198,8 +210,8 @@ def encode(docs: DataFrame, vocab: Vocabulary, n: int = 4, spelled: int = 1) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered_words(vocab)
         for b in batches:
-            for at in range(0, b.num_rows, 500):
-                part = b.slice(at, 500)
+            for at in range(0, b.num_rows, BATCH):
+                part = b.slice(at, BATCH)
                 found = [encode_text(t or "", words, n, spelled) for t in part.column("text").to_pylist()]
                 ways = [way for f in found for way in f]
                 ids = pa.array(np.frombuffer(b"".join(i or b"" for _, i in ways), np.int32))
@@ -224,7 +236,7 @@ def decode(encoded: DataFrame, vocab: Vocabulary, column: str = "pieces") -> Dat
     schema = encoded.schema.simpleString()[7:-1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
             lists = b.column(column)
             ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
             texts = [b"".join(map(written.__getitem__, ids[s:e].tolist()))[1:].decode("utf-8", "replace") if known else None

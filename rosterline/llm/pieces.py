@@ -32,7 +32,7 @@ LETTER = r"[^\W\d_]"
 # A line break, or spaces with the letters or the other characters that follow.
 UNIT = re.compile(f"\n|{SPACE}*{LETTER}+|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])+|{SPACE}+")
 # Distinct words that a worker remembers, about 350 bytes each, and texts that it turns into one batch.
-REMEMBERED = 250_000
+REMEMBERED = 450_000
 BATCH = 200
 
 
@@ -194,6 +194,11 @@ def piece_bytes(vocab: Vocabulary) -> list[bytes]:
     return [written.get(i, b"") for i in range(max(written) + 1)]
 
 
+def decode_ids(ids: np.ndarray, written: list[bytes]) -> bytes:
+    """The text in UTF-8 that ids write, without the space that encoding puts before the first word."""
+    return b"".join(map(written.__getitem__, ids.tolist()))[1:]
+
+
 def _lists(values: pa.Array, lengths: list[int | None]) -> pa.ListArray:
     """Cut ``values`` into lists of these lengths; None makes a NULL."""
     ends = np.cumsum([0, *(n or 0 for n in lengths)]).astype(np.int32)
@@ -239,7 +244,7 @@ def decode(encoded: DataFrame, vocab: Vocabulary, column: str = "pieces") -> Dat
         for b in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
             lists = b.column(column)
             ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
-            texts = [b"".join(map(written.__getitem__, ids[s:e].tolist()))[1:].decode("utf-8", "replace") if known else None
+            texts = [decode_ids(ids[s:e], written).decode("utf-8", "replace") if known else None
                      for s, e, known in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)]
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=[*b.schema.names, "decoded"])
 
@@ -255,7 +260,21 @@ def segment(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     TOKENIZER_DIR names. It is read on the driver only.
     """
     vocab = load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    encoded = encode(docs, vocab, n=4).select(
-        "doc_id", "text", F.col("segmentations")[0]["pieces"].alias("pieces"), F.col("segmentations.score").alias("scores"))
-    return decode(encoded, vocab).select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "scores",
-                                         (F.coalesce("text", F.lit("")) == F.col("decoded")).alias("exact"))
+    written = piece_bytes(vocab)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Encode and decode a text in one place, so that it need not travel again to be compared."""
+        words = remembered_words(vocab)
+        for b in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
+            texts = [t or "" for t in b.column("text").to_pylist()]
+            found = [encode_text(t, words, 4, 1) for t in texts]
+            ids = [np.frombuffer(f[0][1], np.int32) for f in found]
+            exact = [decode_ids(i, written) == t.encode() for i, t in zip(ids, texts, strict=True)]
+            lengths = [len(i) for i in ids]
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), pa.array(lengths, pa.int32()), _lists(pa.array(np.concatenate(ids)), lengths),
+                 pa.array([[score for score, _ in f] for f in found], pa.list_(pa.float64())), pa.array(exact)],
+                names=["doc_id", "n_pieces", "pieces", "scores", "exact"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, n_pieces int, pieces array<int>, scores array<double>, exact boolean")

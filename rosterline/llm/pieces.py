@@ -82,30 +82,35 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 _NOTHING = object()
 
 
-def n_best(unit: str, vocab: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
-    """The ``n`` best segmentations of a word as (score, ids), best first; ties in a fixed order."""
+def lattice(unit: str, vocab: Vocabulary) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
+    """Forward Viterbi pass: the best score to reach every position, and the pieces (start, score, ids) that end there."""
     find, end = vocab.pieces.get, len(unit)
-    reach = [0.0] + [-math.inf] * end
-    into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(end + 1)]
-    for s in range(end):
-        so_far, single = reach[s], False
+    reach = [-math.inf] * (end + 1)
+    reach[0] = 0.0
+    into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in reach]
+    for s, character in enumerate(unit):
+        so_far = reach[s]
+        if not find(character):
+            score, ids = vocab.spelled(character)
+            into[s + 1].append((s, score, ids))
+            reach[s + 1] = max(reach[s + 1], so_far + score)
         for e in range(s + 1, end + 1):
             piece = find(unit[s:e], _NOTHING)
-            if piece is _NOTHING:
-                break
             if piece:
+                if piece is _NOTHING:
+                    break
                 score, ids = piece
                 into[e].append((s, score, ids))
                 if so_far + score > reach[e]:
                     reach[e] = so_far + score
-                if e == s + 1:
-                    single = True
-        if not single:
-            score, ids = vocab.spelled(unit[s])
-            into[s + 1].append((s, score, ids))
-            reach[s + 1] = max(reach[s + 1], so_far + score)
+    return reach, into
+
+
+def n_best(unit: str, vocab: Vocabulary, n: int) -> list[tuple[float, tuple[int, ...]]]:
+    """The ``n`` best segmentations of a word as (score, ids), best first; ties in a fixed order."""
+    reach, into = lattice(unit, vocab)
     # From the end: (-(score so far + exact best score of the rest), order, position, score so far, ids as linked pairs).
-    queue, order, out = [(-reach[end], 0, end, 0.0, None)], 1, []
+    queue, order, out = [(-reach[-1], 0, len(unit), 0.0, None)], 1, []
     while queue and len(out) < n:
         negative, _, at, score, tail = heapq.heappop(queue)
         if at == 0:
@@ -121,6 +126,29 @@ def n_best(unit: str, vocab: Vocabulary, n: int) -> list[tuple[float, tuple[int,
     return out
 
 
+def best_and_loss(unit: str, vocab: Vocabulary) -> tuple[tuple[int, ...], float, float]:
+    """Ids and score of the best segmentation, and how much less the second-best scores.
+
+    This is the start of the search in ``n_best``. Its estimates are exact, so
+    the first way out needs no queue, and the best of the ways passed by on it
+    is the second-best segmentation's score, though not yet its pieces.
+    """
+    reach, into = lattice(unit, vocab)
+    at, score, second, picked = len(unit), 0.0, -math.inf, []
+    while at:
+        best = -math.inf
+        for edge in into[at]:
+            total = reach[edge[0]] + score + edge[1]
+            if total > best:
+                best, total, step = total, best, edge
+            if total > second:
+                second = total
+        at, gain, ids = step
+        score += gain
+        picked.append(ids)
+    return tuple(i for ids in reversed(picked) for i in ids), reach[-1], max(reach[-1] - second, 0.0)
+
+
 class _Words(dict):
     """What a worker knows of words: (ids as int32 bytes, best score, loss of the second-best segmentation).
 
@@ -138,8 +166,8 @@ class _Words(dict):
             self.clear()
         known = self.older.pop(unit, None)
         if known is None:
-            best, *second = n_best(unit, self.vocab, 2)
-            known = (_packed(best[1]), best[0], best[0] - second[0][0] if second else math.inf)
+            ids, score, loss = best_and_loss(unit, self.vocab)
+            known = (_packed(ids), score, loss)
         self[unit] = known
         return known
 
@@ -170,17 +198,17 @@ def encode_text(text: str, words: _Words, n: int, spelled: int) -> list[tuple[fl
     units = UNIT.findall(SPACE + text.replace(SPACE, OWN_MARK).replace(" ", SPACE))
     ids, scores, losses = zip(*map(words.__getitem__, units), strict=True)
     total = math.fsum(scores)
-    mixes: list[tuple[float, tuple[tuple[int, bytes], ...]]] = [(0.0, ())]
+    mixes: list[tuple[float, tuple[tuple[int, tuple[int, ...]], ...]]] = [(0.0, ())]
     for i in heapq.nsmallest(n - 1, range(len(units)), key=losses.__getitem__):
         ways = n_best(units[i], words.vocab, n)
-        mixes = heapq.nsmallest(n, [(loss + ways[0][0] - score, (*picks, (i, _packed(way))) if k else picks)
-                                    for loss, picks in mixes for k, (score, way) in enumerate(ways)])
+        mixes = heapq.nsmallest(n, [(loss + ways[0][0] - score, (*picks, (i, way)))
+                                    for loss, picks in mixes for score, way in ways])
     out: list[tuple[float, bytes | None]] = []
     for loss, picks in mixes:
         if len(out) < spelled:
             chosen = list(ids)
             for i, way in picks:
-                chosen[i] = way
+                chosen[i] = _packed(way)
             out.append((total - loss, b"".join(chosen)))
         else:
             out.append((total - loss, None))

@@ -167,6 +167,9 @@ def test_segmentations_decode_exactly_and_are_the_best(spark, docs):
         want = sorted(every(unit), reverse=True)
         got = pieces.n_best(unit, vocab, 5)
         assert [s for s, _ in got] == pytest.approx([s for s, _ in want[:5]]) and {i for _, i in got} <= {i for _, i in want}
+        ids, score, loss = pieces.best_and_loss(unit, vocab)
+        assert (score, ids) in want and score == pytest.approx(want[0][0])
+        assert loss == (pytest.approx(want[0][0] - want[1][0]) if len(want) > 1 else float("inf"))
     assert pieces.segment(docs).where("exact").count() == len(TEXTS)
     two = pieces.encode(docs, vocab, n=2, spelled=2).select("text", F.explode("segmentations").alias("s")).select("text", "s.*")
     assert pieces.decode(two, vocab).where("decoded <> coalesce(text, '')").count() == 0

@@ -27,19 +27,18 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-TERM = r"\p{L}{3,}"
+TERM = r"(?<!\p{L})\p{L}{3,}"
 
 
 @dataclass(frozen=True)
 class Disclosure:
-    """When a term near an identifier counts as giving it away.
+    """When a term counts as giving an identifier away.
 
-    ``near``: words on each side that are looked at; ``documents``: how many
-    must have the two together; ``generalise`` and ``remove``: thresholds of the
-    share of the identifier's information that the term carries.
+    ``documents``: how many different texts must have the two together, however
+    far apart; ``generalise`` and ``remove``: thresholds of the share of the
+    identifier's information that the term carries.
     """
 
-    near: int = 4
     documents: int = 5
     generalise: float = 0.8
     remove: float = 0.95
@@ -73,83 +72,112 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern, left to right: array of (start, end, value, before, after).
-
-    ``start`` and ``end`` count code points; ``before`` and ``after`` are the
-    text up to the neighbouring matches.
-    """
+def located(text: Column, pattern: str | Column) -> Column:
+    """Matches of a pattern, left to right: array of (start, end, value); ``start`` and ``end`` count code points."""
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
 
     def spans(x: Column) -> Column:
         gaps, values = x["gaps"], x["values"]
         steps = F.transform(values, lambda v, i: F.struct(
-            F.length(F.get(gaps, i)).alias("skip"), F.length(v).alias("n"), v.alias("value"), F.get(gaps, i).alias("before"),
-            F.get(gaps, i + 1).alias("after")))
+            F.length(F.get(gaps, i)).alias("skip"), F.length(v).alias("n"), v.alias("value")))
 
         def sums(at: Column, s: Column) -> Column:
             return F.concat(at, F.array(F.element_at(at, -1) + s["skip"] + s["n"]))
 
         return let(steps, lambda m: let(F.aggregate(m, F.array(F.lit(0)), sums), lambda e: F.transform(
-            m, lambda s, i: F.struct((F.get(e, i) + s["skip"]).alias("start"), F.get(e, i + 1).alias("end"), s["value"],
-                                     s["before"], s["after"]))))
+            m, lambda s, i: F.struct((F.get(e, i) + s["skip"]).alias("start"), F.get(e, i + 1).alias("end"), s["value"]))))
 
-    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("values"))
+    parts = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("values"))
     return let(parts, spans)
 
 
-def _identifiers(text: Column, near: int) -> Column:
-    """All valid identifiers of a text with the terms around them, by kind and place; NULL if it cannot have any."""
+def _identifiers(text: Column) -> Column:
+    """All valid identifiers of a text as (kind, start, end, value), by kind and place."""
 
-    def terms(s: Column) -> Column:
-        ahead, behind = F.substring_index(s["before"], " ", -near - 1), F.substring_index(s["after"], " ", near + 1)
+    def of_kind(kind: str) -> Column:
+        sure = F.filter(located(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
+        return F.transform(sure, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["value"]))
 
-        def placed(part: Column, offset: Column) -> Column:
-            return F.transform(located(part, TERM), lambda t: F.struct(
-                (t["start"] + offset).alias("start"), (t["end"] + offset).alias("end"), F.lower(t["value"]).alias("term")))
+    found = F.concat(*map(of_kind, KINDS))
+    return F.when(F.rlike(text, F.lit("[@0-9]")), found).otherwise(F.filter(found, lambda _: F.lit(False)))
 
-        return F.concat(placed(ahead, s["start"] - F.length(ahead)), placed(behind, s["end"]))
 
-    def of_kind(kind: str) -> Column:
-        sure = F.filter(located(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
-        return F.transform(sure, lambda s: F.struct(
-            F.lit(kind).alias("kind"), s["start"], s["end"], s["value"], terms(s).alias("terms")))
+def _by_place(spans: Column) -> Column:
+    return F.array_sort(spans, lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0))
+
 
-    return F.when(F.rlike(text, F.lit("[@0-9]")), F.concat(*map(of_kind, KINDS)))
+def _blanked(text: Column, found: Column) -> Column:
+    """The text with spaces over its identifiers, so that everything else keeps its place."""
+
+    def step(done: Column, x: Column) -> Column:
+        at, start = done["at"], F.greatest(done["at"], x["start"])
+        return F.struct(
+            F.concat(done["out"], F.substring(text, at + 1, start - at), F.repeat(F.lit(" "), x["end"] - start)).alias("out"),
+            F.greatest(at, x["end"]).alias("at"))
+
+    done = F.aggregate(_by_place(found), F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step)
+    return F.when(F.size(found) > 0, let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
+                  ).otherwise(text)
+
+
+def _entities(x: Column) -> Column:
+    """What a term can give away about an identifier, as (kind, value)."""
+    return F.array(F.struct(x["kind"].alias("kind"), x["value"].alias("value")))
+
+
+def _telling_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
+    """(term, action) for the words that give an entity away. All the counts are of texts; each combines before its shuffle."""
+    told = texts.where(F.size("found") > 0).select(
+        "digest", F.explode(F.array_distinct(F.flatten(F.transform("found", _entities)))).alias("entity"))
+    entities = keep(told.groupBy("entity").agg(F.count("*").alias("of_entity")).where(
+        F.col("of_entity") >= disclosure.documents), "disclosed-entities")
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("rest"), F.lit(TERM), F.lit(0)))).alias("term")
+    terms = keep(texts.select(words).groupBy("term").agg(F.count("*").alias("of_term")).where(
+        F.col("of_term") >= disclosure.documents), "term-counts")
+    # Only texts with an entity that has the support are paired with their words.
+    known = told.join(entities, "entity").groupBy("digest").agg(F.collect_list(F.struct("entity", "of_entity")).alias("entities"))
+    pairs = (texts.join(known, "digest").select("entities", words).select("term", F.explode("entities").alias("e"))
+             .groupBy("e.entity", "e.of_entity", "term").agg(F.count("*").alias("both"))
+             .where(F.col("both") >= disclosure.documents).join(terms, "term"))
+    corpus = F.lit(float(texts.count() + 1))
+    shared = F.log2(F.col("both") * corpus / (F.col("of_term") * F.col("of_entity")))
+    return pairs.withColumn("share", shared / F.log2(corpus / F.col("of_entity"))).groupBy("term").agg(
+        F.max("share").alias("share")).where(F.col("share") >= disclosure.generalise).select(
+        "term", F.when(F.col("share") >= disclosure.remove, "remove").otherwise("generalise").alias("action"))
 
 
 def find_personal_data(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """One row per document: doc_id and ``spans``, an array of (kind, start, end, action) by kind and place.
 
     Kinds are email, ip, card and phone, whose action is "remove", then "term"
-    for disclosing words, whose action is "generalise" or "remove". ``end`` is
-    exclusive; both count code points. NULL and empty texts have none. Rows that
-    repeat an id with the same text get the same spans.
+    for disclosing words, whose action is "generalise" or "remove". A disclosing
+    word is reported wherever it stands, also in documents without the
+    identifier. ``end`` is exclusive; both count code points. NULL and empty
+    texts have none.
     """
     text = whole(F.col("text"))
-    rows = keep(docs.select("doc_id", _identifiers(text, disclosure.near).alias("found")), "identifiers")
-    near = rows.select("doc_id", "found", F.explode("found").alias("x")).select(
-        "doc_id", "found", F.struct("x.kind", "x.value").alias("identifier"), F.explode("x.terms").alias("t")).where(
-        ~F.exists("found", lambda b: (b["start"] < F.col("t.end")) & (F.col("t.start") < b["end"]))).select(
-        "doc_id", "identifier", "t.*")
-    # All the counts are of documents; each combines before its shuffle.
-    pairs = near.select("doc_id", "identifier", "term").distinct().groupBy("identifier", "term").agg(
-        F.count("*").alias("both")).where(F.col("both") >= disclosure.documents)
-    told = rows.select("doc_id", F.explode("found").alias("x")).select(
-        "doc_id", F.struct("x.kind", "x.value").alias("identifier")).distinct().groupBy("identifier").agg(
-        F.count("*").alias("of_identifier"))
-    terms = docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"\P{L}+"))).alias("term")).groupBy("term").agg(
-        F.count("*").alias("of_term"))
-    corpus = F.lit(float(rows.count() + 1))
-    shared = F.log2(F.col("both") * corpus / (F.col("of_term") * F.col("of_identifier")))
-    telling = pairs.join(told, "identifier").join(terms, "term").withColumn(
-        "share", shared / F.log2(corpus / F.col("of_identifier"))).where(F.col("share") >= disclosure.generalise).select(
-        "identifier", "term", F.when(F.col("share") >= disclosure.remove, "remove").otherwise("generalise").alias("action"))
-    extra = near.join(telling, ["identifier", "term"]).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(
-        F.lit("term").alias("kind"), "start", "end", "action"))).alias("extra"))
+    # Copies are one text, and each is read once.
+    texts = keep(docs.select(text.alias("text")).distinct().select(F.sha2("text", 256).alias("digest"), let(
+        F.struct("text", _identifiers(F.col("text")).alias("found")),
+        lambda t: F.struct(t["found"].alias("found"), _blanked(t["text"], t["found"]).alias("rest"))).alias("t")).select(
+        "digest", "t.*"), "identifiers")
+    telling = keep(_telling_terms(texts, disclosure), "telling-terms")
+
+    # The spellings of telling terms that a text has make the pattern that finds their places in it.
+    spelled = texts.select("digest", F.explode(F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)))).alias("word"))
+    mine = spelled.withColumn("term", F.lower("word")).join(telling, "term").groupBy("digest").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", "action"))).alias("actions"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(F.map_keys("actions"), "|"), F.lit(r")(?!\p{L})"))
+    places = F.transform(located(F.col("rest"), pattern), lambda s: F.struct(
+        F.lit("term").alias("kind"), s["start"], s["end"], F.element_at("actions", s["value"]).alias("action")))
+    extra = texts.join(mine, "digest").select("digest", places.alias("extra"))
+
     base = F.transform("found", lambda s: F.struct(s["kind"], s["start"], s["end"], F.lit("remove").alias("action")))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,action:string>>")
-    return rows.join(extra, "doc_id", "left").select(
-        "doc_id", F.concat(F.coalesce(base, none), F.coalesce("extra", none)).alias("spans"))
+    spans = keep(texts.select("digest", base.alias("base")).join(extra, "digest", "left").select(
+        "digest", F.concat("base", F.coalesce("extra", none)).alias("spans")).where(F.size("spans") > 0), "personal-spans")
+    return docs.select("doc_id", F.sha2(text, 256).alias("digest")).join(spans, "digest", "left").select(
+        "doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -166,8 +194,7 @@ def sanitise(docs: DataFrame, found: DataFrame) -> DataFrame:
                 F.substring(text, done["at"] + 1, x["start"] - done["at"]), label)).otherwise("")).alias("out"),
                 F.greatest(done["at"], x["end"]).alias("at"))
 
-        ordered = F.array_sort(spans, lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0))
-        done = F.aggregate(ordered, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step)
+        done = F.aggregate(_by_place(spans), F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step)
         return let(done, lambda d: F.concat(d["out"], F.substring(text, d["at"] + 1, F.length(text))))
 
     both = docs.select("doc_id", whole(F.col("text")).alias("text")).join(found.dropDuplicates(["doc_id"]), "doc_id", "left")

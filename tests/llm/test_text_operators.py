@@ -140,7 +140,7 @@ def test_repeated_passages_go_from_later_documents_only(docs, texts):
 
 def test_personal_data_and_the_words_that_give_it_away(spark):
     """Made-up addresses and numbers; "zanzibar" stands only beside one of them."""
-    rows = ["mail ann@example.org in zanzibar today"] * 6 + ["mail us today in town"] * 40 + [
+    rows = [f"mail ann@example.org in zanzibar today {n}" for n in range(6)] + [f"mail us today in town {n}" for n in range(40)] + [
         "a@b.c_d@e.f 1.2.3.4.5 256.1.1.1 +1 (168) 555-5254", "4501042323994846 or 4501042323994847", "x" * 50_000, None]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     found = personal_data.find_personal_data(docs)
@@ -149,7 +149,20 @@ def test_personal_data_and_the_words_that_give_it_away(spark):
     assert spans[46] == [("email", "a@b.c"), ("email", "_d@e.f"), ("ip", "1.2.3.4"), ("phone", "+1 (168) 555-5254")]
     assert spans[47] == [("card", "4501042323994846")] and not spans[10] and not spans[48] and not spans[49]
     clean = by_id(personal_data.sanitise(docs, found))
-    assert clean[0].text == "mail [email] in  today" and clean[10].text == rows[10]
+    assert clean[0].text == "mail [email] in  today 0" and clean[10].text == rows[10]
+
+
+def test_telling_words_count_at_any_distance_and_are_masked_everywhere(spark):
+    """Made-up rows: "Zanzibar" is far from the address and also stands without it; "pemba" only in copies of one text."""
+    gap = " and so on" * 9
+    rows = [f"{n} ann@example.org{gap} Zanzibar, zanzibar" for n in range(30)] + ["é zanzibar alone"] + [
+        f"{n} and so on" for n in range(900)] + ["bob@example.net in pemba"] * 9
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    spans = {r.doc_id: [(s.kind, rows[r.doc_id][s.start:s.end]) for s in r.spans]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert spans[0] == [("email", "ann@example.org"), ("term", "Zanzibar"), ("term", "zanzibar")]
+    assert spans[30] == [("term", "zanzibar")] and not spans[31]
+    assert spans[len(rows) - 1] == [("email", "bob@example.net")]
 
 
 def test_segmentations_decode_exactly_and_are_the_best(spark, docs):

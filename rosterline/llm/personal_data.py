@@ -7,10 +7,15 @@ corpus: its pointwise mutual information with the identifier, as a share of the
 identifier's own information (log N/n). At 1 the term never occurs elsewhere,
 so knowing the term is knowing the identifier. Terms above one threshold are
 generalised, above a higher one removed.
+
+Most identifiers occur once or twice, too seldom to tell anything about a word.
+What they share, such as a mail domain or a number's prefix, occurs more often,
+so a term is measured against these parts as well.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,7 +41,8 @@ class Disclosure:
 
     ``documents``: how many different texts must have the two together, however
     far apart; ``generalise`` and ``remove``: thresholds of the share of the
-    identifier's information that the term carries.
+    identifier's information that the term carries. Pairs that luck alone would
+    bring about once in the corpus do not count.
     """
 
     documents: int = 5
@@ -98,8 +104,8 @@ def _identifiers(text: Column) -> Column:
         sure = F.filter(located(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
         return F.transform(sure, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"], s["end"], s["value"]))
 
-    found = F.concat(*map(of_kind, KINDS))
-    return F.when(F.rlike(text, F.lit("[@0-9]")), found).otherwise(F.filter(found, lambda _: F.lit(False)))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    return F.when(F.rlike(text, F.lit("[@0-9]")), F.concat(*map(of_kind, KINDS))).otherwise(none)
 
 
 def _by_place(spans: Column) -> Column:
@@ -121,8 +127,20 @@ def _blanked(text: Column, found: Column) -> Column:
 
 
 def _entities(x: Column) -> Column:
-    """What a term can give away about an identifier, as (kind, value)."""
-    return F.array(F.struct(x["kind"].alias("kind"), x["value"].alias("value")))
+    """What a term can give away about an identifier, as (kind, value): itself, its parts and that there is one.
+
+    Parts are an e-mail address's domain and names, an IP address's networks,
+    a card's issuer, and a phone number's area and exchange.
+    """
+    value, digits = F.lower(x["value"]), _digits(x["value"])
+    names = F.regexp_extract_all(F.substring_index(value, "@", 1), F.lit("[a-z]{3,}"), F.lit(0))
+    parts = (F.when(x["kind"] == "email", F.concat(
+        F.array(value, F.concat(F.lit("@"), F.substring_index(value, "@", -1))),
+        F.transform(names, lambda n: F.concat(n, F.lit("@")))))
+        .when(x["kind"] == "ip", F.array(value, *(F.concat(F.substring_index(value, ".", n), F.lit(".*")) for n in (2, 3))))
+        .when(x["kind"] == "card", F.array(digits, F.concat(F.substring(digits, 1, 6), F.lit("*"))))
+        .otherwise(F.array(digits, *(F.concat(F.substring(digits, 1, n), F.lit("*")) for n in (4, 7)))))
+    return F.transform(F.concat(parts, F.array(F.lit("*"))), lambda v: F.struct(x["kind"].alias("kind"), v.alias("value")))
 
 
 def _telling_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
@@ -141,7 +159,12 @@ def _telling_terms(texts: DataFrame, disclosure: Disclosure) -> DataFrame:
              .where(F.col("both") >= disclosure.documents).join(terms, "term"))
     corpus = F.lit(float(texts.count() + 1))
     shared = F.log2(F.col("both") * corpus / (F.col("of_term") * F.col("of_entity")))
-    return pairs.withColumn("share", shared / F.log2(corpus / F.col("of_entity"))).groupBy("term").agg(
+    # Bits of evidence against luck (Chernoff's bound), of which every doubling of the pairs looked at takes one.
+    apart = F.col("of_term") - F.col("both")
+    evidence = F.col("both") * shared + F.when(apart > 0, apart * F.log2(
+        apart / F.col("of_term") / (1 - F.col("of_entity") / corpus))).otherwise(0.0)
+    looked_at = math.log2(max(entities.count() * terms.count(), 1))
+    return pairs.where(evidence >= looked_at).withColumn("share", shared / F.log2(corpus / F.col("of_entity"))).groupBy("term").agg(
         F.max("share").alias("share")).where(F.col("share") >= disclosure.generalise).select(
         "term", F.when(F.col("share") >= disclosure.remove, "remove").otherwise("generalise").alias("action"))
 

@@ -165,6 +165,16 @@ def test_telling_words_count_at_any_distance_and_are_masked_everywhere(spark):
     assert spans[len(rows) - 1] == [("email", "bob@example.net")]
 
 
+def test_words_that_give_away_what_single_addresses_share(spark):
+    """Made-up addresses that occur once each; "pemba" goes with their domain, and every other text has an IP address."""
+    rows = [f"write to {c}{c}@example.org about pemba" for c in "abcdefgh"] + [
+        f"from 10.{n % 250}.{n // 250}.7 word{'abcdefghij'[n // 2 % 10] * 3}" if n % 2 else f"nothing {n}" for n in range(600)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    spans = {r.doc_id: {rows[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "term"}
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert all("pemba" in spans[n] for n in range(8)) and not spans[8]
+
+
 def test_segmentations_decode_exactly_and_are_the_best(spark, docs):
     vocab = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 

@@ -61,7 +61,7 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def piece_segmentation(spark: SparkSession, location: str, model_file: str | None = None) -> DataFrame:
-    """Best SentencePiece segmentation of every document, the scores of the four best, and a decoding check."""
+    """The four best SentencePiece segmentations of every document with their scores, and a decoding check of each."""
     return pieces.segment(_table(spark, location, "documents"), model_file)
 
 

@@ -233,6 +233,16 @@ def _lists(values: pa.Array, lengths: list[int | None]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([n is None for n in lengths], pa.bool_()))
 
 
+def _segmentations(found: list[list[tuple[float, bytes | None]]]) -> pa.ListArray:
+    """What ``encode_text`` gives for several texts, as lists of (score, pieces)."""
+    ways = [way for f in found for way in f]
+    ids = pa.array(np.frombuffer(b"".join(i or b"" for _, i in ways), np.int32))
+    each = pa.StructArray.from_arrays(
+        [pa.array([score for score, _ in ways], pa.float64()),
+         _lists(ids, [None if i is None else len(i) // 4 for _, i in ways])], names=["score", "pieces"])
+    return _lists(each, [len(f) for f in found])
+
+
 def encode(docs: DataFrame, vocab: Vocabulary, n: int = 4, spelled: int = 1) -> DataFrame:
     """(doc_id, text, segmentations): the ``n`` best segmentations of every text, best first.
 
@@ -246,13 +256,7 @@ def encode(docs: DataFrame, vocab: Vocabulary, n: int = 4, spelled: int = 1) ->
             for at in range(0, b.num_rows, BATCH):
                 part = b.slice(at, BATCH)
                 found = [encode_text(t or "", words, n, spelled) for t in part.column("text").to_pylist()]
-                ways = [way for f in found for way in f]
-                ids = pa.array(np.frombuffer(b"".join(i or b"" for _, i in ways), np.int32))
-                each = pa.StructArray.from_arrays(
-                    [pa.array([score for score, _ in ways]), _lists(ids, [None if i is None else len(i) // 4 for _, i in ways])],
-                    names=["score", "pieces"])
-                yield pa.RecordBatch.from_arrays([*part.columns, _lists(each, [len(f) for f in found])],
-                                                 names=["doc_id", "text", "s"])
+                yield pa.RecordBatch.from_arrays([*part.columns, _segmentations(found)], names=["doc_id", "text", "s"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, text string, s array<struct<score: double, pieces: array<int>>>").withColumnRenamed(
@@ -279,11 +283,13 @@ def decode(encoded: DataFrame, vocab: Vocabulary, column: str = "pieces") -> Dat
     return encoded.mapInArrow(run, f"{schema},decoded:string")
 
 
-def segment(docs: DataFrame, model_file: str | None = None) -> DataFrame:
-    """Encode every text and decode it again: doc_id, n_pieces, pieces (best segmentation), scores, exact.
+def segment(docs: DataFrame, model_file: str | None = None, spelled: int = 4) -> DataFrame:
+    """Encode every text and decode it again: doc_id, n_pieces, pieces (best segmentation), scores, exact, segmentations.
 
-    ``scores`` are those of the four best segmentations, best first; ``exact``
-    says whether decoding gives the text back. ``model_file`` defaults to
+    ``segmentations`` has the four best as (score, pieces), best first, and
+    ``scores`` their scores; ``pieces`` is NULL beyond the first ``spelled``.
+    ``exact`` says whether each that is spelled out decodes to the text.
+    ``model_file`` defaults to
     piece_bpe_32k.model in the folder that the environment variable
     TOKENIZER_DIR names. It is read on the driver only.
     """
@@ -295,14 +301,14 @@ def segment(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         words = remembered_words(vocab)
         for b in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
             texts = [t or "" for t in b.column("text").to_pylist()]
-            found = [encode_text(t, words, 4, 1) for t in texts]
-            ids = [np.frombuffer(f[0][1], np.int32) for f in found]
-            exact = [decode_ids(i, written) == t.encode() for i, t in zip(ids, texts, strict=True)]
-            lengths = [len(i) for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(lengths, pa.int32()), _lists(pa.array(np.concatenate(ids)), lengths),
-                 pa.array([[score for score, _ in f] for f in found], pa.list_(pa.float64())), pa.array(exact)],
-                names=["doc_id", "n_pieces", "pieces", "scores", "exact"])
+            found = [encode_text(t, words, 4, spelled) for t in texts]
+            exact = [all(decode_ids(np.frombuffer(i, np.int32), written) == raw for _, i in f if i is not None)
+                     for f, raw in zip(found, map(str.encode, texts), strict=True)]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(exact), _segmentations(found)],
+                                             names=["doc_id", "exact", "segmentations"])
 
+    best = F.col("segmentations")[0]["pieces"]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_pieces int, pieces array<int>, scores array<double>, exact boolean")
+        run, "doc_id long, exact boolean, segmentations array<struct<score: double, pieces: array<int>>>").select(
+        "doc_id", F.size(best).alias("n_pieces"), best.alias("pieces"), F.col("segmentations.score").alias("scores"), "exact",
+        "segmentations")

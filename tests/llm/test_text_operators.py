@@ -193,7 +193,11 @@ def test_segmentations_decode_exactly_and_are_the_best(spark, docs):
         ids, score, loss = pieces.best_and_loss(unit, vocab)
         assert (score, ids) in want and score == pytest.approx(want[0][0])
         assert loss == (pytest.approx(want[0][0] - want[1][0]) if len(want) > 1 else float("inf"))
-    assert pieces.segment(docs).where("exact").count() == len(TEXTS)
+    four = pieces.segment(docs).collect()
+    assert all(r.exact for r in four) and len(four) == len(TEXTS)
+    assert all(s.pieces is not None for r in four for s in r.segmentations)
+    assert all(len({tuple(s.pieces) for s in r.segmentations}) == len(r.scores) for r in four)
+    assert max(len(r.scores) for r in four) == 4
     two = pieces.encode(docs, vocab, n=2, spelled=2).select("text", F.explode("segmentations").alias("s")).select("text", "s.*")
     assert pieces.decode(two, vocab).where("decoded <> coalesce(text, '')").count() == 0
 

@@ -14,10 +14,21 @@ from rosterline.llm import exact_dedup, mixing, pieces, quality_rules, simhash
 from rosterline.llm.storage import keep
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; NULL is an id like any other."""
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number ``_row`` of their own, written so that it stays; ids may be missing or repeat."""
+    return keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_number(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _one_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Exactly one of the numbered documents for each group: that with the smallest id, NULL last."""
+    members = groups.select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(members, "_row").groupBy("_group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -27,26 +38,28 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 def drop_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of each text."""
-    return _only(docs, exact_dedup.deduplicate(docs, exact_dedup.fresh_index(spark)).where("kept"))
+    rows = _numbered(docs)
+    return _one_each(rows, exact_dedup.deduplicate(_by_number(rows), exact_dedup.fresh_index(spark)), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle=3, bits=3)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    rows = _numbered(docs)
+    return _one_each(rows, simhash.near_duplicates(_by_number(rows), shingle=3, bits=3), "component_id")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Each document as often as the mix takes it, which may be never, once or twice."""
     takes = mixing.mix(docs).where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies")).distinct()
-    return docs.join(takes, docs["doc_id"].eqNullSafe(takes["_taken_id"])).withColumn(
+        F.col("doc_id").alias("_taken_id"), F.col("source").alias("_taken_source"), F.col("copies").alias("_copies")).distinct()
+    same = docs["doc_id"].eqNullSafe(takes["_taken_id"]) & docs["source"].eqNullSafe(takes["_taken_source"])
+    return docs.join(takes, same).withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select([docs[c] for c in docs.columns])
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The SentencePiece ids of every text in the mix."""
-    return pieces.segment(docs)
+    return pieces.segment(docs, spelled=1).drop("segmentations")
 
 
 STAGES = [

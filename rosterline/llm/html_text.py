@@ -5,11 +5,16 @@ blocks on their own: those in menus, notices and the like are out, blocks
 mostly made of links are out, long blocks with enough stop words are in. The
 second pass lets undecided blocks (short ones, or long ones without stop words,
 such as tables) inherit the label of the nearest decided block.
+
+Class names and ids only hint at what an element holds: a "sidebar-wrap" may
+hold the whole article. Prose under such a name overrules it when it outweighs
+the page's other prose.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -32,12 +37,15 @@ CONTAINERS = UNREAD | ASIDE | MAIN | frozenset("header section div ul ol dl tabl
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr pre hr address caption figcaption details summary".split())
 VOID = frozenset("hr br img input meta link".split())
 
-# Words in the class, id or role of an element that holds no main text.
+# Words in the class, id or role of an element that mostly holds no main text.
 ASIDE_WORDS = frozenset("""
     ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments commentlist complementary
     consent contentinfo cookie cookies disqus footer login menu nav navbar navigation newsletter notice pagination popup
     promo promoted related replies respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar
 """.split())
+# Those of elements that hold prose by nature, so that prose alone does not overrule them, and the words that do.
+PROSE_WORDS = frozenset("comment comments commentlist consent cookie cookies disqus newsletter notice replies respond".split())
+PROSE_PAGE = 100
 PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -47,17 +55,29 @@ class Block:
     linked: int
     aside: bool
     main: int
+    hint: str
 
 
 def _is_aside(tag: str, attrs: dict[str, str | None], in_main: bool) -> bool:
     if tag in ASIDE or tag in UNREAD or (tag == "header" and not in_main) or "hidden" in attrs:
         return True
-    if tag in ("body", "main") or attrs.get("aria-hidden") == "true":
-        return attrs.get("aria-hidden") == "true"
-    names = " ".join(attrs.get(k) or "" for k in ("class", "id", "role")).split()
-    parts = ([p.lower() for p in PART.findall(name)] for name in names)
-    # "has-sidebar" or "no-comments" describe what stands beside or is missing.
-    return any(not ASIDE_WORDS.isdisjoint(p) and p[0] not in ("has", "no", "with", "without") for p in parts if p)
+    if attrs.get("aria-hidden") == "true":
+        return True
+    return tag not in ("body", "main") and bool(_aside_name(attrs.get("role")))
+
+
+def _aside_name(names: str | None) -> str:
+    """The first name that has a word of elements without main text, or nothing."""
+    for name in (names or "").split():
+        p = _parts(name)
+        # "has-sidebar" or "no-comments" describe what stands beside or is missing.
+        if p and not ASIDE_WORDS.isdisjoint(p) and p[0] not in ("has", "no", "with", "without"):
+            return name
+    return ""
+
+
+def _parts(name: str) -> list[str]:
+    return [p.lower() for p in PART.findall(name)]
 
 
 class _Page(HTMLParser):
@@ -66,7 +86,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, bool, int, str]] = []
         self.mains = 0
         self.in_link = False
         self.parts: list[str] = []
@@ -76,8 +96,8 @@ class _Page(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                _, aside, main = self.open[-1] if self.open else ("", False, 0)
-                self.blocks.append(Block(text, self.linked, aside, main))
+                _, aside, main, hint = self.open[-1] if self.open else ("", False, 0, "")
+                self.blocks.append(Block(text, self.linked, aside, main, hint))
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,11 +105,14 @@ class _Page(HTMLParser):
             self.end_block()
             self.in_link = False
             if tag in CONTAINERS:
-                _, aside, main = self.open[-1] if self.open else ("", False, 0)
+                _, aside, main, hint = self.open[-1] if self.open else ("", False, 0, "")
+                named = dict(attrs)
+                if tag not in MAIN and tag != "body":
+                    hint = _aside_name(f"{named.get('class') or ''} {named.get('id') or ''}") or hint
                 if tag in MAIN and not main:
                     self.mains += 1
                     main = self.mains
-                self.open.append((tag, aside or _is_aside(tag, dict(attrs), main > 0), main))
+                self.open.append((tag, aside or _is_aside(tag, named, main > 0), main, hint))
         elif tag == "a":
             self.in_link = True
         elif tag in ("br", "td", "th", "img"):
@@ -143,6 +166,23 @@ def _inherit(labels: list[bool | None]) -> list[bool]:
     return [b[1] if b[0] < a[0] else a[1] if a[0] < b[0] else a[1] or b[1] for b, a in zip(before, after, strict=True)]
 
 
+def _believed(blocks: list[Block]) -> set[str]:
+    """The hints that stand, as the prose under them does not outweigh the rest of the page."""
+    prose = Counter({b.hint: 0 for b in blocks})
+    for b in blocks:
+        if _decide(b):
+            prose[b.hint] += len(b.text.split())
+    by_nature = {h for h in prose if not PROSE_WORDS.isdisjoint(_parts(h))}
+    fullest = max((n for h, n in prose.items() if h not in by_nature), default=0)
+
+    def overruled(hint: str) -> bool:
+        if hint in by_nature:
+            return not fullest and prose[hint] >= PROSE_PAGE
+        return prose[hint] > prose[""] and 2 * prose[hint] >= fullest
+
+    return {h for h in prose if h and not overruled(h)}
+
+
 def main_text(html: str | None) -> str:
     """The page's main text: its blocks in order, one per line, white space collapsed.
 
@@ -153,8 +193,13 @@ def main_text(html: str | None) -> str:
     page.close()
     page.end_block()
     blocks = [b for b in page.blocks if not b.aside]
-    if any(b.main for b in blocks):
+    hints = _believed([b for b in blocks if b.main] or blocks)
+    # An article or main part that only holds comments or the like is none.
+    if any(b.main and b.hint not in hints for b in blocks):
         blocks = [b for b in blocks if b.main]
+    else:
+        hints = _believed(blocks)
+    blocks = [b for b in blocks if b.hint not in hints]
     keep = _inherit([_decide(b) for b in blocks])
     return "\n".join(b.text for b, k in zip(blocks, keep, strict=True) if k)
 

@@ -229,6 +229,15 @@ def test_main_text_of_pages_with_and_without_an_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<script>var t='</p>'</script>") == ""
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ('<article class="post category-social-media">', "</article>"), ('<article class="post tag-search">', "</article>"),
+    ('<div class="content-sidebar-wrap">', "</div>"), ('<div class="content-sidebar-wrap"><article>', "</article></div>")])
+def test_a_word_in_a_class_does_not_remove_an_article(opening, closing):
+    article = f"<h1>A title</h1><p>{PROSE}</p><p>{PROSE} too</p>"
+    beside = f'<div class="sidebar"><p>Short one</p></div><div id="comments"><article class="comment"><p>{PROSE}</article></div>'
+    assert html_text.main_text(f"<body>{opening}{article}{closing}{beside}") == f"A title\n{PROSE}\n{PROSE} too"
+
+
 def test_fingerprint_of_a_text_longer_than_a_block(monkeypatch):
     text = " ".join(map(str, np.arange(500)))
     whole = simhash.fingerprint(text, 3)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterline.llm import (
+    alignment,
     exact_dedup,
     html_text,
     mixing,
@@ -19,6 +20,7 @@ from rosterline.llm import (
     sharding,
     simhash,
     substring_dedup,
+    url_rules,
     warc,
 )
 from rosterline.llm import personal_data as personal_data_finder
@@ -102,3 +104,24 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
     counts = [(F.size(names) - F.size(F.array_remove(names, k))).cast("long").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "term")), 256).alias(
         "base_sha256"), listed("spans").alias("spans"))
+
+
+def tokenizer_links(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model are linked in every document."""
+    return alignment.link_statistics(_table(spark, location, "documents"))
+
+
+# Sites under .com, one of them without its English pages but for the main host, and no Spanish or French pages under .net.
+ADDRESS_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the address of every web page, by ``ADDRESS_RULES``."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    return url_rules.judge(_table(spark, location, "pages"), rules)

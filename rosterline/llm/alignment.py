@@ -17,7 +17,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,6 @@ from rosterline.llm.storage import keep
 
 # The split of a byte-level BPE into words, as its published form gives it.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Ids as text, so that each is spelled once. More ids than any vocabulary here are spelled when they come up.
-NAMES = tuple(map(str, range(1 << 16)))
 # Bytes of text that make a chunk; a longer text is a chunk of its own. Texts tokenized in one call.
 CHUNK_BYTES = 4 << 20
 CALL = 64
@@ -44,7 +42,18 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
-class BytePairs:
+class Tokenizer:
+    """``written`` has the bytes that every id writes, ``length`` their number."""
+
+    written: list[bytes]
+    length: np.ndarray
+
+    def writes(self, ids: list[int], text: str) -> bool:
+        """Whether the ids write the text, with a space before it."""
+        return b"".join(map(self.written.__getitem__, ids)) == b" " + text.encode()
+
+
+class BytePairs(Tokenizer):
     """A byte-level BPE from a tokenizer.json; special tokens in a text are plain text."""
 
     def __init__(self, file: str):
@@ -62,12 +71,13 @@ class BytePairs:
         self.written = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.written[i] = token
+        self.length = np.array(list(map(len, self.written)))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [self._encoding.encode_ordinary(" " + t) for t in texts]
 
 
-class Pieces:
+class Pieces(Tokenizer):
     """A SentencePiece model, which puts a space before every text itself."""
 
     def __init__(self, file: str):
@@ -76,6 +86,7 @@ class Pieces:
         self._model = sp = SentencePieceProcessor(model_file=file)
         self.written = [bytes([int(sp.id_to_piece(i)[3:-1], 16)]) if sp.is_byte(i) else
                         sp.id_to_piece(i).replace("▁", " ").encode() for i in range(sp.get_piece_size())]
+        self.length = np.array(list(map(len, self.written)))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self._model.encode(texts, num_threads=1)
@@ -93,28 +104,32 @@ def token_files(first: str | None, second: str | None) -> tuple[str, str]:
             second or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
-def boundaries(a: list[int], b: list[int], a_written: list[bytes], b_written: list[bytes]) -> tuple[list[int], list[int]]:
+def boundaries(a: list[int], b: list[int], a_length: np.ndarray, b_length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side lie before every common boundary, the start included."""
-    a_at = dict(zip(accumulate(map(len, map(a_written.__getitem__, a))), range(1, len(a) + 1)))
-    b_at = dict(zip(accumulate(map(len, map(b_written.__getitem__, b))), range(1, len(b) + 1)))
+    a_at = dict(zip(np.cumsum(a_length[a]).tolist(), range(1, len(a) + 1)))
+    b_at = dict(zip(np.cumsum(b_length[b]).tolist(), range(1, len(b) + 1)))
     common = sorted(a_at.keys() & b_at.keys())
-    return [0, *map(a_at.__getitem__, common)], [0, *map(b_at.__getitem__, common)]
+    return tuple(np.fromiter(chain([0], map(at.__getitem__, common)), np.int64, len(common) + 1) for at in (a_at, b_at))
 
 
-def aligned(texts: list[str | None], first: str, second: str) -> Iterator[tuple[list[int], list[int], list[int], list[int]]]:
+NOTHING = np.zeros(0, np.int64)
+Aligned = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def aligned(texts: list[str | None], first: str, second: str) -> Iterator[Aligned]:
     """Ids and boundaries of both sides for every text.
 
     All four are empty for NULL and empty texts and for those that a tokenizer
     does not write back byte for byte.
     """
     one, two = load(first), load(second)
-    nothing: tuple[list[int], list[int], list[int], list[int]] = ([], [], [], [])
     for at in range(0, len(texts), CALL):
         part = [t or "" for t in texts[at:at + CALL]]
         for text, a, b in zip(part, one.encode(part), two.encode(part), strict=True):
-            raw = b" " + text.encode()
-            same = text and all(b"".join(map(t.written.__getitem__, ids)) == raw for t, ids in ((one, a), (two, b)))
-            yield (a, b, *boundaries(a, b, one.written, two.written)) if same else nothing
+            if text and one.writes(a, text) and two.writes(b, text):
+                yield np.array(a, np.int64), np.array(b, np.int64), *boundaries(a, b, one.length, two.length)
+            else:
+                yield NOTHING, NOTHING, NOTHING, NOTHING
 
 
 def groups(docs: DataFrame, first: str | None = None, second: str | None = None) -> DataFrame:
@@ -128,7 +143,7 @@ def groups(docs: DataFrame, first: str | None = None, second: str | None = None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(at, CALL) for b in batches for at in range(0, b.num_rows, CALL)):
-            found = [[{"a": a[i:k], "b": b[j:m]} for (i, k), (j, m) in zip(pairwise(p), pairwise(q))]
+            found = [[{"a": a[i:k], "b": b[j:m]} for (i, k), (j, m) in zip(pairwise(p), pairwise(q), strict=True)]
                      for a, b, p, q in aligned(batch.column("text").to_pylist(), *files)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(kind))], ["doc_id", "groups"])
 
@@ -136,31 +151,40 @@ def groups(docs: DataFrame, first: str | None = None, second: str | None = None)
         run, "doc_id long, groups array<struct<a: array<int>, b: array<int>>>")
 
 
-def spelled_groups(a: list[int], b: list[int], p: list[int], q: list[int]) -> str:
-    """The groups as text, like ``12,7|9;4|4,31``."""
-    x, y = ([NAMES[i] if i < len(NAMES) else str(i) for i in ids] for ids in (a, b))
-    return ";".join([f"{x[i]}|{y[j]}" if k - i == m - j == 1 else f"{','.join(x[i:k])}|{','.join(y[j:m])}"
-                     for i, k, j, m in zip(p, p[1:], q, q[1:])])
+@lru_cache(maxsize=1)
+def _marked_names(size: int) -> list[str]:
+    """Every id below ``size`` with a comma, then with a bar, then with a semicolon."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(size)]
+
+
+def spelled_groups(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray, size: int) -> str:
+    """The groups as text, like ``12,7|9;4|4,31``, for ids below ``size``."""
+    # each id goes behind those of its own side and of the other side's groups before it, the first side leading
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.repeat(q[:-1], np.diff(p))] = a
+    order[np.arange(len(b)) + np.repeat(p[1:], np.diff(q))] = b
+    order[p[1:] + q[:-1] - 1] += size
+    order[p[1:] + q[1:] - 1] += 2 * size
+    return "".join(map(_marked_names(size).__getitem__, order.tolist()))[:-1]
 
 
-def links(a: list[int], b: list[int], p: list[int], q: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def links(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct linked id pairs of a text, as a * 2^32 + b, and on how many links each stands.
 
     A group of m and n tokens has m * n links. Large groups are counted by
     distinct id, so repetitive text without common boundaries costs little.
     """
-    one, two, starts, others = (np.asarray(v, np.int64) for v in (a, b, p, q))
-    wide, high = np.diff(starts), np.diff(others)
+    wide, high = np.diff(p), np.diff(q)
     size = wide * high
     large = np.flatnonzero(size > 256)
     size[large] = 0
     group = np.repeat(np.arange(len(size)), size)
     inside = np.arange(len(group)) - np.repeat(np.cumsum(size) - size, size)
-    keys = [one[starts[group] + inside // high[group]] << 32 | two[others[group] + inside % high[group]]]
+    keys = [a[p[group] + inside // high[group]] << 32 | b[q[group] + inside % high[group]]]
     counts = [np.ones(len(group), np.int64)]
     for g in large:
-        i, m = np.unique(one[starts[g]:starts[g + 1]], return_counts=True)
-        j, n = np.unique(two[others[g]:others[g + 1]], return_counts=True)
+        i, m = np.unique(a[p[g]:p[g + 1]], return_counts=True)
+        j, n = np.unique(b[q[g]:q[g + 1]], return_counts=True)
         keys.append((i[:, None] << 32 | j).ravel())
         counts.append((m[:, None] * n).ravel())
     if not len(large):
@@ -180,13 +204,14 @@ def _chunk(number: int, ids: list[int | None], texts: list[str | None], files: t
     """One chunk's documents and pairs. Document k holds pair[entry[i]] on entry_links[i] links, ends[k-1] <= i < ends[k]."""
     out: dict = {"chunk": number, "doc_id": ids} | {
         k: [] for k in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
-    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    size = max(len(load(f).written) for f in files)
+    keys, counts = [NOTHING], [NOTHING]
     for a, b, p, q in aligned(texts, *files):
-        pair, n = links(a, b, p, q) if a else (keys[0], counts[0])
+        pair, n = links(a, b, p, q) if len(a) else (NOTHING, NOTHING)
         keys.append(pair)
         counts.append(n)
         for name, value in (("n_a", len(a)), ("n_b", len(b)), ("n_groups", max(len(p) - 1, 0)), ("n_links", int(n.sum())),
-                            ("groups_sha256", hashlib.sha256(spelled_groups(a, b, p, q).encode()).hexdigest() if a else "")):
+                            ("groups_sha256", hashlib.sha256(spelled_groups(a, b, p, q, size).encode()).hexdigest() if len(a) else "")):
             out[name].append(value)
     pair, entry, docs = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
     return out | {"ends": np.cumsum([len(k) for k in keys[1:]]), "entry": entry.astype(np.int32),

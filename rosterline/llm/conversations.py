@@ -207,7 +207,8 @@ def _audited(rows: DataFrame, block: int) -> DataFrame:
 def _turns(rows: Iterator[tuple[int | None, int, str, str]]) -> Iterator[tuple[int | None, str | None, str]]:
     """Apply edits to sorted rows (conv_id, kind, role, text), each conversation led by its audit as a row of kind 0.
 
-    Yields (conv_id, role, text): first with role None for the conversation itself, then its repaired turns.
+    Yields (conv_id, role, text): first with role None for the conversation itself, then its repaired turns. A last one
+    with role None marks the end.
     """
     conv_id, edits, state = None, iter(""), START
     for row_id, kind, role, text in chain_rows(rows, [(None, 0, "", "")]):
@@ -240,7 +241,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, int,
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names, number, out = ["conv_id", "turn", "role", "text"], 0, []
-    for conv_id, role, text in chain_rows(_turns(_read(batches)), [(None, None, "")]):
+    for conv_id, role, text in _turns(_read(batches)):
         number = 0 if role is None else number + 1
         if role is not None:
             out.append((conv_id, number - 1, role, text))
@@ -252,7 +253,7 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conv_id, digest, between = None, None, b""
-    for row_id, role, text in chain_rows(_turns(_read(batches)), [(None, None, "")]):
+    for row_id, role, text in _turns(_read(batches)):
         if role is not None:
             digest.update(between + f"{role}:{text}".encode())
             between = b"\n"

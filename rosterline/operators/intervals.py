@@ -9,6 +9,8 @@ No sweep pairs rows with each other.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -41,23 +43,24 @@ def overlap_pairs(df: DataFrame, start: str, end: str, key: str = PERSON_KEY) ->
                     .cast("long").alias("pairs")))
 
 
-def merge_episodes(df: DataFrame, start: str, end: str, key: str = PERSON_KEY) -> DataFrame:
+def merge_episodes(df: DataFrame, start: str, end: str, key: str | Sequence[str] = PERSON_KEY) -> DataFrame:
     """Merge each key's intervals that touch or overlap into episodes.
 
     Rows start a new episode when they start after the latest end seen so far
     (NULL end: never ends). Output: key, ``episode_start``, ``episode_end``
     (NULL when open) and ``stays`` (rows merged).
     """
+    keys = [key] if isinstance(key, str) else list(key)
     open_end = F.lit(OPEN_END).cast("date")
-    per_start = (df.groupBy(key, F.col(start).alias("s"))
+    per_start = (df.groupBy(*keys, F.col(start).alias("s"))
                  .agg(F.max(F.coalesce(F.col(end), open_end)).alias("e"), F.count(F.lit(1)).alias("n")))
-    w = W.partitionBy(key).orderBy("s")
+    w = W.partitionBy(*keys).orderBy("s")
     reach = F.max("e").over(w.rowsBetween(W.unboundedPreceding, -1))
     flagged = per_start.withColumn("new", F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0))
     numbered = flagged.withColumn("episode", F.sum("new").over(w.rowsBetween(W.unboundedPreceding, 0)))
-    return (numbered.groupBy(key, "episode")
+    return (numbered.groupBy(*keys, "episode")
             .agg(F.min("s").alias("episode_start"), F.max("e").alias("_end"), F.sum("n").alias("stays"))
-            .select(key, "episode_start",
+            .select(*keys, "episode_start",
                     F.when(F.col("_end") == open_end, None).otherwise(F.col("_end")).alias("episode_end"),
                     F.col("stays").cast("long").alias("stays")))
 
@@ -104,3 +107,85 @@ def previous_value(df: DataFrame, key: str, bucket: Column, order: list[Column],
     joined = inside.join(handover, [key, "_bucket"], "left")
     prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
     return joined.withColumn(name, prev).drop("_bucket", "_prev", "_rn", "_n", "_before")
+
+
+def merge_equal_neighbours(df: DataFrame, start: str, end: str, values: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Join periods of a key that touch and agree on all ``values`` (NULL equals NULL) into one.
+
+    The periods of a key must not overlap; a NULL end never ends. Output: the
+    key, ``start``, ``end`` and the values.
+    """
+    w = W.partitionBy(*key).orderBy(start)
+    state = F.struct(*values)
+    follows = F.lag(end).over(w).eqNullSafe(F.col(start)) & F.lag(state).over(w).eqNullSafe(state)
+    runs = df.withColumn("_new", F.when(follows, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_new").over(w.rowsBetween(W.unboundedPreceding, 0)))
+    last = F.max(F.coalesce(F.col(end), F.lit(OPEN_END).cast("date")))
+    return runs.groupBy(*key, "_run", *values).agg(F.min(start).alias(start), last.alias(end)).select(
+        *key, start, F.nullif(F.col(end), F.lit(OPEN_END).cast("date")).alias(end), *values)
+
+
+def without_overlaps(df: DataFrame, start: str, end: str, code: str, key: Sequence[str]) -> DataFrame:
+    """The periods of each key that hold when only one row can hold on a day.
+
+    Of the rows in force on a day the one with the latest start holds, then the
+    one with the latest end, then the one with the greatest code (NULL lowest).
+    So a row that is interrupted by a later one resumes when that one ends. An
+    open row ends at the key's next later start, or never. Rows must end after
+    they start. Periods of the result with the same code that touch are joined.
+
+    Of the rows with one start only the longest can ever hold, so a key is first
+    cut down to one row per distinct start; their number is bounded by the
+    calendar. A fold over these keeps what is still to come if nothing
+    interrupts it: each row takes its own days out of that.
+    """
+    never = F.lit(OPEN_END).cast("date")
+    per_start = df.groupBy(*key, F.col(start).alias("s")).agg(
+        F.max(F.when(F.col(end).isNotNull(), F.struct(F.col(end).alias("e"), F.col(code).alias("code")))).alias("closed"),
+        F.max(F.when(F.col(end).isNull(), F.struct(F.col(code).alias("code")))).alias("open"))
+    next_start = F.coalesce(F.lead("s").over(W.partitionBy(*key).orderBy("s")), never)
+    open_row = F.when(F.col("open").isNotNull(), F.struct(next_start.alias("e"), F.col("open.code").alias("code")))
+    rows = per_start.withColumn("row", F.greatest("closed", open_row)).groupBy(*key).agg(
+        F.array_sort(F.collect_list(F.struct("s", "row.e", "row.code"))).alias("rows"))
+    periods = f"array<struct<s: date, e: date, code: {df.schema[code].dataType.simpleString()}>>"
+
+    def cut(rows: Column, lower: Column | None, upper: Column | None) -> Column:
+        """The parts of the periods from ``lower`` on and before ``upper``."""
+        parts = F.transform(rows, lambda r: F.struct(
+            (r["s"] if lower is None else F.greatest(r["s"], lower)).alias("s"),
+            (r["e"] if upper is None else F.least(r["e"], upper)).alias("e"), r["code"].alias("code")))
+        return F.filter(parts, lambda r: r["s"] < r["e"])
+
+    nothing = F.array().cast(periods)
+    held = F.aggregate(
+        "rows", F.struct(nothing.alias("past"), nothing.alias("coming")),
+        lambda so_far, r: F.struct(F.concat(so_far["past"], cut(so_far["coming"], None, r["s"])).alias("past"),
+                                   F.concat(F.array(r), cut(so_far["coming"], r["e"], None)).alias("coming")),
+        lambda so_far: F.concat(so_far["past"], so_far["coming"]))
+    each = rows.select(*key, F.inline(held)).select(
+        *key, F.col("s").alias(start), F.nullif(F.col("e"), never).alias(end), F.col("code").alias(code))
+    return merge_equal_neighbours(each, start, end, [code], key)
+
+
+def overlay(histories: Mapping[str, DataFrame], key: str = PERSON_KEY) -> DataFrame:
+    """Lay histories over one another: (key, start_dt, end_dt, and one column per history with its code on those days).
+
+    ``histories`` maps the new column to periods (key, start_dt, end_dt, code)
+    that do not overlap within a key. The first history sets the days: others
+    are NULL where they have no period. A new row begins whenever any value changes.
+    """
+    names = list(histories)
+    changes = None
+    for name, df in histories.items():
+        # at a date where one period ends and the next begins, the one that begins counts
+        events = F.array(F.struct(F.col("start_dt").alias("d"), F.struct(F.lit(True).alias("held"), "code").alias("state")),
+                         F.struct(F.col("end_dt").alias("d"), F.struct(
+                             F.lit(False).alias("held"), F.lit(None).cast(df.schema["code"].dataType).alias("code")).alias("state")))
+        each = df.select(key, F.inline(events)).where(F.col("d").isNotNull()).groupBy(key, "d").agg(F.max("state").alias(name))
+        changes = each if changes is None else changes.unionByName(each, allowMissingColumns=True)
+    w = W.partitionBy(key).orderBy("d")
+    per_day = changes.groupBy(key, "d").agg(*[F.first(n, ignorenulls=True).alias(n) for n in names])
+    states = per_day.select(key, F.col("d").alias("start_dt"), F.lead("d").over(w).alias("end_dt"), *[
+        F.last(n, ignorenulls=True).over(w.rowsBetween(W.unboundedPreceding, 0)).alias(n) for n in names])
+    held = states.where(F.col(names[0])["held"]).select(key, "start_dt", "end_dt", *[F.col(n)["code"].alias(n) for n in names])
+    return merge_equal_neighbours(held, "start_dt", "end_dt", names, [key])

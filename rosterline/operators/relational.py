@@ -43,11 +43,12 @@ def lookup_join(df: DataFrame, dim: DataFrame, on: str | Sequence[str], max_broa
     return df.join(side, on, "inner")
 
 
-def chain_join(df: DataFrame, links: Sequence[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
-    """Inner-join a chain of tables in turn, each on its own key (slot, then location, then title...)."""
+def chain_join(df: DataFrame, links: Sequence[tuple[DataFrame, str | Sequence[str]]], how: str = "inner",
+               match_nulls: bool = False) -> DataFrame:
+    """Join a chain of tables in turn, each on its own key (slot, then location, then title...)."""
     out = df
     for other, on in links:
-        out = out.join(other, on, "inner")
+        out = null_safe_join(out, other, _keys(on), how) if match_nulls else out.join(other, on, how)
     return out
 
 

@@ -20,7 +20,7 @@ from rosterline.operators.intervals import overlap_pairs, stale_open_rows
 from rosterline.operators.relational import cohort_of, duplicate_keys, restrict_to_cohort
 from rosterline.operators.temporal import active_as_of
 from rosterline.plans import report as R
-from rosterline.schemas import HISTORY_PERIODS, PERSON_KEY, SCHEMAS
+from rosterline.schemas import HISTORY_PERIODS, PERSON_KEY, SOURCE_TABLES
 from rosterline.sources.fs import materialize
 
 Tables = Mapping[str, DataFrame]
@@ -168,7 +168,7 @@ def validate_source_tables(tables: Tables) -> DataFrame:
     people = tables["ofndr"].select(K).distinct().withColumn("_known_person", F.lit(True))
     codes = tables["body_loc_cd"].select("body_loc_cd").distinct().withColumn("_known_code", F.lit(True))
     frames = []
-    for name in SCHEMAS:
+    for name in SOURCE_TABLES:
         df = tables[name]
         first = df.columns[0]
         # distinct rows with their multiplicity: repeats are counted without a second pass

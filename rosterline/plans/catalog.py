@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rosterline.functions.dates import DEFAULT_REPORT_DATE, DEFAULT_TODAY, DateLike, as_date
 from rosterline.plans import analytics as A
 from rosterline.plans import audits as Q
+from rosterline.plans import histories as H
 from rosterline.plans import jobs as J
 from rosterline.plans import report as R
 from rosterline.schemas import REPORT_COLUMNS, SOURCE_TABLES
@@ -399,6 +400,55 @@ def writeups_trend(spark: SparkSession, location: str, today: DateLike = DEFAULT
     return A.writeups_trend(_t(spark, location, "ofndr_loc_hist", "dcpln_case"), as_date(today))
 
 
+# Clean histories and measures over time ---------------------------------------------
+
+
+def repair_histories(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Location, legal status, classification and bed histories without overlaps; impossible rows go to a table of their own."""
+    root = root or job_dir(spark, "repair_histories", location)
+    return J.repair_histories(spark, _t(spark, location, *H.STATE_CODES), root)
+
+
+def person_state_periods(spark: SparkSession, location: str) -> DataFrame:
+    """Facility, legal status and custody level of each person side by side, a new row whenever any of them changes."""
+    return H.person_state_periods(_t(spark, location, "ofndr_loc_hist", "ofndr_lgl_stat", "ofndr_clfn"))
+
+
+def average_daily_population(spark: SparkSession, location: str, first_month: DateLike = DEFAULT_FIRST_MONTH,
+                             last_month: DateLike = DEFAULT_LAST_MONTH, today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    """Average and peak number of people held per facility and month, counted day by day."""
+    return H.average_daily_population(_roster(spark, location), as_date(first_month), as_date(last_month), as_date(today))
+
+
+def disciplinary_disparity(spark: SparkSession, location: str, first_date: DateLike = DEFAULT_FIRST_MONTH,
+                           last_date: DateLike = DEFAULT_REPORT_DATE, today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    """Disciplinary case rates by facility, race group and sex, per 1,000 days held."""
+    return H.disciplinary_disparity(_roster(spark, location, "dcpln_case"), as_date(first_date), as_date(last_date), as_date(today))
+
+
+def return_to_custody_curve(spark: SparkSession, location: str, today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    """For each release year, the share of released people still out after each number of days."""
+    return H.return_to_custody_curve(_t(spark, location, "ofndr_loc_hist", "body_loc_cd"), as_date(today))
+
+
+def time_to_sentence(spark: SparkSession, location: str, today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    """When the person was first held as sentenced in each custody episode, and the days held before that."""
+    return H.time_to_sentence(_t(spark, location, "ofndr_loc_hist", "ofndr_lgl_stat"), as_date(today))
+
+
+def facility_occupancy(spark: SparkSession, location: str, report_date: DateLike = DEFAULT_REPORT_DATE,
+                       today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    """People held per facility on D against its beds and their capacity."""
+    d, t = _dates(report_date, today)
+    return H.facility_occupancy(_roster(spark, location, "dio_bed"), d, t)
+
+
+def roster_field_changes(spark: SparkSession, location: str, first_date: DateLike = DEFAULT_PREVIOUS_DATE,
+                         second_date: DateLike = DEFAULT_REPORT_DATE, today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    """What changed between two roster reports for people on both."""
+    return H.roster_field_changes(roster_report(spark, location, first_date, today), roster_report(spark, location, second_date, today))
+
+
 # Audits ---------------------------------------------------------------------------
 
 

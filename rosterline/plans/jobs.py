@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterline.functions.dates import month_ends
+from rosterline.plans import histories as H
 from rosterline.plans import report as R
 from rosterline.schemas import HISTORY_PERIODS, REPORT_COLUMNS, REPORT_SCHEMA, SCHEMAS, SOURCE_TABLES
 from rosterline.sources import export as X
@@ -103,3 +104,16 @@ def monthly_report_backfill(spark: SparkSession, tables: dict[str, DataFrame], r
     wanted = [d.isoformat() for d in month_ends(first_month, last_month)]
     out = spark.read.schema(BACKFILL_SCHEMA).parquet(root)
     return out.where(F.col("report_date").cast("string").isin(wanted)).select("report_date", *REPORT_COLUMNS)
+
+
+def repair_histories(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write the repaired periods of all histories to ``root``/periods and the rows set aside to ``root``/set_aside.
+
+    Returns the written periods. Running again replaces both tables.
+    """
+    targets = {f"{root.rstrip('/')}/periods": H.repaired_periods(tables), f"{root.rstrip('/')}/set_aside": H.impossible_rows(tables)}
+    for path, df in targets.items():
+        assert_replaceable(spark, path)
+        df.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    periods = next(iter(targets))
+    return spark.read.schema(targets[periods].schema).parquet(periods).select(*targets[periods].columns)

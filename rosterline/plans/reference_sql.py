@@ -4,8 +4,9 @@ Each ``sql/<query>.sql`` file states independently what a packaged query
 returns, over the source tables registered as views under their own names.
 Files starting with ``_`` are shared CTE fragments, pulled in through
 ``{population_ctes}`` (the recoded roster), ``{population_ctes_previous}`` (the
-same for the earlier comparison date) and ``{report_ctes}`` (the enrichments
-and the report). ``{report_date}``, ``{today}`` and the other placeholders are
+same for the earlier comparison date), ``{report_ctes}`` (the enrichments and the
+report), ``{facility_ctes}`` (facility labels) and ``{repaired_ctes}`` (histories
+without overlaps). ``{report_date}``, ``{today}`` and the other placeholders are
 filled with the packaged defaults, so the SQL and the Spark query answer the
 same question; a file may override a value with a ``-- param: name = value`` line.
 """
@@ -26,6 +27,7 @@ PARAMETERS = {
     "today": f"DATE '{DEFAULT_TODAY.isoformat()}'",
     "month_start": f"DATE '{DEFAULT_REPORT_DATE.replace(day=1).isoformat()}'",
     "previous_date": "DATE '2026-05-31'",
+    "previous_month_start": "DATE '2026-05-01'",
     "first_month_end": "DATE '2026-01-31'",
     "last_month_end": "DATE '2026-06-30'",
     "known_at": f"TIMESTAMPTZ '{(DEFAULT_REPORT_DATE + dt.timedelta(days=1)).isoformat()} 00:00:00+00'",
@@ -69,13 +71,18 @@ def reference_sql(name: str, **params: str) -> str:
         text = text.replace("{monthly_reports}", _monthly_reports())
     if "{monthly_status_mix}" in text:
         text = text.replace("{monthly_status_mix}", _monthly_status_mix())
+    if "{previous_report}" in text:
+        text = text.replace("{current_report}", reference_sql("roster_report")).replace("{previous_report}", reference_sql(
+            "roster_report", report_date=PARAMETERS["previous_date"], month_start=PARAMETERS["previous_month_start"]))
     values = {**PARAMETERS, **dict(_PARAM_LINE.findall(text)), **params}
     text = _PARAM_LINE.sub("", text)
     previous = _fragment("_population_ctes").replace("{report_date}", "{previous_date}").replace(
         "{month_start}", "{previous_month_start}")
     text = (text.replace("{population_ctes_previous}", previous)
             .replace("{population_ctes}", _fragment("_population_ctes"))
-            .replace("{report_ctes}", _fragment("_report_ctes")))
+            .replace("{report_ctes}", _fragment("_report_ctes"))
+            .replace("{facility_ctes}", _fragment("_facility_ctes"))
+            .replace("{repaired_ctes}", _fragment("_repaired_ctes")))
     for _ in range(2):
         for k, v in values.items():
             text = text.replace("{" + k + "}", v)

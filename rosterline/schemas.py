@@ -74,8 +74,12 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# Tables that the roster report is built from, landed and checked together.
 SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Bed register: the beds as they are now, without dates
+SCHEMAS["dio_bed"] = _struct(("bed_id", _L), ("body_loc_cd", _L), ("bed_cpcty", _I))
+
 # History tables and their (start, end) columns; end is exclusive and NULL means open.
 HISTORY_PERIODS: dict[str, tuple[str, str]] = {
     "ofndr_loc_hist": ("assgn_dt", "end_dt"),

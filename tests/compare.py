@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("ofndr", "ofndr_dob", "body_loc_cd", "ofndr_loc_hist", "ofndr_lgl_stat", "prsn_rlse", "ad_seg_typ",
-          "dio_ofndr_bed", "parole_elig_dt", "ofndr_clfn", "dcpln_case", "wrk_prog_assign")
+          "dio_ofndr_bed", "parole_elig_dt", "ofndr_clfn", "dcpln_case", "wrk_prog_assign", "dio_bed")
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
@@ -28,6 +28,8 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, float):

@@ -15,10 +15,11 @@ import heapq
 import math
 import os
 import re
-from array import array
-from collections.abc import Iterable, Iterator
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 # Stands for a text's own "▁", which is spelled in bytes so that decoding can tell it from a space. No UTF-8 text has it.
 OWN_MARK = "\udfff"
-LETTER = r"[^\W\d_]"
+# Superscripts and fractions are no letters here, as pieces join them with signs.
+LETTER = r"[^\W\d_²³¹¼½¾]"
 # A line break, or spaces with the letters or the other characters that follow.
 UNIT = re.compile(f"\n|{SPACE}*{LETTER}+|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])+|{SPACE}+")
-# Distinct words that a worker remembers, about 350 bytes each, and texts that it turns into one batch.
-REMEMBERED = 450_000
+# Bytes that a worker's knowledge of words may take, and texts that it turns into one batch.
+REMEMBERED = 250 << 20
 BATCH = 200
 
 
@@ -69,8 +71,9 @@ def load_vocabulary(model_file: str) -> Vocabulary:
             pieces[name] = (i, sp.get_score(i))
     if len(byte_ids) < 256:
         raise ValueError(f"{model_file} has no byte fallback, so texts could not be decoded exactly")
-    # The few pieces that go over a word's end are left out, so that words can be searched on their own.
-    pieces = {p: x for p, x in pieces.items() if len(UNIT.findall(p)) == 1}
+    across = [p for p in pieces if len(UNIT.findall(p)) != 1]
+    if across:
+        raise ValueError(f"{model_file} has pieces that go over a word's end, so words cannot be searched on their own: {across[:5]}")
     scores = [s for _, s in pieces.values()]
     if all(s == int(s) for s in scores):
         pieces = {p: (i, -math.log(10 - s)) for p, (i, s) in pieces.items()}
@@ -149,98 +152,153 @@ def best_and_loss(unit: str, vocab: Vocabulary) -> tuple[tuple[int, ...], float,
     return tuple(i for ids in reversed(picked) for i in ids), reach[-1], max(reach[-1] - second, 0.0)
 
 
-class _Words(dict):
-    """What a worker knows of words: (ids as int32 bytes, best score, loss of the second-best segmentation).
+class Words(dict):
+    """What a worker knows of words: word to number, and by number the ids, score and loss of a segmentation.
 
-    When it is half full, words not used since the last time are forgotten.
+    The loss says how much less the word's second-best segmentation scores.
+    Further segmentations that were searched for have numbers of their own.
     """
 
     def __init__(self, vocab: Vocabulary):
         super().__init__()
         self.vocab = vocab
-        self.older: dict[str, tuple[bytes, float, float]] = {}
-
-    def __missing__(self, unit: str) -> tuple[bytes, float, float]:
-        if len(self) >= REMEMBERED // 2:
-            self.older = dict(self)
-            self.clear()
-        known = self.older.pop(unit, None)
-        if known is None:
-            ids, score, loss = best_and_loss(unit, self.vocab)
-            known = (_packed(ids), score, loss)
-        self[unit] = known
-        return known
-
-
-_words: dict[str, _Words] = {}
-
-
-def remembered_words(vocab: Vocabulary) -> _Words:
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.ids, self.end = np.zeros(1 << 16, np.int32), np.zeros(1 << 14, np.int64)
+        self.score, self.loss = np.zeros(1 << 14), np.zeros(1 << 14)
+        self.known, self.text_bytes = 0, 0
+        self.further: dict[int, list[tuple[float, int]]] = {}
+
+    def make_room(self) -> None:
+        """Forget all words once they take more than ``REMEMBERED`` bytes. Not while their numbers are in use."""
+        if self.text_bytes + self.ids.nbytes + 3 * self.end.nbytes > REMEMBERED:
+            self.forget()
+
+    def add(self, ids: tuple[int, ...], score: float, loss: float) -> int:
+        number, self.known = self.known + 1, self.known + 1
+        if self.known >= len(self.end):
+            self.end, self.score, self.loss = (np.concatenate([v, np.zeros_like(v)]) for v in (self.end, self.score, self.loss))
+        start = int(self.end[number - 1])
+        end = start + len(ids)
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), np.int32)])
+        self.ids[start:end] = ids
+        self.end[number], self.score[number], self.loss[number] = end, score, loss
+        return number
+
+    def __missing__(self, unit: str) -> int:
+        self.text_bytes += sys.getsizeof(unit) + 120
+        self[unit] = number = self.add(*best_and_loss(unit, self.vocab))
+        return number
+
+    def ways(self, unit: str, n: int) -> list[tuple[float, int]]:
+        """The ``n`` best segmentations of a word as (how much less than the best they score, number)."""
+        number = self[unit]
+        found = self.further.get(number, [])
+        if len(found) < n:
+            own, best = tuple(self.ids[self.end[number - 1]:self.end[number]].tolist()), float(self.score[number])
+            others = [way for way in n_best(unit, self.vocab, n) if way[1] != own][:n - 1]
+            found = [(0.0, number), *((max(best - score, 0.0), self.add(ids, score, 0.0)) for score, ids in others)]
+            self.further[number] = found + [(math.inf, number)] * (n - len(found))
+            self.text_bytes += 200 * n
+        return self.further[number][:n]
+
+    def spelled(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these segmentations in a row, and where each ends."""
+        start = self.end[numbers - 1]
+        size = self.end[numbers] - start
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+
+_words: dict[str, Words] = {}
+
+
+def remembered_words(vocab: Vocabulary) -> Words:
     """The words that this process knows, kept from task to task for one vocabulary at a time."""
     if vocab.name not in _words:
         _words.clear()
-        _words[vocab.name] = _Words(vocab)
+        _words[vocab.name] = Words(vocab)
     return _words[vocab.name]
 
 
-def _packed(ids: Iterable[int]) -> bytes:
-    return array("i", ids).tobytes()
+def cheapest_changes(loss: np.ndarray, n: int) -> list[int]:
+    """Where the ``n`` smallest losses stand, the first ones on ties."""
+    if len(loss) > 4 * n:
+        bound = np.partition(loss, n - 1)[n - 1]
+        places = np.flatnonzero(loss <= bound)
+        return places[np.argsort(loss[places], kind="stable")[:n]].tolist()
+    return np.argsort(loss, kind="stable")[:n].tolist()
+
+
+@dataclass
+class Encoded:
+    """Segmentations of several texts: ``count`` of each text; score and end in ``ids`` of each segmentation."""
+
+    count: list[int]
+    score: list[float]
+    end: np.ndarray
+    ids: np.ndarray
+
+    def arrow(self, spelled: int) -> pa.ListArray:
+        """Lists of (score, pieces), with NULL pieces beyond the first ``spelled`` of each text."""
+        rank = np.concatenate([np.arange(c) for c in self.count]) if self.count else np.zeros(0, int)
+        size = np.diff(self.end, prepend=0)
+        shown = np.repeat(rank < spelled, size)
+        ends = np.concatenate([[0], np.cumsum(np.where(rank < spelled, size, 0))]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(self.ids[shown]), mask=pa.array(rank >= spelled))
+        each = pa.StructArray.from_arrays([pa.array(self.score, pa.float64()), lists], names=["score", "pieces"])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(self.count)]).astype(np.int32)), each)
 
 
-def encode_text(text: str, words: _Words, n: int, spelled: int) -> list[tuple[float, bytes | None]]:
-    """The ``n`` best segmentations of a whole text as (score, int32 ids), best first; ids for the first ``spelled``.
+def encode_texts(texts: list[str], words: Words, n: int) -> Encoded:
+    """The ``n`` best segmentations of every text, best first.
 
     A segmentation among the n best changes only words whose second-best
     segmentation is among the n - 1 that cost least, so only those are combined.
     """
-    if not text:
-        return [(0.0, b"")]
-    units = UNIT.findall(SPACE + text.replace(SPACE, OWN_MARK).replace(" ", SPACE))
-    ids, scores, losses = zip(*map(words.__getitem__, units), strict=True)
-    total = math.fsum(scores)
-    mixes: list[tuple[float, tuple[tuple[int, tuple[int, ...]], ...]]] = [(0.0, ())]
-    for i in heapq.nsmallest(n - 1, range(len(units)), key=losses.__getitem__):
-        ways = n_best(units[i], words.vocab, n)
-        mixes = heapq.nsmallest(n, [(loss + ways[0][0] - score, (*picks, (i, way)))
-                                    for loss, picks in mixes for score, way in ways])
-    out: list[tuple[float, bytes | None]] = []
-    for loss, picks in mixes:
-        if len(out) < spelled:
-            chosen = list(ids)
-            for i, way in picks:
-                chosen[i] = _packed(way)
-            out.append((total - loss, b"".join(chosen)))
-        else:
-            out.append((total - loss, None))
-    return out
-
-
-def piece_bytes(vocab: Vocabulary) -> list[bytes]:
+    words.make_room()
+    units = [UNIT.findall(SPACE + t.replace(SPACE, OWN_MARK).replace(" ", SPACE)) if t else [] for t in texts]
+    bounds = np.cumsum([0, *map(len, units)]).tolist()
+    numbers = np.fromiter(map(words.__getitem__, chain.from_iterable(units)), np.int64, bounds[-1])
+    score, loss = words.score[numbers], words.loss[numbers]
+    rows, count, scores = [], [], []
+    for own, start, end in zip(units, bounds, bounds[1:]):
+        total, mixes = float(score[start:end].sum()), [(0.0, ())]
+        for i in cheapest_changes(loss[start:end], n - 1) if n > 1 else ():
+            ways = words.ways(own[i], n)
+            mixes = heapq.nsmallest(n, [(less + more, (*picks, (i, rank, way))) for less, picks in mixes
+                                        for rank, (more, way) in enumerate(ways) if more < math.inf])
+        for k, (less, picks) in enumerate(mixes):
+            row = numbers[start:end]
+            if k:  # the first changes nothing
+                row = row.copy()
+                for i, _, way in picks:
+                    row[i] = way
+            rows.append(row)
+            scores.append(total - less)
+        count.append(len(mixes))
+    ids, ends = words.spelled(np.concatenate(rows) if rows else numbers)
+    return Encoded(count, scores, np.concatenate([[0], ends])[np.cumsum(list(map(len, rows)), dtype=np.int64)], ids)
+
+
+def piece_bytes(vocab: Vocabulary) -> pa.Array:
     """What every id writes; nothing for control ids."""
     written = {p[1][0]: name.replace(SPACE, " ").encode() for name, p in vocab.pieces.items() if p}
     written |= {i: bytes([b]) for b, i in enumerate(vocab.byte_ids)}
-    return [written.get(i, b"") for i in range(max(written) + 1)]
-
+    return pa.array([written.get(i, b"") for i in range(max(written) + 1)], pa.large_binary())
 
-def decode_ids(ids: np.ndarray, written: list[bytes]) -> bytes:
-    """The text in UTF-8 that ids write, without the space that encoding puts before the first word."""
-    return b"".join(map(written.__getitem__, ids.tolist()))[1:]
 
-
-def _lists(values: pa.Array, lengths: list[int | None]) -> pa.ListArray:
-    """Cut ``values`` into lists of these lengths; None makes a NULL."""
-    ends = np.cumsum([0, *(n or 0 for n in lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), values, mask=pa.array([n is None for n in lengths], pa.bool_()))
-
-
-def _segmentations(found: list[list[tuple[float, bytes | None]]]) -> pa.ListArray:
-    """What ``encode_text`` gives for several texts, as lists of (score, pieces)."""
-    ways = [way for f in found for way in f]
-    ids = pa.array(np.frombuffer(b"".join(i or b"" for _, i in ways), np.int32))
-    each = pa.StructArray.from_arrays(
-        [pa.array([score for score, _ in ways], pa.float64()),
-         _lists(ids, [None if i is None else len(i) // 4 for _, i in ways])], names=["score", "pieces"])
-    return _lists(each, [len(f) for f in found])
+def written_texts(ids: np.ndarray, ends: np.ndarray, written: pa.Array) -> list[bytes]:
+    """The texts in UTF-8 that lists of ids write, without the space that encoding puts before the first word."""
+    each = written.take(pa.array(ids))
+    if not len(each):
+        return [b""] * len(ends)
+    _, offsets, data = each.buffers()
+    places = np.frombuffer(offsets, np.int64)[np.concatenate([[0], ends])].tolist()
+    return [bytes(data[start + 1:end]) if end > start else b"" for start, end in zip(places, places[1:])]
 
 
 def encode(docs: DataFrame, vocab: Vocabulary, n: int = 4, spelled: int = 1) -> DataFrame:
@@ -252,11 +310,9 @@ def encode(docs: DataFrame, vocab: Vocabulary, n: int = 4, spelled: int = 1) ->
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered_words(vocab)
-        for b in batches:
-            for at in range(0, b.num_rows, BATCH):
-                part = b.slice(at, BATCH)
-                found = [encode_text(t or "", words, n, spelled) for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, _segmentations(found)], names=["doc_id", "text", "s"])
+        for b in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
+            found = encode_texts([t or "" for t in b.column("text").to_pylist()], words, n)
+            yield pa.RecordBatch.from_arrays([*b.columns, found.arrow(spelled)], names=["doc_id", "text", "s"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, text string, s array<struct<score: double, pieces: array<int>>>").withColumnRenamed(
@@ -275,23 +331,24 @@ def decode(encoded: DataFrame, vocab: Vocabulary, column: str = "pieces") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
             lists = b.column(column)
-            ids, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_pylist()
-            texts = [decode_ids(ids[s:e], written).decode("utf-8", "replace") if known else None
-                     for s, e, known in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)]
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(texts, pa.string())], names=[*b.schema.names, "decoded"])
+            ends = np.cumsum([len(x) if x is not None else 0 for x in lists.to_pylist()], dtype=np.int64)
+            texts = written_texts(lists.flatten().to_numpy(zero_copy_only=False), ends, written)
+            decoded = [t.decode("utf-8", "replace") if known else None for t, known in zip(texts, lists.is_valid().to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(decoded, pa.string())], names=[*b.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, f"{schema},decoded:string")
 
 
 def segment(docs: DataFrame, model_file: str | None = None, spelled: int = 4) -> DataFrame:
-    """Encode every text and decode it again: doc_id, n_pieces, pieces (best segmentation), scores, exact, segmentations.
-
-    ``segmentations`` has the four best as (score, pieces), best first, and
-    ``scores`` their scores; ``pieces`` is NULL beyond the first ``spelled``.
-    ``exact`` says whether each that is spelled out decodes to the text.
-    ``model_file`` defaults to
-    piece_bpe_32k.model in the folder that the environment variable
-    TOKENIZER_DIR names. It is read on the driver only.
+    """Encode every text and decode it again: (doc_id, n_pieces, exact, segmentations).
+
+    ``segmentations`` has the four best as (score, pieces), best first;
+    ``pieces`` is NULL beyond the first ``spelled``. ``n_pieces`` counts those of
+    the best. ``exact`` says whether all four decode to the text. NULL and empty
+    texts have one segmentation without pieces; of a very long text, all four are
+    in memory at once. ``model_file`` defaults to piece_bpe_32k.model in the
+    folder that the environment variable TOKENIZER_DIR names. It is read on the
+    driver only.
     """
     vocab = load_vocabulary(model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     written = piece_bytes(vocab)
@@ -301,14 +358,12 @@ def segment(docs: DataFrame, model_file: str | None = None, spelled: int = 4) ->
         words = remembered_words(vocab)
         for b in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
             texts = [t or "" for t in b.column("text").to_pylist()]
-            found = [encode_text(t, words, 4, spelled) for t in texts]
-            exact = [all(decode_ids(np.frombuffer(i, np.int32), written) == raw for _, i in f if i is not None)
-                     for f, raw in zip(found, map(str.encode, texts), strict=True)]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(exact), _segmentations(found)],
+            found = encode_texts(texts, words, 4)
+            back = iter(written_texts(found.ids, found.end, written))
+            exact = [all([next(back) == raw for _ in range(n)]) for raw, n in zip(map(str.encode, texts), found.count, strict=True)]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(exact), found.arrow(spelled)],
                                              names=["doc_id", "exact", "segmentations"])
 
-    best = F.col("segmentations")[0]["pieces"]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, exact boolean, segmentations array<struct<score: double, pieces: array<int>>>").select(
-        "doc_id", F.size(best).alias("n_pieces"), best.alias("pieces"), F.col("segmentations.score").alias("scores"), "exact",
-        "segmentations")
+        "doc_id", F.size(F.col("segmentations")[0]["pieces"]).alias("n_pieces"), "exact", "segmentations")

@@ -196,12 +196,29 @@ def test_segmentations_decode_exactly_and_are_the_best(spark, docs):
     four = pieces.segment(docs).collect()
     assert all(r.exact for r in four) and len(four) == len(TEXTS)
     assert all(s.pieces is not None for r in four for s in r.segmentations)
-    assert all(len({tuple(s.pieces) for s in r.segmentations}) == len(r.scores) for r in four)
-    assert max(len(r.scores) for r in four) == 4
+    assert all(len({tuple(s.pieces) for s in r.segmentations}) == len(r.segmentations) for r in four)
+    assert max(len(r.segmentations) for r in four) == 4
     two = pieces.encode(docs, vocab, n=2, spelled=2).select("text", F.explode("segmentations").alias("s")).select("text", "s.*")
     assert pieces.decode(two, vocab).where("decoded <> coalesce(text, '')").count() == 0
 
 
+def test_segmentations_of_whole_texts_are_the_best_of_all():
+    """Every way to cut short texts, their units put together, against what is found; also after forgetting everything."""
+    vocab = pieces.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = pieces.Words(vocab)
+    short = ["the cat", "a b c\nd", "", "x² ½.", "1,5 ok ok", "▁ é"]
+    for _ in range(2):
+        found = pieces.encode_texts(short, words, 4)
+        scores = iter(found.score)
+        for text, count in zip(short, found.count, strict=True):
+            units = pieces.UNIT.findall(pieces.SPACE + text.replace(pieces.SPACE, pieces.OWN_MARK).replace(" ", pieces.SPACE)) if text else []
+            every = [0.0]
+            for unit in units:
+                every = [a + b for a in every for b, _ in pieces.n_best(unit, vocab, 50)]
+            assert [next(scores) for _ in range(count)] == pytest.approx(sorted(every, reverse=True)[:4])
+        words.forget()
+
+
 def test_archives_round_trip_and_open_elsewhere(spark):
     pages = spark.createDataFrame([(1, "http://a/é", "<p>é</p>"), (2, None, "<p>é</p>"), (3, "http://b", None), (4, "u", "")],
                                   "page_id long, url string, html string")

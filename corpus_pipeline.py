@@ -59,7 +59,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The SentencePiece ids of every text in the mix."""
-    return pieces.segment(docs, spelled=1).drop("segmentations")
+    encoded = pieces.segment(docs, spelled=1)
+    return encoded.select("doc_id", "n_pieces", F.col("segmentations")[0]["pieces"].alias("pieces"), "exact")
 
 
 STAGES = [

@@ -29,7 +29,7 @@ LONG_BLOCK = 10
 STOP_WORD_SHARE = 0.1
 LINK_SHARE = 0.5
 
-# Elements that never hold the main text, those that hold it, and those that end a block.
+# Elements that are never read, those that hold no main text, those that hold it, and those that end a block.
 UNREAD = frozenset("script style title noscript template textarea select button iframe svg object canvas".split())
 ASIDE = frozenset("nav aside form footer dialog menu".split())
 MAIN = frozenset("article main".split())
@@ -96,14 +96,16 @@ class _Page(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                _, aside, main, hint = self.open[-1] if self.open else ("", False, 0, "")
+                around = (element for element in reversed(self.open) if element[0] not in UNREAD)
+                _, aside, main, hint = next(around, ("", False, 0, ""))
                 self.blocks.append(Block(text, self.linked, aside, main, hint))
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            self.end_block()
-            self.in_link = False
+            if tag not in UNREAD:  # these may stand in the middle of a sentence
+                self.end_block()
+                self.in_link = False
             if tag in CONTAINERS:
                 _, aside, main, hint = self.open[-1] if self.open else ("", False, 0, "")
                 named = dict(attrs)
@@ -125,7 +127,8 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
-            self.end_block()
+            if tag not in UNREAD:
+                self.end_block()
             if tag in CONTAINERS:
                 at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
                 if at is not None:

@@ -57,18 +57,18 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], volume: float, re
                           .alias("target"))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1.5, repeat: float = 2.0) -> DataFrame:
-    """How often the mix takes each document, with the sizes behind it.
+def word_sizes(docs: DataFrame) -> DataFrame:
+    """(doc_id, source, size in words, hash h) of every document, written once."""
+    return keep(docs.select("doc_id", "source", word_count(whole(F.col("text"))).alias("size"),
+                            F.xxhash64("doc_id").alias("h")), "mix-sizes")
 
-    Returns one row per input row: doc_id, source, size (words), source_size,
-    target (the source's), copies, taken (size * copies). A source whose target
-    is above its size is taken whole as often as it fits, and the rest comes
-    from the documents below the hash threshold. Each source's taken words
-    differ from its target by at most about half a document. NULL texts have
-    size 0, NULL is a source of its own, and rows that repeat an id go together.
+
+def thresholds(sizes: DataFrame, weights: Sequence[float], volume: float, repeat: float) -> DataFrame:
+    """One row per source: source_size, target, ``every`` (times that all of it is taken) and ``edge``.
+
+    The documents taken once more are those with a hash below ``edge``, the
+    bucket at every level in which the source's budget runs out.
     """
-    sizes = keep(docs.select("doc_id", "source", word_count(whole(F.col("text"))).alias("size"),
-                             F.xxhash64("doc_id").alias("h")), "mix-sizes")
     targets = source_targets(sizes, weights, volume, repeat)
     whole_takes = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     state = keep(targets.select("source", "source_size", "target", whole_takes.alias("every"),
@@ -98,14 +98,43 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1
             "source", "source_size", "target", "every",
             (F.col("rest") - F.coalesce(F.col("c.upto") - F.col("c.words"), F.lit(0))).alias("rest"),
             F.concat("edge", F.array(edge)).alias("edge")), "mix-sources")
+    return state.select("source", "source_size", "target", "every", "edge")
+
 
+def copies() -> Column:
+    """How often the mix takes a document with the hash ``h``, given its source's thresholds."""
     below = F.lit(False)
     for k in reversed(range(LEVELS)):
         edge = F.get("edge", F.lit(k))
         below = (_bucket(k) < edge) | ((_bucket(k) == edge) & below)
-    copies = (F.col("every") + below.cast("long")).cast("int")
-    return _with_source(sizes, state).select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                                             (F.col("size") * copies).cast("long").alias("taken"))
+    return (F.col("every") + below.cast("long")).cast("int")
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1.5, repeat: float = 2.0) -> DataFrame:
+    """How often the mix takes each document, with the sizes behind it.
+
+    Returns one row per input row: doc_id, source, size (words), source_size,
+    target (the source's), copies, taken (size * copies). A source whose target
+    is above its size is taken whole as often as it fits, and the rest comes
+    from the documents below the hash threshold. Each source's taken words
+    differ from its target by at most about half a document. NULL texts have
+    size 0, NULL is a source of its own, and rows that repeat an id go together.
+    """
+    sizes = word_sizes(docs)
+    taken = _with_source(sizes, thresholds(sizes, weights, volume, repeat)).withColumn("copies", copies())
+    return taken.select("doc_id", "source", "size", "source_size", "target", "copies",
+                        (F.col("size") * F.col("copies")).cast("long").alias("taken"))
+
+
+def draw(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), volume: float = 1.5, repeat: float = 2.0) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as ``mix`` takes it, with all its columns.
+
+    Only the thresholds, one row per source, are joined to the documents, so no text is moved.
+    """
+    limits = thresholds(word_sizes(docs), weights, volume, repeat)
+    rows = docs.select("source", F.xxhash64("doc_id").alias("h"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    times = F.array_repeat(F.lit(0), copies())
+    return _with_source(rows, limits).select("row", F.explode(times).alias("_")).select("row.*")
 
 
 def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:

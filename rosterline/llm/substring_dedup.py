@@ -15,7 +15,6 @@ once, not once per document.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,7 +69,7 @@ def _minimisers(window: int):
 def _pack(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            docs, texts, marks = (b.column(c).to_pylist() for c in ("doc_id", "text", "shared"))
+            docs, versions, texts, marks = (b.column(c).to_pylist() for c in ("doc_id", "version", "text", "shared"))
             runs, packs = [(np.empty(0, np.int64),) * 2], []
             for text, shared in zip(texts, marks, strict=True):
                 words = split_words(text)
@@ -81,8 +80,8 @@ def _pack(window: int):
                           zip(first[mine].tolist(), (first + count + window - 1)[mine].tolist(), strict=True)]
             m, first = (np.concatenate(x) for x in zip(*runs, strict=True))
             yield pa.RecordBatch.from_arrays(
-                [_repeated(docs, [len(x) for x, _ in runs[1:]]), pa.array(first.astype(np.int32)), pa.array(m),
-                 pa.array(packs, pa.binary())], names=["doc_id", "start", "m", "pack"])
+                [*(_repeated(ids, [len(x) for x, _ in runs[1:]]) for ids in (docs, versions)), pa.array(first.astype(np.int32)),
+                 pa.array(m), pa.array(packs, pa.binary())], names=["doc_id", "version", "start", "m", "pack"])
 
     return run
 
@@ -131,25 +130,25 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     smaller id; windows are judged on the texts as given. ``kept`` has one space
     between words. Texts shorter than a window, empty and NULL texts lose
     nothing. A document with a NULL id keeps its text and takes none from others;
-    rows that repeat an id with the same text are one document.
+    texts that share an id take nothing from each other.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    marks = texts.where("doc_id IS NOT NULL").mapInArrow(_minimisers(window), "m long, doc_id long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("version"))
+    marks = texts.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(_minimisers(window), "m long, doc_id long")
     shared = keep(marks.groupBy("m").agg(F.count("*").alias("n")).where("n > 1").select("m"), "shared-minimisers")
     by_doc = keep(marks.join(shared, "m").groupBy("doc_id").agg(F.collect_list("m").alias("shared")), "marked-documents")
     texts = keep(texts.join(by_doc, "doc_id", "left"), "marked-texts")
 
-    packs = keep(texts.where("shared IS NOT NULL").mapInArrow(_pack(window), "doc_id long, start int, m long, pack binary")
+    packs = keep(texts.where("shared IS NOT NULL").mapInArrow(_pack(window), "doc_id long, version long, start int, m long, pack binary")
                  .withColumn("digest", F.xxhash64("pack")), "packed-windows")
     distinct = keep(packs.groupBy("m", "pack").agg(F.min("doc_id").alias("doc_id")), "distinct-windows")
     firsts = (distinct.withColumn("digest", F.xxhash64("pack")).repartition("m").sortWithinPartitions("m", "doc_id")
               .mapInArrow(_first_holders(window), "m long, digest long, firsts array<long>"))
     earlier = F.filter(F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i)),
                        lambda p: p.isNotNull())
-    starts = keep(packs.select("doc_id", "start", "m", "digest").join(firsts, ["m", "digest"])
-                  .select("doc_id", earlier.alias("starts")).where(F.size("starts") > 0)
-                  .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
+    starts = keep(packs.select("doc_id", "version", "start", "m", "digest").join(firsts, ["m", "digest"])
+                  .select("doc_id", "version", earlier.alias("starts")).where(F.size("starts") > 0)
+                  .groupBy("doc_id", "version").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeated-windows")
 
     none = texts.where("shared IS NULL").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts"))
-    some = texts.where("shared IS NOT NULL").join(starts, "doc_id", "left").select("doc_id", "text", "starts")
+    some = texts.where("shared IS NOT NULL").join(starts, ["doc_id", "version"], "left").select("doc_id", "text", "starts")
     return none.union(some).mapInArrow(_cut(window), "doc_id long, n_words long, n_removed long, kept string")

@@ -132,7 +132,8 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, written:
 
     The payload is the html in UTF-8; NULL is empty. Of pages with equal
     payloads of at least ``least_bytes``, the one with the largest id is the
-    response and the others revisit it; a NULL id is never referred to. A task
+    response and the others revisit it; a NULL id is never referred to. Every
+    row is a record of its own, also where ids repeat. A task
     writes one file and renames it when complete, so a task that runs again
     replaces its own file.
     """
@@ -141,9 +142,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, written:
     prints = pages.select("page_id", F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("n")).where(
         F.col("n") >= least_bytes)
     groups = prints.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = prints.drop("n").join(groups, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("payload")).join(
-        revisits, "page_id", "left")
+    revisits = prints.drop("n").join(groups, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("payload"), F.sha2(html, 256).alias("digest")).join(
+        revisits, ["page_id", "digest"], "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(folder)

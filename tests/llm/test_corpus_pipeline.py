@@ -26,3 +26,19 @@ def test_the_mix_takes_no_document_more_than_twice_when_ids_repeat(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     taken = Counter(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect()))
     assert taken and max(taken.values()) <= 2
+
+
+def test_the_whole_pipeline_keeps_clashing_columns_and_takes_an_empty_table(spark, tmp_path):
+    rows = [(n, text, "a", n, 1, "x") for n, text in enumerate([ONE, ONE, TWO, SIX, "too short", None])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int, _copies int, h string")
+    step = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        step = stage(spark, step, "")
+        assert step.columns == docs.columns
+    left = Counter(r.doc_id for r in step.collect())
+    assert set(left) <= {0, 2, 3} and max(left.values()) <= 2
+    docs.write.parquet(str(tmp_path / "some" / "documents.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path / "some"))
+    assert Counter(r.doc_id for r in out.collect()) == left and out.where("NOT exact OR n_pieces <> size(pieces)").count() == 0
+    docs.limit(0).write.parquet(str(tmp_path / "none" / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path / "none")).count() == 0

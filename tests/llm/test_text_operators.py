@@ -260,3 +260,25 @@ def test_fingerprint_of_a_text_longer_than_a_block(monkeypatch):
     whole = simhash.fingerprint(text, 3)
     monkeypatch.setattr(simhash, "BLOCK", 7)
     assert simhash.fingerprint(text, 3) == whole
+
+
+def test_texts_that_share_an_id_are_cut_each_on_its_own(spark):
+    other = "in this house we have many books that were written by people who lived far away"
+    rows = [(1, PROSE), (2, other), (2, "start " + PROSE), (2, None), (3, other + " and more")]
+    got = sorted(tuple(r) for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    m, n = len(words(PROSE)), len(words(other))
+    assert got == sorted([(1, m, 0, PROSE), (2, n, 0, other), (2, m + 1, m, "start"), (2, 0, 0, ""), (3, n + 2, n, "and more")])
+
+
+def test_pages_that_share_an_id_are_archived_each_once(spark):
+    folder = new_folder(spark, "repeated-pages")
+    rows = [(1, "u", "same"), (1, "u", "other"), (2, "u", "same"), (2, "u", "same")]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    got = Counter((r.record_id, r.record_type) for r in warc.read_archives(spark, folder).collect())
+    assert got == {("<urn:page:1>", "revisit"): 1, ("<urn:page:1>", "response"): 1, ("<urn:page:2>", "response"): 2}
+
+
+def test_elements_inside_a_sentence_do_not_end_it(spark):
+    html = "<article><p>One <svg><path d='x'/><title>icon</title></svg>long <button>Copy</button>sentence<script>f()</script>.</p><p>Two.</p></article>"
+    page = spark.createDataFrame([(1, "u", html)], "page_id long, url string, html string")
+    assert html_text.extract(page).first().text == "One long sentence.\nTwo."

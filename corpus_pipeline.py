@@ -15,20 +15,21 @@ from rosterline.llm.storage import keep
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number ``_row`` of their own, written so that it stays; ids may be missing or repeat."""
-    return keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    """Every document whole as ``doc`` with a number of its own, written so that it stays; ids may be missing or repeat."""
+    doc = F.struct(*[docs[c] for c in docs.columns]).alias("doc")
+    return keep(docs.select(F.monotonically_increasing_id().alias("row"), doc), "numbered-documents")
 
 
 def _by_number(rows: DataFrame) -> DataFrame:
-    return rows.select(F.col("_row").alias("doc_id"), "text")
+    return rows.select(F.col("row").alias("doc_id"), "doc.text")
 
 
 def _one_each(rows: DataFrame, groups: DataFrame, group: str) -> DataFrame:
     """Exactly one of the numbered documents for each group: that with the smallest id, NULL last."""
-    members = groups.select(F.col("doc_id").alias("_row"), F.col(group).alias("_group"))
-    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row")
-    first = rows.select("_row", "doc_id").join(members, "_row").groupBy("_group").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").drop("_row")
+    members = groups.select(F.col("doc_id").alias("row"), F.col(group).alias("group"))
+    order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
+    first = rows.select("row", "doc.doc_id").join(members, "row").groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -50,11 +51,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, location: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Each document as often as the mix takes it, which may be never, once or twice."""
-    takes = mixing.mix(docs).where("copies > 0").select(
-        F.col("doc_id").alias("_taken_id"), F.col("source").alias("_taken_source"), F.col("copies").alias("_copies")).distinct()
-    same = docs["doc_id"].eqNullSafe(takes["_taken_id"]) & docs["source"].eqNullSafe(takes["_taken_source"])
-    return docs.join(takes, same).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select([docs[c] for c in docs.columns])
+    return mixing.draw(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -55,6 +55,33 @@ def read_parquet_table(spark: SparkSession, location: str, table: str, verify: b
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
+def _holds(stored: T.DataType, declared: T.DataType) -> bool:
+    """Whether a database's column type is its way to store the declared one without loss."""
+    if isinstance(declared, T.IntegralType):
+        return isinstance(stored, T.IntegralType) or isinstance(stored, T.DecimalType) and stored.scale == 0
+    if isinstance(declared, T.DecimalType):
+        return isinstance(stored, T.DecimalType) and stored.scale <= declared.scale
+    if isinstance(declared, T.StringType):
+        return isinstance(stored, T.StringType | T.CharType | T.VarcharType)
+    return _same_type(stored, declared)
+
+
+def as_declared(df: DataFrame, table: str) -> DataFrame:
+    """A table as a database returns it, in its declared columns and types.
+
+    Names may differ in case and columns in order, and whole numbers may come as
+    decimals. Any other type, a missing or an extra column raises ``SchemaMismatch``.
+    """
+    declared = SCHEMAS[table.lower()]
+    stored = {f.name.lower(): f for f in df.schema.fields}
+    if sorted(stored) != sorted(declared.names) or len(stored) != len(df.columns):
+        raise SchemaMismatch(f"{table}: columns {df.columns} != declared {declared.names}")
+    bad = [(f.name, stored[f.name].dataType, f.dataType) for f in declared if not _holds(stored[f.name].dataType, f.dataType)]
+    if bad:
+        raise SchemaMismatch(f"{table}: column types differ from declared: {bad}")
+    return df.select([df[stored[f.name].name].cast(f.dataType).alias(f.name) for f in declared])
+
+
 def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
                 properties: Mapping[str, str] | None = None) -> tuple[int, int]:
     """Min and max of a numeric column, computed by the database (one row back)."""
@@ -67,7 +94,7 @@ def jdbc_bounds(spark: SparkSession, url: str, table: str, column: str,
 def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
                     num_partitions: int = 16, properties: Mapping[str, str] | None = None,
                     fetch_size: int = 10000) -> DataFrame:
-    """Parallel JDBC read of one table, cast to its declared schema.
+    """Parallel JDBC read of one table, checked against its declared schema and cast to it.
 
     The read is split into ``num_partitions`` ranges of ``partition_column``.
     Spark's range split sends NULLs of that column to the first range and leaves
@@ -81,14 +108,7 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, partition_column:
         df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lo,
                              upperBound=max(hi, lo + 1), numPartitions=num_partitions,
                              properties=props)
-    declared = SCHEMAS.get(table.lower())
-    if declared is None:
-        return df
-    lower = {c.lower(): c for c in df.columns}
-    missing = [f.name for f in declared.fields if f.name not in lower]
-    if missing:
-        raise SchemaMismatch(f"{table}: missing columns {missing}")
-    return df.select([df[lower[f.name]].cast(f.dataType).alias(f.name) for f in declared.fields])
+    return as_declared(df, table) if table.lower() in SCHEMAS else df
 
 
 def split_column(table: str) -> str | None:

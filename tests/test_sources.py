@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from rosterline.schemas import SCHEMAS
-from rosterline.sources.io import SchemaMismatch, check_schema, split_column
+from rosterline.sources.io import SchemaMismatch, as_declared, check_schema, split_column
 
 
 def test_jdbc_reads_split_on_the_person_or_table_key():
@@ -32,3 +32,12 @@ def test_load_times_with_or_without_zone_are_accepted():
     hist = SCHEMAS["ofndr_loc_hist"]
     ntz = T.StructType([*hist.fields[:4], T.StructField("updt_ts", T.TimestampNTZType())])
     check_schema("ofndr_loc_hist", ntz)
+
+
+def test_tables_from_a_database_must_fit_their_declared_schema(spark):
+    good = spark.createDataFrame([("1", None, 7)], "RLSE_TM string, RLSE_DT date, OFNDR_NUM decimal(10,0)")
+    assert as_declared(good, "PRSN_RLSE").schema == SCHEMAS["prsn_rlse"] and as_declared(good, "prsn_rlse").first().ofndr_num == 7
+    for columns in ("rlse_tm string, rlse_dt date, ofndr_num double", "rlse_tm string, rlse_dt string, ofndr_num long",
+                    "rlse_dt date, ofndr_num long", "rlse_tm string, rlse_dt date, ofndr_num long, entered date"):
+        with pytest.raises(SchemaMismatch):
+            as_declared(spark.createDataFrame([], columns), "prsn_rlse")

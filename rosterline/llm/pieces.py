@@ -34,7 +34,7 @@ LETTER = r"[^\W\d_²³¹¼½¾]"
 # A line break, or spaces with the letters or the other characters that follow.
 UNIT = re.compile(f"\n|{SPACE}*{LETTER}+|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])+|{SPACE}+")
 # Bytes that a worker's knowledge of words may take, and texts that it turns into one batch.
-REMEMBERED = 250 << 20
+REMEMBERED = 180 << 20
 BATCH = 200
 
 

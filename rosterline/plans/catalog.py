@@ -33,6 +33,8 @@ ROSTER_TABLES = ("ofndr_loc_hist", "body_loc_cd", "ofndr", "ofndr_dob", "ofndr_l
 # Range used by the packaged multi-month queries.
 DEFAULT_FIRST_MONTH = dt.date(2026, 1, 1)
 DEFAULT_LAST_MONTH = dt.date(2026, 6, 1)
+# Last month that the packaged forecast may learn from, a year before the extract ends.
+DEFAULT_LAST_KNOWN_MONTH = dt.date(2025, 11, 1)
 # The earlier report date of the packaged roster comparison.
 DEFAULT_PREVIOUS_DATE = dt.date(2026, 5, 31)
 
@@ -436,6 +438,12 @@ def time_to_sentence(spark: SparkSession, location: str, today: DateLike = DEFAU
     return H.time_to_sentence(_t(spark, location, "ofndr_loc_hist", "ofndr_lgl_stat"), as_date(today))
 
 
+def population_forecast(spark: SparkSession, location: str, last_known: DateLike = DEFAULT_LAST_KNOWN_MONTH, horizon: int = 12,
+                        today: DateLike = DEFAULT_TODAY) -> DataFrame:
+    """Expected month-end headcount per facility for the months after the last known one."""
+    return H.population_forecast(_roster(spark, location), as_date(last_known), horizon, as_date(today))
+
+
 def facility_occupancy(spark: SparkSession, location: str, report_date: DateLike = DEFAULT_REPORT_DATE,
                        today: DateLike = DEFAULT_TODAY) -> DataFrame:
     """People held per facility on D against its beds and their capacity."""

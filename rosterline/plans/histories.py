@@ -19,7 +19,7 @@ from rosterline.functions import labels as L
 from rosterline.functions.dates import month_ends, month_start
 from rosterline.operators.intervals import merge_episodes, overlay, without_overlaps
 from rosterline.operators.relational import null_safe_join, restrict_to_cohort, small_dimension
-from rosterline.operators.temporal import close_open_intervals, months_covered
+from rosterline.operators.temporal import close_open_intervals, month_ends_covered, months_covered
 from rosterline.plans import report as R
 from rosterline.plans.analytics import custody_episodes
 from rosterline.schemas import HISTORY_PERIODS, PERSON_KEY
@@ -174,6 +174,43 @@ def time_to_sentence(tables: Tables, today: dt.date) -> DataFrame:
         F.datediff(F.coalesce("sentenced_dt", until), "episode_start").alias("days_unsentenced"))
 
 
+def population_forecast(tables: Tables, last_known: dt.date, horizon: int, today: dt.date, learn_from: int = 12) -> DataFrame:
+    """Expected headcount per facility for the ``horizon`` month ends after ``last_known``'s month.
+
+    From one month end to the next a facility keeps a share of its people and
+    gains newcomers. Both are averaged over the last ``learn_from`` months and
+    carried forward, so a facility that is fuller than its flows support empties
+    towards its usual level. Only what had happened by the last known month end
+    is used: stays begun by then, those still running taken as open.
+    """
+    known = last_known.replace(day=1)
+    ends = month_ends(_months_after(known, -learn_from), known)
+    until = ends[-1]
+    stays = tables["ofndr_loc_hist"].where(F.col("assgn_dt") <= F.lit(until)).select(
+        K, "body_loc_cd", "assgn_dt", F.when(F.col("end_dt") <= F.lit(until), F.col("end_dt")).otherwise(F.lit(today)).alias("end_dt"))
+    held = stays.join(R.facilities(tables).select("body_loc_cd", F.col("body_loc_desc").alias("facility")), "body_loc_cd")
+    present = held.select(K, "facility", F.explode(month_ends_covered("assgn_dt", "end_dt", ends[0], until)).alias("month")).distinct()
+    people = restrict_to_cohort(restrict_to_cohort(present, tables["ofndr"]), tables["ofndr_dob"])
+    following = F.lead("month").over(W.partitionBy(K, "facility").orderBy("month"))
+    stayed = people.withColumn("stayed", following == F.last_day(F.add_months("month", 1)))
+    flows = stayed.groupBy("facility").agg(
+        F.count_if(F.col("month") == F.lit(until)).alias("people"), F.count_if(F.col("month") < F.lit(until)).alias("before"),
+        F.count_if(F.col("month") > F.lit(ends[0])).alias("after"), F.count_if("stayed").alias("stayed")).where("people > 0")
+    share = F.coalesce(F.col("stayed") / F.nullif(F.col("before"), F.lit(0)), F.lit(0.0))
+    rates = flows.select("facility", "people", share.alias("share"), ((F.col("after") - F.col("stayed")) / learn_from).alias("newcomers"),
+                         F.explode(F.sequence(F.lit(1), F.lit(horizon)) if horizon else F.array().cast("array<int>")).alias("step"))
+    kept = F.pow("share", "step")
+    waves = F.when(F.col("share") == 1, F.col("step")).otherwise((1 - kept) / F.nullif(1 - F.col("share"), F.lit(0.0)))
+    return rates.select(F.last_day(F.add_months(F.lit(until), F.col("step"))).alias("report_date"), "facility",
+                        (F.col("people") * kept + F.col("newcomers") * waves).alias("forecast_people"))
+
+
+def _months_after(month: dt.date, n: int) -> dt.date:
+    """The first day of the month ``n`` months after ``month``'s."""
+    count = month.year * 12 + month.month - 1 + n
+    return dt.date(count // 12, count % 12 + 1, 1)
+
+
 def facility_occupancy(tables: Tables, report_date: dt.date, today: dt.date) -> DataFrame:
     """People on D against beds in use and their capacity, per facility."""
     people = R.population_as_of(tables, report_date, today).groupBy(F.col("body_loc_desc").alias("facility")).agg(

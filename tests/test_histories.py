@@ -10,6 +10,7 @@ import pytest
 
 from rosterline.operators.intervals import without_overlaps
 from rosterline.operators.relational import chain_join
+from rosterline.plans import catalog
 from rosterline.plans import histories as H
 from rosterline.plans import jobs as J
 from rosterline.schemas import SCHEMAS
@@ -153,3 +154,34 @@ def test_chain_join_keeps_rows_without_a_match_only_when_told(spark):
     links = [(spark.createDataFrame([(5, 8), (6, 9)], "slot int, title int"), "slot"), (spark.createDataFrame([(9, "cook")], "title int, name string"), "title")]
     assert Counter(r.name for r in chain_join(jobs, links).collect()) == {"cook": 2}
     assert Counter(r.name for r in chain_join(jobs, links, "left").collect()) == {"cook": 2, None: 2}
+
+
+def test_forecast_follows_flows_and_knows_nothing_of_later_rows(spark, places):
+    months = [dt.date(2025, m, 1) for m in range(1, 13)]
+    # four people stay throughout; each month one newcomer arrives and is gone by the month after the next
+    steady = [(p, 1, dt.date(2024, 1, 1), None) for p in range(4)]
+    moving = [(10 + n, 1, m.replace(day=9), (m + dt.timedelta(62)).replace(day=3)) for n, m in enumerate(months)]
+    later = [(90, 1, dt.date(2026, 2, 1), None), (91, 2, dt.date(2026, 3, 1), None)]
+
+    def forecast(rows):
+        tables = {"body_loc_cd": places, "ofndr_loc_hist": table(spark, "ofndr_loc_hist", *rows),
+                  "ofndr": table(spark, "ofndr", *[(p,) for p in range(99)]), "ofndr_dob": table(spark, "ofndr_dob", *[(p, p) for p in range(99)])}
+        return {(r.report_date, r.facility): r.forecast_people for r in H.population_forecast(tables, months[-1], 3, dt.date(2027, 1, 1)).collect()}
+
+    got = forecast(steady + moving)
+    assert [d for d, _ in sorted(got)] == [dt.date(2026, 1, 31), dt.date(2026, 2, 28), dt.date(2026, 3, 31)]
+    assert {f for _, f in got} == {"One"} and all(5.5 < n < 6.5 for n in got.values())
+    cut = [(p, c, s, min(e, dt.date(2026, 1, 20)) if e else dt.date(2026, 1, 2)) for p, c, s, e in steady + moving]
+    assert forecast(cut + later) == pytest.approx(got)
+
+
+def test_forecast_errs_little_more_than_repeating_the_last_headcount(spark, small):
+    last = dt.date(2025, 11, 30)
+    trend = {(r.report_date, r.facility): r.people for r in catalog.population_trend(spark, small, last, dt.date(2026, 11, 1)).collect()}
+    rows = catalog.population_forecast(spark, small).collect()
+    assert {r.facility for r in rows} == {f for d, f in trend if d == last} and len({r.report_date for r in rows}) == 12
+
+    def error(expected):
+        return sum(abs(expected(r) - trend.get((r.report_date, r.facility), 0)) for r in rows)
+
+    assert error(lambda r: r.forecast_people) <= max(1.5 * error(lambda r: trend[last, r.facility]), len(rows))

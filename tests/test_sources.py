@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import types as T
 
@@ -35,7 +37,7 @@ def test_load_times_with_or_without_zone_are_accepted():
 
 
 def test_tables_from_a_database_must_fit_their_declared_schema(spark):
-    good = spark.createDataFrame([("1", None, 7)], "RLSE_TM string, RLSE_DT date, OFNDR_NUM decimal(10,0)")
+    good = spark.createDataFrame([("1", None, Decimal(7))], "RLSE_TM string, RLSE_DT date, OFNDR_NUM decimal(10,0)")
     assert as_declared(good, "PRSN_RLSE").schema == SCHEMAS["prsn_rlse"] and as_declared(good, "prsn_rlse").first().ofndr_num == 7
     for columns in ("rlse_tm string, rlse_dt date, ofndr_num double", "rlse_tm string, rlse_dt string, ofndr_num long",
                     "rlse_dt date, ofndr_num long", "rlse_tm string, rlse_dt date, ofndr_num long, entered date"):

@@ -12,7 +12,7 @@ from rosterline.functions.dates import DEFAULT_REPORT_DATE, DEFAULT_TODAY
 from rosterline.plans import catalog as C
 from rosterline.plans import jobs as J
 from rosterline.plans import report as R
-from rosterline.schemas import REPORT_COLUMNS, SCHEMAS
+from rosterline.schemas import REPORT_COLUMNS, SCHEMAS, SOURCE_TABLES
 from rosterline.sources import export as X
 from rosterline.sources.io import SchemaMismatch, load_tables
 from rosterline.streaming import feeds as S
@@ -77,7 +77,8 @@ def test_backfill_resumes_without_recomputing(spark, small, tmp_path):
 def test_land_source_tables_round_trip_and_schema_check(spark, small, tmp_path):
     landing = str(tmp_path / "landing")
     counts = {r.table_name: r for r in J.land_source_tables(spark, small, landing).collect()}
-    for name, schema in SCHEMAS.items():
+    for name in SOURCE_TABLES:
+        schema = SCHEMAS[name]
         assert counts[name].column_count == len(schema.fields)
         same_bag(spark.read.parquet(f"{landing}/{name}"), spark.read.parquet(f"{small}/{name}.parquet"))
     J.land_source_tables(spark, small, landing, ["ofndr"]).collect()

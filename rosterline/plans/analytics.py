@@ -248,7 +248,7 @@ def length_of_stay(tables: Tables, report_date: dt.date, today: dt.date) -> Data
 
 
 def person_history_timeline(tables: Tables) -> DataFrame:
-    """One dated row per distinct period of each history, with its source and raw code."""
+    """One dated row per distinct period of each history given, with its source and raw code."""
     parts = [
         ("location", "ofndr_loc_hist", "assgn_dt", "end_dt", "body_loc_cd"),
         ("legal_status", "ofndr_lgl_stat", "stat_beg_dt", "stat_end_dt", "lgl_stat_cd"),
@@ -259,7 +259,7 @@ def person_history_timeline(tables: Tables) -> DataFrame:
     ]
     frames = [tables[t].select(K, F.lit(src).alias("source"), F.col(s).alias("start_dt"), F.col(e).alias("end_dt"),
                                F.col(c).cast("string").alias("code"))
-              for src, t, s, e, c in parts]
+              for src, t, s, e, c in parts if t in tables]
     return reduce(DataFrame.unionByName, frames).distinct()
 
 

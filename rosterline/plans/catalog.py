@@ -12,6 +12,8 @@ so a rerun with the same inputs resumes or replaces its own output.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,11 @@ from rosterline.plans import analytics as A
 from rosterline.plans import audits as Q
 from rosterline.plans import histories as H
 from rosterline.plans import jobs as J
+from rosterline.plans import people as P
 from rosterline.plans import report as R
-from rosterline.schemas import REPORT_COLUMNS, SOURCE_TABLES
+from rosterline.plans.outbreak import trace_outbreak
+from rosterline.plans.research import research_release as release_histories
+from rosterline.schemas import PERSON_KEY, REPORT_COLUMNS, SOURCE_TABLES
 from rosterline.sources import export as X
 from rosterline.sources.fs import job_dir
 from rosterline.sources.io import adhoc_query, load_tables, read_source
@@ -457,6 +462,18 @@ def roster_field_changes(spark: SparkSession, location: str, first_date: DateLik
     return H.roster_field_changes(roster_report(spark, location, first_date, today), roster_report(spark, location, second_date, today))
 
 
+def outbreak_tracing(spark: SparkSession, location: str, first: DateLike = DEFAULT_REPORT_DATE.replace(day=1),
+                     last: DateLike = DEFAULT_REPORT_DATE, index_people: Sequence[int] | None = None) -> DataFrame:
+    """Who was exposed to an outbreak in the housing units, on which day and by whom."""
+    return trace_outbreak(_t(spark, location, "dio_ofndr_bed", "dio_bed"), as_date(first), as_date(last), index_people)
+
+
+def research_release(spark: SparkSession, location: str, secret: bytes | None = None, k: int = 11) -> DataFrame:
+    """Custody histories fit for researchers; without a secret a new one is drawn, so that no other release links to this."""
+    tables = _t(spark, location, "ofndr", "ofndr_dob", "ofndr_loc_hist", "ofndr_lgl_stat", "ofndr_clfn")
+    return release_histories(tables, secrets.token_bytes(32) if secret is None else secret, k)
+
+
 # Audits ---------------------------------------------------------------------------
 
 
@@ -566,6 +583,12 @@ def monthly_report_backfill(spark: SparkSession, location: str, first_month: Dat
     return J.monthly_report_backfill(spark, _t(spark, location), root, as_date(first_month), as_date(last_month), t)
 
 
+def merge_duplicate_people(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Bring the records of people registered under several numbers together under the lowest; returns who was merged."""
+    tables = {name: df for name, df in _t(spark, location, *SOURCE_TABLES, "ofndr_name").items() if PERSON_KEY in df.columns}
+    return P.merge_duplicate_people(spark, tables, root or job_dir(spark, "merge_duplicate_people", location))
+
+
 # Streams -------------------------------------------------------------------------------
 
 

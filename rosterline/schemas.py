@@ -80,6 +80,9 @@ SOURCE_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 # Bed register: the beds as they are now, without dates
 SCHEMAS["dio_bed"] = _struct(("bed_id", _L), ("body_loc_cd", _L), ("bed_cpcty", _I))
 
+# Names and aliases of people
+SCHEMAS["ofndr_name"] = _struct(("name_id", _L), ("ofndr_num", _L), ("last_name", _S), ("first_name", _S), ("mid_name", _S))
+
 # History tables and their (start, end) columns; end is exclusive and NULL means open.
 HISTORY_PERIODS: dict[str, tuple[str, str]] = {
     "ofndr_loc_hist": ("assgn_dt", "end_dt"),

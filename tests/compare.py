@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 TABLES = ("ofndr", "ofndr_dob", "body_loc_cd", "ofndr_loc_hist", "ofndr_lgl_stat", "prsn_rlse", "ad_seg_typ",
-          "dio_ofndr_bed", "parole_elig_dt", "ofndr_clfn", "dcpln_case", "wrk_prog_assign", "dio_bed")
+          "dio_ofndr_bed", "parole_elig_dt", "ofndr_clfn", "dcpln_case", "wrk_prog_assign", "dio_bed", "ofndr_name")
 
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:

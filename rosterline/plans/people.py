@@ -1,10 +1,11 @@
 """People registered under several numbers: finding them, and bringing their records together.
 
 Two people match when they share a birth date and a name, but for at most one
-letter added, missing or different. No two people are ever compared. Each name
-goes to groups that only matching names can share: one for every letter
-replaced by a gap (names that differ in that letter at most), and one for the
-name itself, where names that have one letter more meet it.
+letter added, missing or different. So either their last or their first names are
+equal. No two people are ever compared. The other part of a name goes to groups
+that only matching ones can share: one for every letter replaced by a gap (names
+that differ in that letter at most), and one for the name itself, where names
+that have one letter more meet it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from rosterline.operators.components import lowest_reachable
 from rosterline.schemas import PERSON_KEY
-from rosterline.sources.fs import assert_replaceable
+from rosterline.sources.fs import assert_replaceable, materialize
 
 K = PERSON_KEY
 # Entered where a birth date is not known.
@@ -36,21 +37,21 @@ def letters(names: pd.Series) -> pd.Series:
     return names.map(plain)
 
 
-def _groups(last: Column, first: Column) -> Column:
+def _groups(name: Column) -> Column:
     """The groups of a name: (name with at most one letter left out or replaced by a gap, whether it can stand for itself)."""
-    def changed(name: Column, rest, gap: str) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: rest(F.concat(
-            F.substring(name, F.lit(1), i - 1), F.lit(gap), F.substring(name, i + 1, F.length(name)))))
+    def changed(gap: str, itself: bool) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.struct(
+            F.concat(F.substring(name, F.lit(1), i - 1), F.lit(gap), F.substring(name, i + 1, F.length(name))).alias("name"),
+            F.lit(itself).alias("itself")))
 
-    def all_changed(gap: str) -> Column:
-        return F.concat(changed(last, lambda x: F.concat_ws(",", x, first), gap),
-                        changed(first, lambda x: F.concat_ws(",", last, x), gap))
+    return F.concat(F.array(F.struct(name.alias("name"), F.lit(True).alias("itself"))), changed("_", True), changed("", False))
 
-    def marked(names: Column, itself: bool) -> Column:
-        return F.transform(names, lambda n: F.struct(n.alias("name"), F.lit(itself).alias("itself")))
 
-    whole = F.array(F.concat_ws(",", last, first))
-    return F.array_distinct(F.concat(marked(F.concat(whole, all_changed("_")), True), marked(all_changed(""), False)))
+def _alike(names: DataFrame, same: str, other: str) -> DataFrame:
+    """(person, place, itself) for names that share the birth date and the ``same`` part with another person's."""
+    crowded = names.groupBy("dob", same).agg(F.min(K).alias("a"), F.max(K).alias("b")).where("a < b").select("dob", same)
+    return names.join(crowded, ["dob", same]).select(K, "dob", same, F.inline(_groups(F.col(other)))).select(
+        K, F.struct("dob", F.lit(same).alias("part"), F.col(same).alias("same"), "name").alias("place"), "itself")
 
 
 def duplicate_people(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,8 +62,8 @@ def duplicate_people(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     born = tables["ofndr_dob"].where(F.col("dob") != F.lit(PLACEHOLDER_BIRTH_DATE)).select(K, "dob").distinct()
     names = tables["ofndr_name"].select(K, letters("last_name").alias("last"), letters("first_name").alias("first")).dropna().distinct()
-    each = names.join(born, K).select(K, "dob", F.inline(_groups(F.col("last"), F.col("first")))).select(
-        K, F.struct("dob", "name").alias("place"), "itself")
+    names = materialize(names.join(born, K))
+    each = materialize(_alike(names, "last", "first").unionByName(_alike(names, "first", "last")))
     # In a group that nobody's name stands for itself, names that lack different letters meet without matching.
     shared = each.groupBy("place").agg(F.min(K).alias("a"), F.max(K).alias("b"), F.max("itself").alias("real")).where("real AND a < b")
     members = each.join(shared.select("place"), "place").select(K, "place")

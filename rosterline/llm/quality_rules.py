@@ -21,12 +21,25 @@ from rosterline.llm.text import byte_count, let, trimmed, whole, words
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Swedish, Danish, Polish, Czech,
+# Romanian, Hungarian, Finnish, Turkish and Indonesian.
 STOP_WORDS = tuple(sorted(set("""
     a an and are as at be but by for from has have in is it not of on or that the this to was were with
     au avec ce dans de des du en est et il la le les ne par pas pour que qui se son sur un une
     auch auf das dem den der des die ein eine es für im ist mit nicht sich und von zu
     al como con de del el en la las lo los más no para por se su un una y
+    al che con da del della di e gli i il in la le nel non per si sono un una
+    a as com da de do e em é mais na não no o os para por que se um uma
+    aan dat de die een en het in is met niet op te van voor was zijn
+    att av den det en för i inte med och om på som till är
+    af at de den det en er for i ikke med og på som til
+    a do jak jest na nie o od po się to w z ze że
+    a byl do je jako k na o od po se si to v ve z za že
+    a ca care cu de din este în la mai nu o pe și un
+    a az egy és hogy is meg nem volt
+    ei että hän ja joka kun mutta myös ne oli on se
+    bir bu çok da daha de için ile ne olarak ve
+    adalah dalam dan dari dengan di ini itu ke pada untuk yang
 """.split())))
 
 # The same words as they stand in running text: capitalised or not, before a comma or a full stop or not.
@@ -35,18 +48,22 @@ _WRITTEN = tuple(w + mark for word in STOP_WORDS for w in (word, word.capitalize
 
 @dataclass(frozen=True)
 class Rule:
-    """Bounds on one ratio; texts of fewer than ``from_words`` words are exempt, being too short to tell."""
+    """Bounds on one ratio, which texts that have none pass.
+
+    ``least`` is asked of the words beyond the first ``grace``, so a short text,
+    which tells little, needs less, and no length makes a sudden difference.
+    """
 
     ratio: str
     least: float | None = None
     most: float | None = None
-    from_words: int = 1
+    grace: int = 0
 
 
 RULES = (
     Rule("mean_word_length", least=2.0, most=15.0),
     Rule("symbols_per_word", most=0.25),
-    Rule("stop_word_share", least=0.05, from_words=50),
+    Rule("stop_word_share", least=0.05, grace=50),
     Rule("repeated_line_share", most=0.5),
 )
 
@@ -87,14 +104,16 @@ def _measures(text: Column) -> Column:
         _repeated_words(w).cast("long").alias("n_repeat_words")))
     repeats = let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
-    return F.struct(counts.alias("w"), repeats.alias("l"), byte_count(text, SYMBOLS).alias("n_symbols"))
+    # Other scripts than Latin take two bytes a letter or more; no stop words are listed for them.
+    latin = 2 * F.octet_length(text) < 3 * F.length(text)
+    return F.struct(counts.alias("w"), repeats.alias("l"), byte_count(text, SYMBOLS).alias("n_symbols"), latin.alias("latin"))
 
 
 def _passes(rule: Rule, ratios: dict[str, Column], n_words: Column) -> Column:
     value = ratios[rule.ratio]
-    bounds = [value >= rule.least] if rule.least is not None else []
+    bounds = [value * n_words >= rule.least * (n_words - rule.grace)] if rule.least is not None else []
     bounds += [value <= rule.most] if rule.most is not None else []
-    return (n_words < rule.from_words) | reduce(and_, bounds, F.lit(True))
+    return F.coalesce(reduce(and_, bounds, F.lit(True)), F.lit(True))
 
 
 def verdict(text: Column, rules: Sequence[Rule] = RULES) -> Column:
@@ -106,7 +125,7 @@ def verdict(text: Column, rules: Sequence[Rule] = RULES) -> Column:
         ratios = {
             "mean_word_length": m["w"]["word_chars"] / some,
             "symbols_per_word": m["n_symbols"] / some,
-            "stop_word_share": m["w"]["n_stop_words"] / some,
+            "stop_word_share": F.when(m["latin"], m["w"]["n_stop_words"] / some),
             "repeated_line_share": m["l"]["n_dup_lines"] / lines,
         }
         failed = (n < 10) | (100 * m["w"]["n_repeat_words"] > 20 * n)
@@ -123,7 +142,7 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     The base test fails texts of fewer than 10 words and texts of which over
     20% of the words lie in repeated five-word windows. NULL counts as the
-    empty text, which fails. Repeated rows are judged alike; columns other than
+    empty text, which fails. Stop words are only asked of texts in Latin script. Repeated rows are judged alike; columns other than
     ``doc_id`` and ``text`` are ignored.
     """
     return docs.select("doc_id", verdict(F.col("text"), rules).alias("v")).select("doc_id", "v.*")

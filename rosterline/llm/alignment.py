@@ -21,6 +21,7 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -195,15 +196,19 @@ def links(a: np.ndarray, b: np.ndarray, p: np.ndarray, q: np.ndarray) -> tuple[n
     return distinct, total
 
 
-_CHUNK = ("chunk long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
-          "groups_sha256 array<string>, ends array<long>, entry array<int>, entry_links array<long>, pair array<long>, "
-          "pair_docs array<long>")
+_DOCUMENT = ("chunk long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, entry array<int>, "
+             "entry_links array<long>, pairs_before long, pair array<long>, pair_docs array<long>")
 
 
-def _chunk(number: int, ids: list[int | None], texts: list[str | None], files: tuple[str, str]) -> dict:
-    """One chunk's documents and pairs. Document k holds pair[entry[i]] on entry_links[i] links, ends[k-1] <= i < ends[k]."""
-    out: dict = {"chunk": number, "doc_id": ids} | {
-        k: [] for k in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
+def _chunk(number: int, ids: list[int | None], texts: list[str | None], files: tuple[str, str]) -> pa.RecordBatch:
+    """One chunk's documents, a row each.
+
+    The chunk's pairs are numbered as they turn up. A document has the numbers
+    of its pairs in ``entry``, each on ``entry_links`` links. ``pair`` has the
+    pairs that turn up in it first, numbered from ``pairs_before`` on, and
+    ``pair_docs`` how many documents of the chunk hold them.
+    """
+    own: dict[str, list] = {k: [] for k in ("n_a", "n_b", "n_groups", "n_links", "groups_sha256")}
     size = max(len(load(f).written) for f in files)
     keys, counts = [NOTHING], [NOTHING]
     for a, b, p, q in aligned(texts, *files):
@@ -212,56 +217,56 @@ def _chunk(number: int, ids: list[int | None], texts: list[str | None], files: t
         counts.append(n)
         for name, value in (("n_a", len(a)), ("n_b", len(b)), ("n_groups", max(len(p) - 1, 0)), ("n_links", int(n.sum())),
                             ("groups_sha256", hashlib.sha256(spelled_groups(a, b, p, q, size).encode()).hexdigest() if len(a) else "")):
-            out[name].append(value)
-    pair, entry, docs = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-    return out | {"ends": np.cumsum([len(k) for k in keys[1:]]), "entry": entry.astype(np.int32),
-                  "entry_links": np.concatenate(counts), "pair": pair, "pair_docs": docs}
+            own[name].append(value)
+    pair, first, entry, docs = np.unique(np.concatenate(keys), return_index=True, return_inverse=True, return_counts=True)
+    order = np.argsort(first)
+    place = np.empty(len(order), np.int32)
+    place[order] = np.arange(len(order))
+    ends = np.cumsum([len(k) for k in keys])
+    pair_ends = np.searchsorted(first[order], ends)
+
+    def lists(cuts: np.ndarray, values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values))
+
+    columns = {"chunk": np.full(len(ids), number), "doc_id": ids} | own | {
+        "entry": lists(ends, place[entry]), "entry_links": lists(ends, np.concatenate(counts)),
+        "pairs_before": pair_ends[:-1], "pair": lists(pair_ends, pair[order]), "pair_docs": lists(pair_ends, docs[order])}
+    return pa.RecordBatch.from_arrays([
+        v if isinstance(v, pa.Array) else pa.array(v, pa.string() if k == "groups_sha256" else pa.int64())
+        for k, v in columns.items()], list(columns))
 
 
 def _chunks(files: tuple[str, str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, texts, held = TaskContext.get().partitionId() << 32, [], [], 0
-
-        def row() -> pa.RecordBatch:
-            chunk = _chunk(number, ids, texts, files)
-            arrays = [pa.array([chunk["chunk"]], pa.int64())]
-            for name, value in list(chunk.items())[1:]:
-                kind = pa.string() if name == "groups_sha256" else pa.int32() if name == "entry" else pa.int64()
-                flat = pa.array(value, kind)
-                arrays.append(pa.ListArray.from_arrays(pa.array([0, len(flat)], pa.int32()), flat))
-            return pa.RecordBatch.from_arrays(arrays, list(chunk))
-
         for batch in batches:
             for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 ids.append(i)
                 texts.append(text)
                 held += len(text or "") + 100
                 if held >= CHUNK_BYTES:
-                    yield row()
+                    yield _chunk(number, ids, texts, files)
                     number, ids, texts, held = number + 1, [], [], 0
         if ids:
-            yield row()
+            yield _chunk(number, ids, texts, files)
 
     return run
 
 
-def _scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scored(documents: pa.Table, known: pa.Table) -> pa.Table:
     """Sum the corpus-wide counts of a chunk's pairs over the links of each of its documents."""
-    own = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")
-    for batch in (b.slice(at, 1) for b in batches for at in range(b.num_rows)):
-        values = {name: batch.column(name).flatten() for name in batch.schema.names if name != "chunk"}
-        entry, n, ends = (values[k].to_numpy() for k in ("entry", "entry_links", "ends"))
-        place = values["known"].field("at").to_numpy()
-        total, best = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
-        total[place] = values["known"].field("documents").to_numpy()
-        best[place] = values["known"].field("best").to_numpy(zero_copy_only=False)
-        sums = [np.diff(np.concatenate([[0], np.cumsum(n * v[entry])])[np.concatenate([[0], ends])]) for v in (best, total)]
-        yield pa.RecordBatch.from_arrays([*(values[k] for k in own), *map(pa.array, sums)], [*own, "n_best", "count_sum"])
-
-
-def pair_counts(chunks: DataFrame) -> DataFrame:
+    entry, n = (documents[k].combine_chunks().flatten().to_numpy() for k in ("entry", "entry_links"))
+    ends = np.cumsum(np.concatenate([[0], pc.list_value_length(documents["entry"]).to_numpy()]))
+    value = np.zeros((2, known.num_rows), np.int64)
+    value[:, known["at"].to_numpy()] = known["best"].to_numpy(), known["documents"].to_numpy()
+    best, total = (pa.array(np.diff(np.concatenate([[0], np.cumsum(n * v[entry])])[ends])) for v in value)
+    return documents.select(["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]).append_column(
+        "n_best", best).append_column("count_sum", total)
+
+
+def pair_counts(documents: DataFrame) -> DataFrame:
     """(pair, documents, best): in how many documents each pair is linked, and whether its first id has no better one."""
-    each = chunks.select(F.inline(F.arrays_zip("pair", "pair_docs"))).groupBy("pair").agg(F.sum("pair_docs").alias("documents"))
+    each = documents.select(F.inline(F.arrays_zip("pair", "pair_docs"))).groupBy("pair").agg(F.sum("pair_docs").alias("documents"))
     # at most as many rows a first id as the second vocabulary has tokens
     most = F.max("documents").over(W.partitionBy(F.shiftright("pair", 32)))
     return each.withColumn("best", F.col("documents") == most)
@@ -277,12 +282,11 @@ def link_statistics(docs: DataFrame, first: str | None = None, second: str | Non
     a worker needs memory for the longest one.
     """
     files = token_files(first, second)
-    chunks = keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _chunks(files), _CHUNK), "token-links")
-    asked = chunks.select("chunk", F.posexplode("pair").alias("at", "pair"))
-    known = asked.join(keep(pair_counts(chunks), "pair-counts"), "pair").groupBy("chunk").agg(
-        F.collect_list(F.struct("at", "documents", "best")).alias("known"))
-    answered = chunks.drop("pair", "pair_docs").join(known, "chunk", "left").withColumn(
-        "known", F.coalesce("known", F.array().cast("array<struct<at: int, documents: bigint, best: boolean>>")))
-    return answered.mapInArrow(_scored, "doc_id long, n_a long, n_b long, n_groups long, n_links long, "
-                                        "groups_sha256 string, n_best long, count_sum long")
+    documents = keep(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        _chunks(files), _DOCUMENT), "token-links")
+    asked = documents.select("chunk", "pairs_before", F.posexplode("pair").alias("nth", "pair"))
+    known = asked.join(keep(pair_counts(documents), "pair-counts"), "pair").select(
+        F.col("chunk").alias("asking"), (F.col("pairs_before") + F.col("nth")).alias("at"), "documents", "best")
+    # a worker gets one chunk at a time, however many a task has
+    return documents.drop("pairs_before", "pair", "pair_docs").groupBy("chunk").cogroup(known.groupBy("asking")).applyInArrow(
+        _scored, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")

@@ -108,3 +108,18 @@ def test_missing_and_repeated_ids_and_an_empty_table(spark):
     got = sorted(((r.doc_id or 0, r.n_a, r.count_sum) for r in alignment.link_statistics(docs).collect()))
     assert [g[0] for g in got] == [0, 1, 1, 1] and got[0][1:] == got[3][1:] and got[1][1] == 0
     assert alignment.link_statistics(docs.limit(0)).count() == 0
+
+
+def test_a_row_is_as_long_as_its_text(spark):
+    """Documents are written one by one, however many are counted together."""
+    files = alignment.token_files(None, None)
+    texts = [*TEXTS, "The cat sat on the mat, and the cat slept."]
+    rows = alignment._chunk(7, list(range(len(texts))), texts, files).to_pylist()
+    assert [r["doc_id"] for r in rows] == list(range(len(texts)))
+    seen = []
+    for r, (a, b, p, q) in zip(rows, alignment.aligned(texts, *files), strict=True):
+        own = alignment.links(a, b, p, q)[0].tolist() if len(a) else []
+        assert r["pairs_before"] == len(seen) and set(r["pair"]) == set(own) - set(seen)
+        seen += r["pair"]
+        assert [seen[i] for i in r["entry"]] == own and len(r["entry_links"]) == len(own)
+    assert len(seen) == len(set(seen)) and sum(n for r in rows for n in r["pair_docs"]) == sum(len(r["entry"]) for r in rows)

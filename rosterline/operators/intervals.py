@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from rosterline.operators.relational import deal
 from rosterline.schemas import PERSON_KEY
 
 # Stands in for an open (NULL) end when a date is needed for ordering.
@@ -137,12 +138,14 @@ def without_overlaps(df: DataFrame, start: str, end: str, code: str, key: Sequen
     Of the rows with one start only the longest can ever hold, so a key is first
     cut down to one row per distinct start; their number is bounded by the
     calendar. A fold over these keeps what is still to come if nothing
-    interrupts it: each row takes its own days out of that.
+    interrupts it: each row takes its own days out of that. ``df`` is counted
+    first, so that a task's share stays the same for larger tables.
     """
     never = F.lit(OPEN_END).cast("date")
     per_start = df.groupBy(*key, F.col(start).alias("s")).agg(
         F.max(F.when(F.col(end).isNotNull(), F.struct(F.col(end).alias("e"), F.col(code).alias("code")))).alias("closed"),
         F.max(F.when(F.col(end).isNull(), F.struct(F.col(code).alias("code")))).alias("open"))
+    per_start = deal(per_start, key, df.count())
     next_start = F.coalesce(F.lead("s").over(W.partitionBy(*key).orderBy("s")), never)
     open_row = F.when(F.col("open").isNotNull(), F.struct(next_start.alias("e"), F.col("open.code").alias("code")))
     rows = per_start.withColumn("row", F.greatest("closed", open_row)).groupBy(*key).agg(

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from rosterline.schemas import PERSON_KEY
 
 
+# Rows that are dealt to one task: about 200 MB where it sorts them several times.
+ROWS_A_TASK = 250_000
+
+
 def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
@@ -145,5 +149,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def deal(df: DataFrame, keys: str | Sequence[str], rows: int) -> DataFrame:
+    """Deal rows by ``keys`` to so many tasks that each gets about ``ROWS_A_TASK``, however large the table.
+
+    Steps that follow and work within these keys need no other shuffle. ``rows``
+    is the number of rows in ``df``, or more.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_A_TASK))
+    return df.repartition(tasks, *_keys(keys))
+
+
 def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], df.schema)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from rosterline.operators import relational
 from rosterline.operators.intervals import without_overlaps
 from rosterline.operators.relational import chain_join
 from rosterline.plans import catalog
@@ -185,3 +186,9 @@ def test_forecast_errs_little_more_than_repeating_the_last_headcount(spark, smal
         return sum(abs(expected(r) - trend.get((r.report_date, r.facility), 0)) for r in rows)
 
     assert error(lambda r: r.forecast_people) <= max(1.5 * error(lambda r: trend[last, r.facility]), len(rows))
+
+
+def test_longer_histories_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 10)
+    df = spark.createDataFrame([(n, day(0), day(9), "a") for n in range(200)], "p long, s date, e date, code string")
+    assert without_overlaps(df, "s", "e", "code", ["p"]).rdd.getNumPartitions() == 20

@@ -17,6 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterline.operators.relational import deal
 from rosterline.sources.fs import assert_replaceable, hadoop_path, is_complete
 
 # Rows that one array may stand for when copies are written out again.
@@ -40,7 +41,17 @@ def _changes(spark: SparkSession, root: str, schema: T.StructType, days: Sequenc
 
 def _counts_after(spark: SparkSession, root: str, schema: T.StructType, days: Sequence[dt.date]) -> DataFrame:
     """Row values and how often the last of these extracts holds them."""
-    return _changes(spark, root, schema, days).groupBy(*schema.names).agg(F.max_by("copies", "from_dt").alias("copies")).where("copies > 0")
+    changes = _changes(spark, root, schema, days)
+    return deal(changes, schema.names, changes.count()).groupBy(*schema.names).agg(F.max_by("copies", "from_dt").alias("copies")).where("copies > 0")
+
+
+def _changed(before: DataFrame, extract: DataFrame) -> DataFrame:
+    """Row values that the extract holds more or less often than the archived changes ``before`` it say, and how often."""
+    values = extract.columns
+    both = before.unionByName(extract, allowMissingColumns=True)  # rows of the extract have no from_dt
+    counts = deal(both, values, both.count()).groupBy(*values).agg(
+        F.count_if(F.col("from_dt").isNull()).alias("now"), F.coalesce(F.max_by("copies", "from_dt"), F.lit(0)).alias("old"))
+    return counts.where("now <> old").select(*values, F.col("now").alias("copies"))
 
 
 def load_extract(spark: SparkSession, extract: DataFrame, root: str, day: dt.date) -> None:
@@ -51,19 +62,17 @@ def load_extract(spark: SparkSession, extract: DataFrame, root: str, day: dt.dat
     days = archived_days(spark, root)
     if days and day < days[-1]:
         raise ValueError(f"the archive already reaches {days[-1]}; {day} comes before that")
-    values = extract.columns
-    before = _counts_after(spark, root, extract.schema, [d for d in days if d < day]).select(*values, F.lit(0).alias("now"), F.col("copies").alias("old"))
-    now = extract.groupBy(*values).agg(F.count("*").alias("now")).withColumn("old", F.lit(0))
-    changed = before.unionByName(now).groupBy(*values).agg(F.sum("now").alias("copies"), F.sum("old").alias("old")).where("copies <> old")
+    changed = _changed(_changes(spark, root, extract.schema, [d for d in days if d < day]), extract)
     target = f"{root}/from_dt={day.isoformat()}"
     assert_replaceable(spark, target)
-    changed.drop("old").write.mode("overwrite").parquet(target)
+    changed.hint("rebalance").write.mode("overwrite").parquet(target)
 
 
 def archive(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Every row value with ``copies``, ``from_dt`` and ``to_dt``: held that often by the extracts from one day until before the other."""
     until = F.lead("from_dt").over(W.partitionBy(*schema.names).orderBy("from_dt"))
-    return _changes(spark, root, schema, archived_days(spark, root)).withColumn("to_dt", until).where("copies > 0").select(
+    changes = _changes(spark, root, schema, archived_days(spark, root))
+    return deal(changes, schema.names, changes.count()).withColumn("to_dt", until).where("copies > 0").select(
         *schema.names, "copies", "from_dt", "to_dt")
 
 

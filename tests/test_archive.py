@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from rosterline.operators import relational
 from rosterline.sources import archive as A
 from tests.test_histories import day
 
@@ -46,3 +47,11 @@ def test_every_extract_comes_back(spark, extract, tmp_path, monkeypatch):
 
 def test_an_archive_without_extracts_is_empty(spark, extract, tmp_path):
     assert A.archive_extracts(spark, [], str(tmp_path / "none"), extract().schema).count() == 0
+
+
+def test_longer_extracts_go_to_more_tasks(spark, extract, tmp_path, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 10)
+    rows, root = extract(*[(n, "a") for n in range(200)]), str(tmp_path / "archive")
+    assert A._changed(A._changes(spark, root, rows.schema, []), rows).rdd.getNumPartitions() == 20
+    A.load_extract(spark, rows, root, day(0))
+    assert A.archive(spark, root, rows.schema).rdd.getNumPartitions() == 20

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterline.operators.components import lowest_reachable
+from rosterline.operators.relational import deal
 from rosterline.schemas import PERSON_KEY
 from rosterline.sources.fs import assert_replaceable, materialize
 
@@ -49,6 +50,7 @@ def _groups(name: Column) -> Column:
 
 def _alike(names: DataFrame, same: str, other: str) -> DataFrame:
     """(person, place, itself) for names that share the birth date and the ``same`` part with another person's."""
+    names = deal(names, ["dob", same], names.count())
     crowded = names.groupBy("dob", same).agg(F.min(K).alias("a"), F.max(K).alias("b")).where("a < b").select("dob", same)
     return names.join(crowded, ["dob", same]).select(K, "dob", same, F.inline(_groups(F.col(other)))).select(
         K, F.struct("dob", F.lit(same).alias("part"), F.col(same).alias("same"), "name").alias("place"), "itself")
@@ -64,6 +66,7 @@ def duplicate_people(tables: Mapping[str, DataFrame]) -> DataFrame:
     names = tables["ofndr_name"].select(K, letters("last_name").alias("last"), letters("first_name").alias("first")).dropna().distinct()
     names = materialize(names.join(born, K))
     each = materialize(_alike(names, "last", "first").unionByName(_alike(names, "first", "last")))
+    each = deal(each, "place", each.count())
     # In a group that nobody's name stands for itself, names that lack different letters meet without matching.
     shared = each.groupBy("place").agg(F.min(K).alias("a"), F.max(K).alias("b"), F.max("itself").alias("real")).where("real AND a < b")
     members = each.join(shared.select("place"), "place").select(K, "place")

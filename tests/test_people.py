@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from rosterline.operators import relational
 from rosterline.operators.components import lowest_reachable
 from rosterline.plans import people as P
 from tests.test_histories import table
@@ -79,3 +80,9 @@ def test_records_move_to_the_kept_number(spark, tmp_path):
     assert written("ofndr") == [(1, "W"), (7, "A")]  # number 1 has no row of its own, so it takes that of the next
     assert written("prsn_rlse") == [(1, BORN)] * 3 + [(7, BORN)]
     assert written("ofndr_name") == [(1, 1), (2, 1), (3, 1), (7, 7)]
+
+
+def test_more_names_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 10)
+    names = spark.createDataFrame([(n, "SMITH", "ANN", BORN) for n in range(200)], f"{P.K} long, last string, first string, dob date")
+    assert P._alike(names, "last", "first").rdd.getNumPartitions() == 20
